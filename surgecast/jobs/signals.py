@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from surgecast.lake.folders import staged
 from surgecast.lake.lakehouse import Lakehouse, run_name
 from surgecast.model.classifier import with_probability, with_signal
 from surgecast.operators.features import MARKET, complete_rows
@@ -43,12 +44,9 @@ def answer_requests(lake: Lakehouse, requests: DataFrame, model: PipelineModel,
 
     A request that was handled before, in this or any earlier run, is not handled again.
     """
-    checked = validate_requests(requests).persist()
-    try:
+    with staged(validate_requests(requests), "requests") as checked:
         signals = signal_records(checked.where("valid"), model, run_at)
         return {
             "rejected_requests": lake.rejected_requests.insert_missing(checked.where("NOT valid"), ["request_id"]),
             "signals": lake.signals.insert_missing(signals, ["request_id"]),
         }
-    finally:
-        checked.unpersist()

@@ -54,7 +54,7 @@ def train_model(lake: Lakehouse, boosting: Boosting = PRODUCTION) -> TrainingRep
     """
     rows = complete_rows(lake.gold_features.read())
     split = _split(rows)
-    model = fit_classifier(rows.where(~split.is_test), split.rows - split.test_rows, boosting)
+    model = fit_classifier(rows.where(~split.is_test), boosting)
     lake.holdout_scores.replace(with_probability(rows.where(split.is_test), model))
     metrics = classification_metrics(lake.holdout_scores.read())
     auc, f1 = metrics.select(F.round("auc", 4), F.round("f1", 4)).first()
@@ -68,7 +68,7 @@ def learning_curve(lake: Lakehouse, boosting: Boosting = PRODUCTION) -> DataFram
     """Hold-out metrics after each tree of one fit. The saved model is not touched."""
     rows = complete_rows(lake.gold_features.read())
     split = _split(rows)
-    model = fit_classifier(rows.where(~split.is_test), split.rows - split.test_rows, boosting)
+    model = fit_classifier(rows.where(~split.is_test), boosting)
     return metrics_by_tree_count(rows.where(split.is_test), model)
 
 

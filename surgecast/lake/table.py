@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from surgecast.lake.folders import Versions
+from surgecast.lake.folders import Versions, staged
 from surgecast.operators.keyed import without_keys_of
 from surgecast.session import small_frame
 
@@ -93,14 +93,11 @@ class Table:
         stored = self.read_if_present()
         if stored is None:
             return self.replace(rows)
-        rows = self._conform(rows).persist()
-        try:
-            count = rows.count()
+        with staged(self._conform(rows), "upsert") as incoming:
+            count = incoming.count()
             if count:
-                self.replace(rows.unionByName(without_keys_of(stored, rows, keys, nulls_equal=True)))
+                self.replace(incoming.unionByName(without_keys_of(stored, incoming, keys, nulls_equal=True)))
             return count
-        finally:
-            rows.unpersist()
 
     def _scan(self, *folders: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*folders)

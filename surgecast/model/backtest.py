@@ -39,7 +39,7 @@ def walk_forward(rows: DataFrame, folds: int = FOLDS, boosting: Boosting = BACKT
     )
 
     def score_fold(fold: int, train_rows: int) -> DataFrame:
-        model = fit_classifier(assigned.where(F.col("row_index") < train_rows), train_rows, boosting)
+        model = fit_classifier(assigned.where(F.col("row_index") < train_rows), boosting)
         scored = with_probability(assigned.where(F.col("fold") == fold), model)
         return scored.select("fold", "train_rows", "label", "probability")
 

@@ -11,10 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surgecast.lake.folders import shared_folder
+from surgecast.lake.folders import materialize
 from surgecast.model.metrics import BUY_THRESHOLD, classification_metrics
 from surgecast.model.splits import SEED
-from surgecast.operators.cleaning import PRICE_KEY
 from surgecast.schemas import FEATURES
 from surgecast.session import small_frame
 
@@ -22,8 +21,8 @@ QUANTILES_PER_CLASS = 32
 # A gain this small is rounding noise in a node whose rows all agree.
 _MIN_GAIN = 1e-10
 # Each tree level is one Spark job, so a task should be worth its overhead and still fit in memory.
-_MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 2_000_000
+_MIN_EXAMPLES_PER_TASK = 50_000
+_MAX_EXAMPLES_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -42,29 +41,23 @@ PRODUCTION = Boosting()
 BACKTEST = Boosting(trees=100, depth=4, learning_rate=0.1, row_share=1.0, feature_share=1.0)
 
 
-def fit_classifier(rows: DataFrame, row_count: int, boosting: Boosting = PRODUCTION) -> PipelineModel:
-    """Fit the trees to the features and ``label`` of ``row_count`` rows.
+def fit_classifier(rows: DataFrame, boosting: Boosting = PRODUCTION) -> PipelineModel:
+    """Fit the trees to the features and ``label`` of the rows, which are read twice.
 
-    The rows are laid out by key, so that the sampling depends on the seed and not on how they were
-    stored, and checkpointed, so that a lost executor costs a re-read and not the whole lineage.
+    Trees see only the bin that a value falls in, so rows with equal bins and label are merged into
+    one weighted example. Five of the features depend on the week alone, which keeps the examples
+    few however many series there are: the hundreds of boosting passes never touch the full data.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    tasks = max(
-        math.ceil(row_count / _MAX_ROWS_PER_TASK),
-        min(math.ceil(row_count / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
-    )
-    laid_out = rows.repartition(tasks, *PRICE_KEY).sortWithinPartitions(*PRICE_KEY)
-    examples = laid_out.select(*FEATURES, "label").checkpoint()
-
-    edges = _bin_edges(examples)
+    edges = _bin_edges(rows)
     bins = [f"{name}_bin" for name in FEATURES]
     binning = Bucketizer(splitsArray=edges, inputCols=list(FEATURES), outputCols=bins)
     assembly = VectorAssembler(inputCols=bins, outputCol="bins")
-    # MLlib would take bins for unordered categories from the metadata that Bucketizer attaches.
-    binned = assembly.transform(binning.transform(examples)).select("bins", "label").withMetadata("bins", {})
+    examples = _laid_out(binning.transform(rows).groupBy(*bins, "label").count())
+    # MLlib would take the bins for unordered categories from the metadata that Bucketizer attaches.
+    vectors = assembly.transform(examples).withMetadata("bins", {})
     trees = GBTClassifier(
         featuresCol="bins",
+        weightCol="count",
         maxIter=boosting.trees,
         maxDepth=boosting.depth,
         stepSize=boosting.learning_rate,
@@ -73,19 +66,46 @@ def fit_classifier(rows: DataFrame, row_count: int, boosting: Boosting = PRODUCT
         seed=boosting.seed,
         maxBins=max(map(len, edges)),
         minInfoGain=_MIN_GAIN,
-    ).fit(binned)
+    ).fit(vectors)
     return PipelineModel([binning, assembly, trees.setProbabilityCol("chances")])
 
 
-def _bin_edges(examples: DataFrame) -> list[list[float]]:
-    """Per feature, the quantiles of each class from its least to its greatest value.
+def _bin_edges(rows: DataFrame) -> list[list[float]]:
+    """Per feature, the quantiles of each class, from its least value to just above its greatest.
 
     Spikes are rare, so quantiles of all rows would leave the range in which they occur nearly uncut.
+    They are read off a histogram with steps of half a percent, which unlike a quantile sketch does
+    not depend on the order of the rows.
+    """
+    value, count = F.col("value"), F.col("count")
+    histogram = (
+        rows.unpivot("label", list(FEATURES), "feature", "value")
+        .groupBy("feature", "label", F.floor(F.asinh(value * 1000) * 200).alias("step"))
+        .agg(F.count("*").alias("count"), F.min(value).alias("least"), F.max(value).alias("greatest"))
+    )
+    in_class = Window.partitionBy("feature", "label")
+    share_below = (F.sum(count).over(in_class.orderBy("step")) - count) / F.sum(count).over(in_class)
+    quantiles = (
+        histogram.withColumn("quantile", F.floor(share_below * QUANTILES_PER_CLASS))
+        .withColumn("greatest", F.max("greatest").over(in_class))
+        .groupBy("feature", "label", "quantile", "greatest")
+        .agg(F.min("least").alias("least"))
+    )
+    edges = {name: {-math.inf, math.inf} for name in FEATURES}
+    for row in quantiles.collect():
+        edges[row.feature] |= {row.least, math.nextafter(row.greatest, math.inf)}
+    return [sorted(edges[name]) for name in FEATURES]
+
+
+def _laid_out(examples: DataFrame) -> DataFrame:
+    """The examples in an order that only their values decide, so that a seed always samples alike.
+
+    They are written first, so that a lost executor costs a re-read and not another pass over gold.
     """
-    fractions = [step / QUANTILES_PER_CLASS for step in range(QUANTILES_PER_CLASS + 1)]
-    quantiles = [F.percentile_approx(name, fractions, 1000).alias(name) for name in FEATURES]
-    by_class = examples.groupBy("label").agg(*quantiles).collect()
-    return [sorted({-math.inf, math.inf}.union(*(row[name] for row in by_class))) for name in FEATURES]
+    stored = materialize(examples, "examples")
+    count, cores = stored.count(), examples.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(count / _MAX_EXAMPLES_PER_TASK), min(math.ceil(count / _MIN_EXAMPLES_PER_TASK), cores))
+    return stored.repartition(tasks, *stored.columns).sortWithinPartitions(*stored.columns)
 
 
 def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from surgecast.functions.arrow import apply_in_batches
 from surgecast.functions.geodesy import mercator_lat, mercator_lon
 from surgecast.functions.rings import POLYGON, stretches_to_polygon
-from surgecast.operators.proximity import RISK_RADIUS_KM, check_radius, map_points
+from surgecast.operators.proximity import RISK_RADIUS_KM, check_radius, disc_centres
 
 # A square's corners, counter-clockwise. Side k runs from corner k to corner k + 1.
 _CORNERS = ((0, 0), (1, 0), (1, 1), (0, 1))
@@ -28,8 +28,7 @@ def buffer_outline(points: DataFrame, radius_km: float = RISK_RADIUS_KM, steps_p
     """
     check_radius(radius_km)
     step = radius_km * 1000 / steps_per_radius
-    centres = map_points(points).select("storm_id", *((F.col(axis) / step).alias(axis) for axis in "xy"))
-    squares = _squares(_clearances(centres.distinct(), steps_per_radius))
+    squares = _squares(_clearances(disc_centres(points, step), steps_per_radius))
     stretches = F.array_compact(F.array(*(_stretch(side, step) for side in range(4))))
     return (
         squares.select("storm_id", F.explode(stretches).alias("stretch"))

@@ -41,6 +41,18 @@ def map_points(points: DataFrame) -> DataFrame:
     return points.where(on_map(lat, lon)).withColumns({"x": mercator_x(lon), "y": mercator_y(lat)})
 
 
+def disc_centres(points: DataFrame, unit_m: float) -> DataFrame:
+    """Each storm's distinct map positions as ``x`` and ``y`` in the given unit, ready to be drawn.
+
+    Drawing multiplies the rows, which adaptive execution cannot foresee, so the number of
+    partitions is fixed. Ranges keep them even and put neighbours together, whose drawings merge.
+    """
+    positions = map_points(points.select("storm_id", "lat", "lon").distinct())
+    centres = positions.select("storm_id", *((F.col(axis) / unit_m).alias(axis) for axis in "xy"))
+    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return centres.repartitionByRange(partitions, "storm_id", "x", "y")
+
+
 def near_on_globe(points: DataFrame, refineries: DataFrame, radius_km: float = RISK_RADIUS_KM) -> DataFrame:
     """Each point with every refinery at most ``radius_km`` away along the Earth's surface.
 

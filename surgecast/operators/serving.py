@@ -83,7 +83,9 @@ def market_history(
 def newest_prices(prices: DataFrame, rows: int = 9) -> DataFrame:
     """The given number of most recent prices, numbered by ``seq``."""
     order = [F.desc("period"), F.asc("series")]
-    top = _dated(prices).orderBy(*order).limit(rows)
+    # The filter changes no result, but it reaches the scan when the prices are cleaned on the fly.
+    last_periods = _dated(prices).select("period").distinct().orderBy(F.desc("period")).limit(rows)
+    top = prices.where(F.col("period") >= last_periods.agg(F.min("period")).scalar()).orderBy(*order).limit(rows)
     seq = F.row_number().over(Window.orderBy(*order))
     return top.select(seq.alias("seq"), "period", "price_usd", "grade", "region", "series")
 

@@ -31,7 +31,12 @@ def _phase() -> Column:
         has_both = F.isnotnull("sunrise") & F.isnotnull("sunset")
         return has_both & (minutes >= -TWILIGHT_MINUTES) & (minutes < TWILIGHT_MINUTES)
 
-    return F.when(around("sunrise"), "dawn").when(around("sunset"), "dusk").when(F.col("is_day"), "day").otherwise("night")
+    return (
+        F.when(around("sunrise"), "dawn")
+        .when(around("sunset"), "dusk")
+        .when(F.col("is_day"), "day")
+        .otherwise("night")
+    )
 
 
 def _label(column: str, labels: dict[str, str]) -> Column:

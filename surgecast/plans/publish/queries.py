@@ -50,7 +50,8 @@ def publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     publish.publish(lake, now())
     storms, prices = lake.storms.read(), lake.prices.read()
     rows = F.count("*")
-    return lake.storm_flags.read().agg(rows.alias("flag_rows"), F.max_by("active", "created_at").alias("active")).select(
+    flags = lake.storm_flags.read().agg(rows.alias("flag_rows"), F.max_by("active", "created_at").alias("active"))
+    return flags.select(
         storms.agg(rows).scalar().alias("storm_rows"),
         lake.storm_track.read().agg(rows).scalar().alias("track_rows"),
         prices.agg(rows).scalar().alias("price_rows"),

@@ -7,7 +7,8 @@ WITH documents AS (
     ]) AS name
     FROM documents
 ), numbers AS (
-    SELECT *, if(place = 6 AND NOT json_exists(doc, '$.' || name), 0, TRY_CAST(doc ->> ('$.' || name) AS DOUBLE)) AS number,
+    SELECT *, '$.' || name AS path,
+        if(place = 6 AND NOT json_exists(doc, path), 0, TRY_CAST(doc ->> path AS DOUBLE)) AS number,
         coalesce(isfinite(number) AND (place <> 1 OR number = floor(number)), false) AS good
     FROM fields
 ), verdicts AS (

@@ -13,7 +13,8 @@ WITH documents AS (
         CASE WHEN weather_code = 0 THEN 'clear' WHEN weather_code <= 3 THEN 'partly_cloudy'
             WHEN weather_code <= 48 THEN 'cloudy' WHEN weather_code <= 82 THEN 'rain'
             WHEN weather_code >= 95 THEN 'storm' ELSE 'cloudy' END AS category,
-        CASE WHEN sunset IS NOT NULL AND fetched_at >= sunrise - twilight AND fetched_at < sunrise + twilight THEN 'dawn'
+        CASE
+            WHEN sunset IS NOT NULL AND fetched_at >= sunrise - twilight AND fetched_at < sunrise + twilight THEN 'dawn'
             WHEN sunrise IS NOT NULL AND fetched_at >= sunset - twilight AND fetched_at < sunset + twilight THEN 'dusk'
             WHEN is_day = 1 THEN 'day' ELSE 'night' END AS phase
     FROM fields

@@ -1,7 +1,8 @@
 -- Every bronze advisory with an id, decoded, next to the raw text that breaks ties.
 WITH split AS (
     SELECT *, regexp_extract(
-        pub_date, '^[A-Za-z]{3}, (\d\d? [A-Z][a-z]{2} \d{4} \d\d:\d\d:\d\d) (GMT|UTC|EDT|EST|CDT|CST)$', ['clock', 'zone']
+        pub_date, '^[A-Za-z]{3}, (\d\d? [A-Z][a-z]{2} \d{4} \d\d:\d\d:\d\d) (GMT|UTC|EDT|EST|CDT|CST)$',
+        ['clock', 'zone']
     ) AS stamp
     FROM bronze_storms WHERE storm_id <> ''
 )
