@@ -27,20 +27,22 @@ from surgecast.streaming import storms as storm_streams
 
 BUILT_IN = "built-in"
 
-STREAMS: dict[str, Callable[[Lakehouse, Inputs], None]] = {
+LANDING_STREAMS: dict[str, Callable[[Lakehouse, Inputs], None]] = {
     "feeds": lambda lake, inputs: storm_streams.ingest_feeds(lake, inputs.stream("feed_polls")),
     "price-answers": lambda lake, inputs: price_streams.ingest_responses(
         lake, inputs.stream("price_responses"), inputs.table("price_series")
     ),
-    "advisories": lambda lake, inputs: storm_streams.forward_new_advisories(lake, inputs.stream("bronze_storms")),
-    "storms": lambda lake, inputs: storm_streams.maintain_storms(lake, inputs.stream("bronze_storms")),
-    "weekly-storms": lambda lake, inputs: storm_streams.maintain_weekly_storms(lake, inputs.stream("bronze_storms")),
-    "refinery-alerts": lambda lake, inputs: storm_streams.maintain_refinery_alerts(
-        lake, inputs.stream("bronze_storms"), lake.silver_refineries.read()
-    ),
-    "prices": lambda lake, inputs: price_streams.serve_first_prices(lake, inputs.stream("bronze_prices")),
     "requests": lambda lake, inputs: request_streams.answer_new_requests(lake, inputs.stream("signal_requests")),
 }
+BRONZE_STREAMS: dict[str, Callable[[Lakehouse], None]] = {
+    "advisories": lambda lake: storm_streams.forward_new_advisories(lake, lake.bronze_storms.stream()),
+    "storms": lambda lake: storm_streams.maintain_storms(lake, lake.bronze_storms.stream()),
+    "weekly-storms": lambda lake: storm_streams.maintain_weekly_storms(lake, lake.bronze_storms.stream()),
+    "refinery-alerts": lambda lake: storm_streams.maintain_refinery_alerts(
+        lake, lake.bronze_storms.stream(), lake.silver_refineries.read()
+    ),
+    "prices": lambda lake: price_streams.serve_first_prices(lake, lake.bronze_prices.stream()),
+}
 
 
 class Commands:
@@ -116,8 +118,12 @@ class Commands:
 
     def stream(self):
         """Process what has landed since a stream last ran, then stop."""
-        STREAMS[self._options.name](self._lake, self._inputs())
-        return {"drained": self._options.name}
+        name = self._options.name
+        if name in LANDING_STREAMS:
+            LANDING_STREAMS[name](self._lake, self._inputs())
+        else:
+            BRONZE_STREAMS[name](self._lake)
+        return {"drained": name}
 
     def _inputs(self) -> Inputs:
         if self._options.inputs is None:
@@ -170,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
         for name, method in vars(Commands).items()
         if not name.startswith("_")
     }
-    jobs["stream"].add_argument("name", choices=STREAMS)
+    jobs["stream"].add_argument("name", choices=[*LANDING_STREAMS, *BRONZE_STREAMS])
     jobs["backtest"].add_argument("--folds", type=int, default=FOLDS)
     jobs["backtest"].add_argument("--horizon", type=int, default=0, help="how many periods ahead to predict")
     for name in ("train", "retrain", "backtest"):

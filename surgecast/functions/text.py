@@ -1,5 +1,7 @@
 """Decode numbers from untrusted text. Anything unreadable becomes null, also in ANSI mode."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,14 +22,9 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (strip(text) == "")
 
 
-def is_finite(number: Column) -> Column:
-    """False for NaN and the infinities; Spark orders NaN above infinity."""
-    return F.abs(number) < float("inf")
-
-
 def finite(number: Column) -> Column:
-    """The number, or null in place of NaN and the infinities."""
-    return F.when(is_finite(number), number)
+    """The number, or null in place of the infinities and NaN, which Spark orders above them."""
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def to_int(text: Column) -> Column:
@@ -42,5 +39,5 @@ def to_number(text: Column) -> Column:
 
 def compass_degrees(text: Column, negative_letter: str) -> Column:
     """Signed degrees from text like ``87.3W``; only the letter gives the sign, never a minus."""
-    degrees = finite(F.regexp_extract(text, "[0-9.]+", 0).try_cast("double"))
+    degrees = F.nullif(F.regexp_extract(text, "[0-9.]+", 0).try_cast("double"), F.lit(math.inf))
     return degrees * F.when(text.contains(negative_letter), -1.0).otherwise(1.0)

@@ -7,7 +7,8 @@ every cluster. Text that does not have the exact expected form, or names no real
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR_SECONDS = 3600
+MINUTE_SECONDS = 60
+HOUR_SECONDS = 60 * MINUTE_SECONDS
 DAY_SECONDS = 24 * HOUR_SECONDS
 WEEK_SECONDS = 7 * DAY_SECONDS
 
@@ -23,7 +24,7 @@ ZONE_OFFSETS = {
 }
 
 _YEAR = r"(?!0000)\d{4}"
-_ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
+_LOCAL_MINUTE = rf"\A{_YEAR}-\d\d-\d\dT\d\d:\d\d\z"
 _RSS_TIME = (
     rf"\A[A-Za-z]{{3}}, \d\d? ({'|'.join(MONTHS)}) {_YEAR} \d\d:\d\d:\d\d ({'|'.join(ZONE_OFFSETS)})\z"
 )
@@ -32,7 +33,16 @@ _COMPACT_TIME = rf"\A({_YEAR})(\d\d)(\d\d) (\d\d)(\d\d)\z"
 
 def parse_day(text: Column) -> Column:
     """The date of text like ``2026-08-04``."""
-    return F.when(text.rlike(rf"\A{_ISO_DAY}\z"), text.try_cast("date"))
+    # This runs on every raw price, so it does without a regular expression. The cast checks digits
+    # and calendar, and the shape excludes what else it accepts: padding, signs, short fields, times.
+    has_shape = (
+        (F.octet_length(text) == len("yyyy-MM-dd"))
+        & (F.substring(text, 5, 1) == "-")
+        & (F.substring(text, 8, 1) == "-")
+        & F.substring(text, 10, 1).between("0", "9")
+        & (text >= "0001")
+    )
+    return F.when(has_shape, text.try_cast("date"))
 
 
 def parse_rss_time(text: Column) -> Column:
@@ -57,7 +67,7 @@ def parse_compact_time(text: Column) -> Column:
 def parse_local_minute(text: Column, zone: str) -> Column:
     """The instant of text like ``2026-08-04T06:42``, read as wall-clock time in ``zone``."""
     zoned = F.concat(text, F.lit(f":00 {zone}"))
-    return F.when(text.rlike(rf"\A{_ISO_DAY}T\d\d:\d\d\z"), zoned.try_cast("timestamp_ltz"))
+    return F.when(text.rlike(_LOCAL_MINUTE), zoned.try_cast("timestamp_ltz"))
 
 
 def period_number(instant: Column, seconds: int) -> Column:

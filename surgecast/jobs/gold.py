@@ -32,7 +32,8 @@ class GoldReport:
 
 
 def _storm_points(lake: Lakehouse) -> DataFrame:
-    return cleaning.merge_storm_points(lake.silver_storms.read(), lake.silver_storm_history.read_if_present())
+    live = lake.silver_storms.read().drop(*cleaning.ADVISORY_TEXTS)
+    return cleaning.merge_storm_points(live, lake.silver_storm_history.read_if_present())
 
 
 def build_gold(lake: Lakehouse) -> GoldReport:

@@ -34,6 +34,17 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def stream_files(spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files at a location as a stream, oldest first; by default all new files form one batch."""
+    # Spark would otherwise ignore a late file that is a week older than the newest one seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A plain path has to be a folder, while a pattern may also match a single file.
+    parent, slash, name = location.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, for checkpoints and intermediate tables.
 
@@ -88,15 +99,16 @@ class Versions:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder.rstrip("/")
+        self.pattern = f"{self._folder}/[0-9]*-*"
 
     def finished(self) -> list[tuple[str, str]]:
         """Label and location of every finished version, oldest first."""
-        names = sorted(path.getParent().getName() for path in self._matching(f"[0-9]*-*/{SUCCESS_MARKER}"))
+        names = sorted(path.getParent().getName() for path in self._matching(f"{self.pattern}/{SUCCESS_MARKER}"))
         return [(name.partition("-")[2], f"{self._folder}/{name}") for name in names]
 
     def next_location(self, label: str) -> str:
         """A location numbered after all earlier attempts, finished or not."""
-        taken = (int(path.getName().partition("-")[0]) for path in self._matching("[0-9]*-*"))
+        taken = (int(path.getName().partition("-")[0]) for path in self._matching(self.pattern))
         return f"{self._folder}/{max(taken, default=0) + 1:010d}-{label}"
 
     def mark_finished(self, location: str) -> None:
@@ -105,5 +117,5 @@ class Versions:
         file_system.createNewFile(marker)
 
     def _matching(self, pattern: str) -> list:
-        file_system, path = _resolve(self._spark, f"{self._folder}/{pattern}")
+        file_system, path = _resolve(self._spark, pattern)
         return [status.getPath() for status in file_system.globStatus(path) or []]

@@ -1,16 +1,18 @@
 """A Parquet table with the four kinds of write that the jobs need."""
 
+import logging
 from collections.abc import Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from surgecast.lake.folders import Versions, staged
+from surgecast.lake.folders import Versions, staged, stream_files
 from surgecast.operators.keyed import without_keys_of
 from surgecast.session import small_frame
 
+logger = logging.getLogger(__name__)
+
 _WHOLE = "whole"
 _ADDED = "added"
 
@@ -64,6 +66,11 @@ class Table:
         folder = dict(self._versions.finished()).get(_batch_label(batch))
         return self._scan(folder) if folder else None
 
+    def stream(self) -> DataFrame:
+        """Every row that was ever written, as a stream; for consumers to which repeats do not matter."""
+        rows = stream_files(self._spark, self._versions.pattern, self._schema)
+        return rows.union(stream_files(self._spark, self._base, self._schema)) if self._base else rows
+
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, whatever it held in whichever schema. Returns their number."""
         return self._write(rows, _WHOLE)
@@ -108,7 +115,9 @@ class Table:
 
     def _write(self, rows: DataFrame, label: str) -> int:
         folder = self._versions.next_location(label)
-        written = Observation()
-        self._conform(rows).observe(written, F.count("*").alias("rows")).write.parquet(folder)
+        self._conform(rows).write.parquet(folder)
         self._versions.mark_finished(folder)
-        return written.get["rows"]
+        # Parquet files state their row counts, so this reads no data.
+        count = self._scan(folder).count()
+        logger.info("wrote %d rows to %s", count, folder)
+        return count

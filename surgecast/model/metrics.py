@@ -87,3 +87,14 @@ def threshold_sweep(scored: DataFrame, percents: Sequence[int] = range(5, 100, 5
         )
         .drop("spikes")
     )
+
+
+def calibration(scored: DataFrame, band_pct: int = 10) -> DataFrame:
+    """Per band of probability, the mean probability next to the share of rows that did spike."""
+    band = F.least(F.floor(F.col("probability") * 100 / band_pct), F.lit(99 // band_pct))
+    return scored.groupBy((band * band_pct).cast("int").alias("from_pct")).agg(
+        F.count("*").alias("signals"),
+        F.sum("label").alias("spikes"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("spike_rate"),
+    )

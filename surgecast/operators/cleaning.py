@@ -2,6 +2,10 @@
 
 Rows are rejected before copies are compared, so a bad new copy never displaces a good old one.
 The newest copy wins and fixed tie rules decide the rest, so row order never affects the result.
+
+A row is kept whole, so Spark cannot prune the columns that only break the last ties. Callers with
+no use for an advisory's ``ADVISORY_TEXTS`` or a price's ``source_url`` may drop them beforehand,
+which keeps the widest columns out of the shuffle and changes no other value.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +16,8 @@ from surgecast.functions.times import parse_compact_time, parse_day, parse_rss_t
 from surgecast.operators.keyed import keep_greatest
 
 ADVISORY_KEY = ("storm_id", "pub_date")
-ADVISORY_COLUMNS = (*ADVISORY_KEY, "storm_name", "status", "lat", "lon", "wind_speed_kt", "ingested_at")
+ADVISORY_TEXTS = ("storm_name", "status")
+ADVISORY_COLUMNS = (*ADVISORY_KEY, *ADVISORY_TEXTS, "lat", "lon", "wind_speed_kt", "ingested_at")
 ADVISORY_PRECEDENCE = ("ingested_at", "wind_speed_kt", "lat", "lon", "status", "storm_name")
 ARCHIVE_PRECEDENCE = ("ingested_at", "file_name", "line_no")
 
@@ -43,10 +48,14 @@ def _is_positive_amount(name: str) -> Column:
     return (F.col(name) > 0) & (F.col(name) < float("inf"))
 
 
+def _present(names: tuple[str, ...], rows: DataFrame) -> list[str]:
+    return [name for name in names if name in rows.columns]
+
+
 def timed_advisories(bronze: DataFrame) -> DataFrame:
     """Every copy of every advisory with an id; its time is parsed, its measurements are still text."""
     timed = bronze.where(has_storm_id()).withColumn("pub_date", parse_rss_time(F.col("pub_date")))
-    return timed.select(*ADVISORY_COLUMNS)
+    return timed.select(_present(ADVISORY_COLUMNS, bronze))
 
 
 def decode_measurements(advisories: DataFrame) -> DataFrame:
@@ -62,7 +71,7 @@ def decode_measurements(advisories: DataFrame) -> DataFrame:
 
 def newest_copies(advisories: DataFrame) -> DataFrame:
     """One copy per storm and time of advisories whose measurements are still text."""
-    return keep_greatest(advisories, ADVISORY_KEY, ADVISORY_PRECEDENCE)
+    return keep_greatest(advisories, ADVISORY_KEY, _present(ADVISORY_PRECEDENCE, advisories))
 
 
 def clean_storms(bronze: DataFrame) -> DataFrame:
@@ -73,7 +82,8 @@ def clean_storms(bronze: DataFrame) -> DataFrame:
 def clean_storm_history(bronze: DataFrame) -> DataFrame:
     """One typed row per storm and observation time of the archive; the newest release wins."""
     timed = bronze.withColumn("pub_date", parse_compact_time(F.col("pub_date")))
-    return decode_measurements(keep_greatest(timed, ADVISORY_KEY, ARCHIVE_PRECEDENCE)).select(*ADVISORY_COLUMNS)
+    newest = keep_greatest(timed, ADVISORY_KEY, ARCHIVE_PRECEDENCE)
+    return decode_measurements(newest.select(_present(ADVISORY_COLUMNS, bronze)))
 
 
 def _parsed_prices(bronze: DataFrame) -> DataFrame:
@@ -82,15 +92,11 @@ def _parsed_prices(bronze: DataFrame) -> DataFrame:
 
 def valid_prices(bronze: DataFrame) -> DataFrame:
     """Every copy of every usable price, with its period as a date, or null if that is unreadable."""
-    return _parsed_prices(bronze).select([name for name in PRICE_COLUMNS if name in bronze.columns])
+    return _parsed_prices(bronze).select(_present(PRICE_COLUMNS, bronze))
 
 
 def clean_prices(bronze: DataFrame) -> DataFrame:
-    """One price per series and period. A series' undated prices count as one.
-
-    ``source_url`` only breaks the very last tie. Callers without a use for it can drop it from
-    ``bronze``, which keeps the widest column out of the shuffle and changes no other value.
-    """
+    """One price per series and period. A series' undated prices count as one."""
     return keep_greatest(valid_prices(bronze), PRICE_KEY, PRICE_PRECEDENCE)
 
 
@@ -115,8 +121,9 @@ def merge_storm_points(live: DataFrame, history: DataFrame | None) -> DataFrame:
 
     Where both have a storm and time, the live row wins as a whole.
     """
-    points = live.select(*ADVISORY_COLUMNS, F.lit(True).alias("is_live"))
+    columns = _present(ADVISORY_COLUMNS, live)
+    points = live.select(*columns, F.lit(True).alias("is_live"))
     if history is not None:
-        archived = history.select(*ADVISORY_COLUMNS, F.lit(False).alias("is_live"))
+        archived = history.select(*columns, F.lit(False).alias("is_live"))
         points = keep_greatest(points.unionByName(archived), ADVISORY_KEY, ["is_live"])
-    return points.select(*ADVISORY_COLUMNS, F.when(F.col("is_live"), "live").otherwise("archive").alias("origin"))
+    return points.select(*columns, F.when(F.col("is_live"), "live").otherwise("archive").alias("origin"))

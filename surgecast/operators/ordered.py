@@ -64,18 +64,18 @@ def with_look_back(
     """Add ``columns(window)``, window expressions that see at most ``reach`` preceding rows.
 
     Only the first ``reach`` rows of a slice look beyond it, and what they see there is among the
-    last ``reach`` rows of earlier slices. Those rows alone are evaluated a second time, per group.
+    last ``reach`` rows of earlier slices. A second window brings just these edge rows of a group
+    together, while all other rows stay with their slice.
     """
     in_slice = Window.partitionBy(*ordering.keys, "_slice").orderBy(*ordering.order)
-    in_group = Window.partitionBy(*ordering.keys).orderBy(*ordering.order)
-    sliced = rows.withColumn("_slice", ordering.slice)
     opens = F.row_number().over(in_slice) <= reach
     closes = F.lead(F.lit(False), reach, True).over(in_slice)
-
-    inner = sliced.withColumns({"_opens": opens, **columns(in_slice)}).where("NOT _opens")
-    edges = sliced.withColumns({"_opens": opens, "_closes": closes}).where("_opens OR _closes")
-    openers = edges.withColumns(columns(in_group)).where("_opens").drop("_closes")
-    return inner.unionByName(openers).drop("_slice", "_opens")
+    sliced = rows.withColumn("_slice", ordering.slice).withColumns(
+        {"_opens": opens, "_inner_slice": F.when(~(opens | closes), F.struct("_slice")), **columns(in_slice)}
+    )
+    across_slices = columns(Window.partitionBy(*ordering.keys, "_inner_slice").orderBy(*ordering.order))
+    mended = {name: F.when(F.col("_opens"), value).otherwise(F.col(name)) for name, value in across_slices.items()}
+    return sliced.withColumns(mended).drop("_slice", "_opens", "_inner_slice")
 
 
 def with_global_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from surgecast.functions.times import DAY_SECONDS, HOUR_SECONDS, add_weeks
 from surgecast.operators.cleaning import ADVISORY_KEY, PRICE_KEY, has_storm_id, timed_advisories, valid_prices
 from surgecast.operators.exposure import with_week
 from surgecast.operators.keyed import with_keys_of
@@ -131,3 +132,23 @@ def weekly_intake(bronze_storms: DataFrame) -> DataFrame:
             estimate(*ADVISORY_KEY).alias("approx_advisories"),
         )
     )
+
+
+def arrival_delays(bronze_storms: DataFrame) -> DataFrame:
+    """Per week of issue, how long advisories took to be ingested for the first time.
+
+    Those that came after their week had ended change features that a signal may already have used.
+    """
+    first_seen = timed_advisories(bronze_storms).groupBy(*ADVISORY_KEY).agg(F.min("ingested_at").alias("seen_at"))
+    delay = F.unix_seconds("seen_at") - F.unix_seconds("pub_date")
+    return (
+        with_week(first_seen)
+        .groupBy("week")
+        .agg(
+            F.count("*").alias("advisories"),
+            F.count_if(delay > DAY_SECONDS).alias("over_a_day_late"),
+            F.count_if(F.col("seen_at") >= add_weeks(F.col("week"), 1)).alias("after_week_end"),
+            (F.avg(delay) / HOUR_SECONDS).alias("mean_delay_hours"),
+            (F.max(delay) / HOUR_SECONDS).alias("max_delay_hours"),
+        )
+    )

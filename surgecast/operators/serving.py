@@ -5,14 +5,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surgecast.functions.times import DAY_SECONDS, period_number
+from surgecast.functions.times import MINUTE_SECONDS, period_number
 from surgecast.operators.features import MARKET
 from surgecast.operators.keyed import keep_greatest
 from surgecast.operators.ordered import Ordering, with_row_number
+from surgecast.sources.price_service import ROUTINE_POLL_WEEKS
 
 GRADES = ("regular", "midgrade", "premium")
 MAX_HISTORY_DAYS = 730
-ROUTINE_POLL_WEEKS = 104
 
 _STORM_STATE = ("storm_id", "storm_name", "status", "lat", "lon", "wind_speed_kt")
 
@@ -51,7 +51,8 @@ def ordered_tracks(track: DataFrame, storm_id: str | None = None) -> DataFrame:
     if storm_id is not None:
         track = track.where(F.col("storm_id") == storm_id)
     recorded_at = F.col("recorded_at")
-    order = Ordering(["storm_id"], [recorded_at, F.asc_nulls_last("pub_date")], period_number(recorded_at, DAY_SECONDS))
+    minute = period_number(recorded_at, MINUTE_SECONDS)
+    order = Ordering(["storm_id"], [recorded_at, F.asc_nulls_last("pub_date")], minute)
     return with_row_number(track, order, "seq").select(
         "storm_id", F.col("seq").cast("int"), recorded_at, "pub_date", "lat", "lon", "wind_speed_kt"
     )

@@ -50,13 +50,14 @@ def weekly_storm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price with its seven-week average, relative change and spike label."""
-    return features.price_trends(Workspace(spark, data_dir).prices())
+    return Workspace(spark, data_dir).price_trends()
 
 
 def next_week_labels(spark: SparkSession, data_dir: str, horizon: int = 1) -> DataFrame:
     """Every dated price with whether the price ``horizon`` places after it spikes."""
-    prices = Workspace(spark, data_dir).prices().select("series", "period", *features.MARKET, "price_usd")
-    return features.with_future_label(prices, horizon).drop("price_usd")
+    data = Workspace(spark, data_dir)
+    prices = data.prices().select("series", "period", *features.MARKET, "price_usd")
+    return features.with_future_label(prices, horizon, listing=data.table("bronze_prices")).drop("price_usd")
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

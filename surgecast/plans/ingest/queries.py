@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surgecast.jobs import ingest
 from surgecast.plans.workspace import Workspace, now
+from surgecast.sources.price_service import poll_plan
 from surgecast.sources.storm_feed import watch_slots
 from surgecast.sources.track_archive import release_changes
 
@@ -40,3 +41,9 @@ def storm_watch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_release_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest archive release on each fetched index page, flagged when it changed."""
     return release_changes(Workspace(spark, data_dir).table("archive_listings"))
+
+
+def price_poll_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every polled series, whether the next poll can be a routine one or has to be a backfill."""
+    data = Workspace(spark, data_dir)
+    return poll_plan(data.table("price_series"), data.prices())

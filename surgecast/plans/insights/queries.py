@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surgecast.model.metrics import classification_metrics, threshold_sweep
+from surgecast.model.metrics import calibration, classification_metrics, threshold_sweep
 from surgecast.operators import signal_history, storm_effects
-from surgecast.operators.features import price_trends
 from surgecast.plans.workspace import Workspace
 
 
 def _judged(data: Workspace) -> DataFrame:
-    return signal_history.judged_signals(data.table("signal_log"), price_trends(data.prices()))
+    return signal_history.judged_signals(data.table("signal_log"), data.price_trends())
 
 
 def logged_signal_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +22,11 @@ def signal_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_sweep(_judged(Workspace(spark, data_dir)))
 
 
+def signal_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the confidence shown with past signals matched how often prices then spiked."""
+    return calibration(_judged(Workspace(spark, data_dir)))
+
+
 def buy_signal_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how prices moved in the week after BUY and after WAIT signals."""
     data = Workspace(spark, data_dir)

@@ -25,19 +25,19 @@ _RETRAININGS = (
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's rows, with exactly a fifth of them marked as the test set."""
-    rows = materialize(Workspace(spark, data_dir).model_rows().select("series", "period", "label"), "model-rows")
+    rows = materialize(Workspace(spark, data_dir).model_keys().select("series", "period", "label"), "model-rows")
     return rows.withColumn("is_test", splits.holdout(rows).is_test)
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str, folds: int = splits.FOLDS) -> DataFrame:
     """The model's rows in time order, each with the fold that tests it."""
-    assigned = splits.time_folds(Workspace(spark, data_dir).model_rows().select(*splits.TIME_ORDER), folds)
+    assigned = splits.time_folds(Workspace(spark, data_dir).model_keys().select(*splits.TIME_ORDER), folds)
     return assigned.select("series", "period", "week", "row_index", "test_fold", "train_rows")
 
 
 def walk_forward_week_folds(spark: SparkSession, data_dir: str, folds: int = splits.FOLDS) -> DataFrame:
     """Walk-forward folds cut at week boundaries, so that no week is both trained and tested on."""
-    return splits.week_folds(Workspace(spark, data_dir).model_rows(), folds)
+    return splits.week_folds(Workspace(spark, data_dir).model_keys(), folds)
 
 
 def train_spike_model(spark: SparkSession, data_dir: str, boosting: Boosting = PRODUCTION) -> DataFrame:

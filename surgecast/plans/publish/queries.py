@@ -17,7 +17,7 @@ def publish_storm_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of storms after publishing the ingested advisories and then the landed ones."""
     data = Workspace(spark, data_dir)
     lake = data.lakehouse()
-    for storms in (data.live_storms(), clean_storms(data.landed_advisories())):
+    for storms in (data.live_storms(texts=True), clean_storms(data.landed_advisories(keep_xml=False))):
         publish.upsert_storms(lake, storms)
     return lake.storms.read()
 
@@ -26,7 +26,7 @@ def publish_storm_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving track table after publishing the ingested advisories and then the landed ones."""
     data = Workspace(spark, data_dir)
     lake = data.lakehouse()
-    for storms in (data.live_storms(), clean_storms(data.landed_advisories())):
+    for storms in (data.live_storms(), clean_storms(data.landed_advisories(keep_xml=False))):
         publish.extend_tracks(lake, storms)
     return lake.storm_track.read()
 
@@ -72,7 +72,8 @@ def price_poll_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_track_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the cleaned advisories as JSON Lines and return the records as read back."""
-    return export_advisories(Workspace(spark, data_dir).live_storms(), f"{scratch_folder(spark, 'export')}/track")
+    storms = Workspace(spark, data_dir).live_storms(texts=True)
+    return export_advisories(storms, f"{scratch_folder(spark, 'export')}/track")
 
 
 def export_prices_json(spark: SparkSession, data_dir: str) -> DataFrame:

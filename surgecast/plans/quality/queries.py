@@ -6,6 +6,7 @@ from surgecast.jobs.ingest import quarantine_documents
 from surgecast.operators import quality
 from surgecast.plans.workspace import Workspace
 from surgecast.sources.signal_requests import validate_requests
+from surgecast.sources.storm_feed import poll_outcomes
 from surgecast.sources.track_archive import audit_blocks
 
 
@@ -54,3 +55,13 @@ def price_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_storm_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week, the raw advisory rows and estimates of the distinct storms and advisories."""
     return quality.weekly_intake(Workspace(spark, data_dir).table("bronze_storms"))
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per storm feed and week, the polls that failed, were idle or reported storms."""
+    return poll_outcomes(Workspace(spark, data_dir).documents("feed_polls"))
+
+
+def advisory_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, how late its advisories were first ingested."""
+    return quality.arrival_delays(Workspace(spark, data_dir).table("bronze_storms"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surgecast.operators import serving, weather
 from surgecast.plans.workspace import Workspace
+from surgecast.sources.price_service import ROUTINE_POLL_WEEKS
 from surgecast.sources.weather_service import weather_observations
 
 
@@ -31,9 +32,7 @@ def latest_price_per_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.current_prices(Workspace(spark, data_dir).prices())
 
 
-def latest_periods_per_series(
-    spark: SparkSession, data_dir: str, periods: int = serving.ROUTINE_POLL_WEEKS
-) -> DataFrame:
+def latest_periods_per_series(spark: SparkSession, data_dir: str, periods: int = ROUTINE_POLL_WEEKS) -> DataFrame:
     """The most recent prices of each series: as many as a routine poll asks for, or ``periods``."""
     return serving.latest_periods(Workspace(spark, data_dir).prices(), periods)
 
@@ -47,7 +46,8 @@ def active_storms(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, within: timedelta = timedelta(hours=24)
 ) -> DataFrame:
     """Every storm with its latest advisory, and whether it is still being reported."""
-    return serving.storms_now(serving.storm_snapshot(Workspace(spark, data_dir).live_storms()), as_of, within)
+    snapshot = serving.storm_snapshot(Workspace(spark, data_dir).live_storms(texts=True))
+    return serving.storms_now(snapshot, as_of, within)
 
 
 def storm_tracks_ordered(spark: SparkSession, data_dir: str, storm_id: str | None = None) -> DataFrame:

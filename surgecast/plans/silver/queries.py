@@ -47,4 +47,4 @@ def silver_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storm_points_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live advisories and archive observations as one set of positions, live rows winning."""
-    return Workspace(spark, data_dir).storm_points()
+    return Workspace(spark, data_dir).storm_points(texts=True)

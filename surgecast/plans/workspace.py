@@ -23,33 +23,41 @@ def now() -> datetime:
     return datetime.now(UTC)
 
 
+def _narrowed(advisories: DataFrame, texts: bool) -> DataFrame:
+    return advisories if texts else advisories.drop(*cleaning.ADVISORY_TEXTS)
+
+
 class Workspace(Inputs):
     """An input folder, which is only ever read, and everything that follows from it."""
 
-    def landed_advisories(self) -> DataFrame:
+    def landed_advisories(self, keep_xml: bool = True) -> DataFrame:
         """The bronze rows that the landed feed documents hold."""
-        return feed_advisories(self.documents("feed_polls"))
+        return feed_advisories(self.documents("feed_polls"), keep_xml=keep_xml)
 
     def landed_prices(self) -> DataFrame:
         """The bronze rows that the landed price answers hold."""
         return response_prices(self.documents("price_responses"), self.table("price_series"))
 
-    def live_storms(self) -> DataFrame:
-        """Cleaned advisories."""
-        return cleaning.clean_storms(self.table("bronze_storms"))
+    def live_storms(self, texts: bool = False) -> DataFrame:
+        """Cleaned advisories, with name and status only if ``texts`` asks for them."""
+        return cleaning.clean_storms(_narrowed(self.table("bronze_storms"), texts))
 
-    def storm_history(self) -> DataFrame:
-        """Cleaned archive observations."""
-        return cleaning.clean_storm_history(archive_observations(self.table("archive_lines")))
+    def storm_history(self, texts: bool = False) -> DataFrame:
+        """Cleaned archive observations, likewise."""
+        return cleaning.clean_storm_history(_narrowed(archive_observations(self.table("archive_lines")), texts))
 
-    def storm_points(self) -> DataFrame:
-        """Live and archived storm positions."""
-        return cleaning.merge_storm_points(self.live_storms(), self.storm_history())
+    def storm_points(self, texts: bool = False) -> DataFrame:
+        """Live and archived storm positions, likewise."""
+        return cleaning.merge_storm_points(self.live_storms(texts), self.storm_history(texts))
 
     def prices(self) -> DataFrame:
         """Cleaned prices, without their source."""
         return cleaning.clean_prices(self.table("bronze_prices").drop("source_url"))
 
+    def price_trends(self) -> DataFrame:
+        """Cleaned prices with their average, change and label."""
+        return features.price_trends(self.prices(), listing=self.table("bronze_prices"))
+
     def refineries(self) -> DataFrame:
         """Cleaned refineries."""
         return cleaning.clean_refineries(self.table("bronze_refineries"))
@@ -57,12 +65,16 @@ class Workspace(Inputs):
     def gold(self) -> DataFrame:
         """Price trends with the storm features of their week."""
         weeks = features.storm_weeks(self.storm_points(), self.refineries())
-        return features.gold_rows(features.price_trends(self.prices()), weeks)
+        return features.gold_rows(self.price_trends(), weeks)
 
     def model_rows(self) -> DataFrame:
         """The gold rows that the model can use."""
         return features.complete_rows(self.gold())
 
+    def model_keys(self) -> DataFrame:
+        """The same rows without their storm features, which are never null and so decide nothing."""
+        return self.price_trends().dropna(subset=["period", "price_pct_change"])
+
     def lakehouse(self, bronze: Iterable[str] = BRONZE_INPUTS) -> Lakehouse:
         """A new scratch lakehouse in which the named bronze tables start as they are in the inputs."""
         bases = {name: self.location(name) for name in bronze}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from surgecast import schemas
-from surgecast.lake.folders import size_in_bytes
+from surgecast.lake.folders import size_in_bytes, stream_files
 
 # Below this many stored bytes per core, a scan alone leaves cores without work.
 _SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
@@ -33,12 +33,8 @@ class Inputs:
         rows = self.table(name)
         cores = self.spark.sparkContext.defaultParallelism
         is_small = size_in_bytes(self.spark, self.location(name)) < cores * _SMALL_BYTES_PER_CORE
-        return rows.repartition(cores, rows.columns[0]) if is_small else rows
+        return rows.repartition(cores) if is_small else rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, oldest first; by default all new files form one batch."""
-        reader = self.spark.readStream.schema(schemas.INPUTS[name])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A plain path has to be a folder, while a pattern may also match a single file.
-        return reader.parquet(self.location(f"{{{name}}}"))
+        return stream_files(self.spark, self.location(name), schemas.INPUTS[name], files_per_batch)

@@ -1,11 +1,17 @@
 """Weekly fuel prices from the JSON answers of the price service."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgecast.functions.text import is_blank, to_number
 from surgecast.sources.json_documents import with_document
 
+# How many weeks a routine poll and a backfill ask for.
+ROUTINE_POLL_WEEKS = 104
+BACKFILL_WEEKS = 1600
+
 # Values arrive as numbers or as strings, so they are declared as text and decoded afterwards.
 ANSWER = "struct<response: struct<data: array<struct<period: string, value: string>>>>"
 _ENTRIES = "document.response.data"
@@ -47,3 +53,20 @@ def response_faults(responses: DataFrame, series: DataFrame) -> DataFrame:
         .select(*responses.columns, reason.alias("reason"))
         .where("reason IS NOT NULL")
     )
+
+
+def poll_plan(series: DataFrame, prices: DataFrame, as_of: date | None = None) -> DataFrame:
+    """How many weeks the next poll should ask for, per polled series.
+
+    A series needs a backfill if it has no dated price, or if a routine poll would not reach back to
+    its latest one and so would leave a gap for good. ``as_of`` defaults to the latest period of all.
+    """
+    held = prices.groupBy("series").agg(F.max("period").alias("latest_period"))
+    today = held.agg(F.max("latest_period")).scalar() if as_of is None else F.lit(as_of)
+    days_behind = F.datediff(F.trunc(today, "week"), F.trunc("latest_period", "week"))
+    is_in_reach = F.col("weeks_behind") <= ROUTINE_POLL_WEEKS
+    return (
+        series.join(held, "series", "left")
+        .withColumn("weeks_behind", (days_behind / 7).cast("int"))
+        .withColumn("weeks_to_ask", F.when(is_in_reach, ROUTINE_POLL_WEEKS).otherwise(BACKFILL_WEEKS))
+    )

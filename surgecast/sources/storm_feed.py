@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from surgecast.functions.arrow import apply_in_batches
 from surgecast.functions.text import WHITE_SPACE, is_blank
-from surgecast.functions.times import HOUR_SECONDS, period_number, utc_day
+from surgecast.functions.times import HOUR_SECONDS, period_number, utc_day, week_of_instant
 
 STORM_NAMESPACE = "https://storms.example/ns"
 # What the title of an idle feed's only item says.
@@ -74,9 +74,12 @@ def storm_name(title: Column) -> Column:
     return F.coalesce(F.get(words, (F.array_position(words, "ADVISORY") - 2).cast("int")), F.lit(""))
 
 
-def feed_advisories(polls: DataFrame, namespace: str = STORM_NAMESPACE) -> DataFrame:
-    """One bronze row per advisory item. Values stay raw text; unusable documents give no rows."""
-    feeds = polls.withColumn("feed", _feed(list(ITEM_ELEMENTS), namespace, keep_xml=True))
+def feed_advisories(polls: DataFrame, namespace: str = STORM_NAMESPACE, keep_xml: bool = True) -> DataFrame:
+    """One bronze row per advisory item. Values stay raw text; unusable documents give no rows.
+
+    Writing out ``raw_xml`` takes longer than parsing, so it is left null without ``keep_xml``.
+    """
+    feeds = polls.withColumn("feed", _feed(list(ITEM_ELEMENTS), namespace, keep_xml))
     return (
         feeds.select("poll_id", F.inline("feed.items"), F.col("fetched_at").alias("ingested_at"))
         .where(_is_advisory(F.col("status")))
@@ -110,3 +113,23 @@ def watch_slots(polls: DataFrame, slot_hours: int = 6) -> DataFrame:
     )
     in_season = F.month(utc_day(F.col("slot_start"))).between(*SEASON_MONTHS)
     return slots.withColumns({"in_season": in_season, "triggered": in_season & (F.col("items") > 0)})
+
+
+def poll_outcomes(polls: DataFrame) -> DataFrame:
+    """Per feed and week, how many polls failed, found no storm or brought advisories.
+
+    Ingestion gives no rows for a broken feed, just as for a calm sea; this tells the two apart.
+    """
+    feeds = polls.withColumn("feed", _feed(["status"], STORM_NAMESPACE))
+    reports = F.exists("feed.items", lambda item: _is_advisory(item["status"]))
+    return (
+        feeds.select("feed_url", "fetched_at", reports.alias("reports"))
+        .groupBy("feed_url", week_of_instant(F.col("fetched_at")).alias("week"))
+        .agg(
+            F.count("*").alias("polls"),
+            F.count_if(F.isnull("reports")).alias("failed_polls"),
+            F.count_if(~F.col("reports")).alias("idle_polls"),
+            F.count_if("reports").alias("reporting_polls"),
+            F.max(F.when(F.isnotnull("reports"), F.col("fetched_at"))).alias("last_sound_poll_at"),
+        )
+    )

@@ -7,8 +7,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgecast.functions.text import is_blank, strip, to_int
-from surgecast.functions.times import DAY_SECONDS, period_number
+from surgecast.functions.text import WHITE_SPACE, is_blank, strip, to_int
+from surgecast.functions.times import HOUR_SECONDS, period_number
 from surgecast.lake.folders import materialize
 from surgecast.operators.ordered import Ordering, part_shifts, with_running
 
@@ -24,6 +24,8 @@ HEADER_FIELDS = ("storm_id", "storm_name", "declared_lines")
 TRACK_FIELDS = ("day", "time", "mark", "status", "lat", "lon", "wind_speed_kt")
 LINES_PER_SLICE = 4096
 
+_HEADER = rf"\A[{WHITE_SPACE}]*+({'|'.join(BASINS)})[^,]*+,[^,]*+,"
+
 
 def read_archive_files(spark: SparkSession, location: str) -> DataFrame:
     """Numbered lines of plain text files, which Spark may split among any number of tasks.
@@ -43,25 +45,29 @@ def read_archive_files(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _fields(names: tuple[str, ...]) -> list[Column]:
-    return [strip(F.get("parts", place)).alias(name) for place, name in enumerate(names)]
+def _fields(parts: Column, names: tuple[str, ...]) -> list[Column]:
+    return [strip(F.get(parts, place)).alias(name) for place, name in enumerate(names)]
 
 
 def _under_headers(lines: DataFrame, lines_per_slice: int) -> DataFrame:
     """Non-blank lines with their ``kind``, their track fields and the ``header`` of their block."""
-    parts = F.split("line_text", ",", len(TRACK_FIELDS) + 1)
-    names_storm = F.substring(strip(F.get("parts", 0)), 1, 2).isin(*BASINS)
+    text = F.col("line_text")
+    parts = F.split(text, ",", len(TRACK_FIELDS) + 1)
     kind = (
-        F.when(names_storm & (F.size("parts") >= len(HEADER_FIELDS)), "header")
+        F.when(text.rlike(_HEADER), "header")
         .when(F.size("parts") >= len(TRACK_FIELDS), "track")
-        .when(is_blank(F.col("line_text")), "blank")
+        .when(is_blank(text), "blank")
         .otherwise("short")
     )
-    own_header = F.when(F.col("kind") == "header", F.struct("line_no", *_fields(HEADER_FIELDS)))
-    classified = (
-        lines.withColumn("parts", parts)
-        .withColumn("kind", kind)
-        .select("file_name", "line_no", "fetched_at", "kind", own_header.alias("own"), *_fields(TRACK_FIELDS))
+    # Headers split their own text, so the pass that looks only for them splits no track lines.
+    own_header = F.when(text.rlike(_HEADER), F.struct("line_no", *_fields(parts, HEADER_FIELDS)))
+    classified = lines.withColumn("parts", parts).select(
+        "file_name",
+        "line_no",
+        "fetched_at",
+        kind.alias("kind"),
+        own_header.alias("own"),
+        *_fields(F.col("parts"), TRACK_FIELDS),
     )
     in_file = Ordering(["file_name"], ["line_no"], F.floor(F.col("line_no") / lines_per_slice))
     carried = with_running(classified, in_file, "above", F.col("own"), F.max)
@@ -126,7 +132,7 @@ def release_changes(listings: DataFrame, link_pattern: str = RELEASE_LINK) -> Da
         "releases",
     )
     order = ["fetched_at", "listing_id"]
-    by_mirror = Ordering(["page_url"], order, period_number(F.col("fetched_at"), DAY_SECONDS))
+    by_mirror = Ordering(["page_url"], order, period_number(F.col("fetched_at"), HOUR_SECONDS))
     latest, previous = F.col("latest_url"), F.col("last_seen.latest_url")
     sighting = F.when(latest.isNotNull(), F.struct(*order, latest))
     return with_running(found, by_mirror, "last_seen", sighting, F.max).select(

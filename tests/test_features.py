@@ -3,11 +3,13 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from surgecast.operators import serving
+from surgecast.operators import features, serving
 from surgecast.operators.cleaning import clean_prices, clean_storms
 from surgecast.operators.features import price_trends, with_future_label
 from tests.builders import NOON, advisory, input_frame, price, tuples
+from tests.comparison import assert_same_table
 
 FIRST = date(2026, 1, 5)
 
@@ -22,7 +24,7 @@ def weekly_prices(spark, *values):
 
 def test_a_spike_is_a_rise_of_more_than_three_percent(spark):
     prices = weekly_prices(spark, 100.0, 103.0, 100.0, 104.0, 104.0, 100.0, 101.0, 800.0)
-    trends = price_trends(prices, days_per_slice=14)
+    trends = price_trends(prices)
     rows = tuples(trends, "period", "label", "price_pct_change", "price_7d_avg")
     assert [row[1] for row in rows] == [0, 0, 0, 1, 0, 0, 0, 1]
     assert (rows[0][2], rows[1][2]) == (None, 0.03)
@@ -41,6 +43,19 @@ def test_the_future_label_looks_a_given_number_of_prices_ahead(spark):
         with_future_label(prices, horizon=0)
 
 
+def test_a_crowded_market_is_spread_over_tasks_with_the_same_results(spark, settings, monkeypatch):
+    rows = [price(str(week(n % 3)), 1.0 + n % 7, series=f"S{n // 3}") for n in range(600)]
+    rows += [price(None, 2.0, series="S0"), price(str(FIRST), 2.0, series="T", region="other")]
+    prices = clean_prices(input_frame(spark, "bronze_prices", rows))
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    trends, labels = price_trends(prices), with_future_label(prices, horizon=2)
+    assert trends.where("region = 'gulf-coast'").groupBy(F.spark_partition_id()).agg(F.max("label")).count() > 2
+
+    monkeypatch.setattr(features, "MAX_SERIES_PER_TASK", 1000)
+    assert_same_table(trends, price_trends(prices))
+    assert_same_table(labels, with_future_label(prices, horizon=2))
+
+
 def test_history_includes_its_first_day_and_limits_its_length(spark):
     prices = weekly_prices(spark, 1.0, 2.0, 3.0)
     assert tuples(serving.market_history(prices, days=7), "seq", "period") == [(1, week(1)), (2, week(2))]

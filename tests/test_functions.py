@@ -1,7 +1,10 @@
 """Decoding of numbers and times, and geodesy. The broken values are made up for the tests."""
 
 import math
+import re
+from contextlib import suppress
 from datetime import date
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +45,17 @@ def test_days_need_the_exact_form(spark):
     check(spark, times.parse_day, {"2024-02-29": date(2024, 2, 29)} | wrong)
 
 
+def test_days_with_any_two_characters_changed(spark):
+    def strict(value):
+        with suppress(ValueError):
+            return date.fromisoformat(value) if re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", value) else None
+
+    day = "2024-01-12"
+    changes = product(combinations(range(len(day)), 2), product("03-+ T\t:", repeat=2))
+    values = {f"{day[:i]}{a}{day[i + 1 : j]}{b}{day[j + 1 :]}" for (i, j), (a, b) in changes}
+    check(spark, times.parse_day, {value: strict(value) for value in values})
+
+
 def test_rss_times_honour_the_zone_and_ignore_the_weekday(spark):
     readable = {
         "Wed, 03 Jun 2026 04:07:22 GMT": utc("2026-06-03 04:07:22"),

@@ -101,6 +101,18 @@ def test_storm_watch(check):
     check("storm_watch_job", sql)
 
 
+def test_feed_health(check):
+    sql = """
+        SELECT feed_url, date_trunc('week', fetched_at) AS week, count(*) AS polls, count(reason) AS failed_polls,
+            count(*) FILTER (reason IS NULL AND reports IS NULL) AS idle_polls, count(reports) AS reporting_polls,
+            max(fetched_at) FILTER (reason IS NULL) AS last_sound_poll_at
+        FROM feed_polls JOIN feed_faults USING (poll_id)
+        LEFT JOIN (SELECT DISTINCT poll_id, true AS reports FROM landed_advisories) USING (poll_id)
+        GROUP BY ALL
+    """
+    check("feed_health", sql)
+
+
 def test_quarantine(check):
     sql = r"""
         SELECT 'storm_feed' AS source, poll_id AS document_id, fetched_at, reason, body

@@ -12,7 +12,7 @@ from surgecast.plans.statements import over_inputs, statement
 from surgecast.plans.workspace import Workspace
 from surgecast.sources.inputs import Inputs
 from surgecast.streaming import prices, storms
-from tests.builders import NOON, advisory, land, tuples, utc
+from tests.builders import NOON, advisory, feed, item, land, tuples, utc
 from tests.comparison import assert_same_table
 
 
@@ -104,3 +104,15 @@ def test_a_correction_lowers_the_weekly_peak_and_a_stale_copy_does_not_restore_i
         storms.maintain_weekly_storms(lake, Inputs(spark, tmp_path).stream("bronze_storms"))
         peaks += tuples(lake.weekly_storms.read(), "advisories", "max_wind_kt")
     assert peaks == [(1, 150), (1, 50), (1, 50)]
+
+
+def test_streams_chain_through_bronze_and_take_files_however_old(spark, tmp_path):
+    land(spark, tmp_path, "bronze_storms", [advisory("earlier")])
+    data = Workspace(spark, tmp_path)
+    lake = data.lakehouse(bronze=["bronze_storms"])
+    for number, modified_at in enumerate([NOON, utc("2020-01-01")]):
+        land(spark, tmp_path, "feed_polls", [(number, "url", NOON, feed(item(f"landed {number}")))])
+        os.utime(tmp_path / "feed_polls.parquet" / f"part-{number}.parquet", (modified_at.timestamp(),) * 2)
+        storms.ingest_feeds(lake, data.stream("feed_polls"))
+        storms.maintain_storms(lake, lake.bronze_storms.stream())
+    assert tuples(lake.storms.read(), "storm_id") == [("earlier",), ("landed 0",), ("landed 1",)]
