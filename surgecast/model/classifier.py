@@ -21,7 +21,7 @@ QUANTILES_PER_CLASS = 32
 # A gain this small is rounding noise in a node whose rows all agree.
 _MIN_GAIN = 1e-10
 # Each tree level is one Spark job, so a task should be worth its overhead and still fit in memory.
-_MIN_EXAMPLES_PER_TASK = 50_000
+_MIN_EXAMPLES_PER_TASK = 25_000
 _MAX_EXAMPLES_PER_TASK = 2_000_000
 
 

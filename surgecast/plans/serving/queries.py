@@ -64,7 +64,7 @@ def latest_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region: active storms, their peak wind and the latest regular price."""
     data = Workspace(spark, data_dir)
-    return serving.headline_numbers(serving.storm_snapshot(data.live_storms()), data.prices())
+    return serving.headline_numbers(serving.storm_snapshot(data.live_storms(texts=True)), data.prices())
 
 
 def weather_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
