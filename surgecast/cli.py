@@ -4,22 +4,23 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, fields
+from dataclasses import asdict, fields, replace
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from surgecast.jobs import gold, ingest, publish, scheduled, signals, silver, training
 from surgecast.lake.folders import materialize
 from surgecast.lake.lakehouse import Lakehouse
-from surgecast.model.classifier import Boosting
+from surgecast.model.classifier import BACKTEST, PRODUCTION, Boosting
 from surgecast.model.splits import FOLDS
 from surgecast.plans.catalog import all_queries
 from surgecast.session import build_session
 from surgecast.sources.inputs import Inputs
 from surgecast.sources.price_service import response_prices
 from surgecast.sources.refinery_list import read_refinery_list
-from surgecast.sources.storm_feed import feed_advisories
+from surgecast.sources.storm_feed import feed_advisories, watch_slots
 from surgecast.sources.track_archive import read_archive_files
 from surgecast.streaming import prices as price_streams
 from surgecast.streaming import requests as request_streams
@@ -52,15 +53,19 @@ class Commands:
         self._spark = spark
         self._options = options
         self._run_at = options.run_at
-        self._lake = Lakehouse(spark, options.lakehouse, dict(options.location), dict(options.base))
+
+    def watch(self):
+        """Tell whether the newest six hours of feed polls call for a refresh and retraining."""
+        newest = watch_slots(self._inputs.documents("feed_polls")).orderBy("slot_start", ascending=False).limit(1)
+        return next(iter(newest.toArrow().to_pylist()), {"triggered": False})
 
     def ingest(self):
         """Append landed feeds, price answers and the refinery list to bronze."""
-        return asdict(ingest.ingest_landed(self._lake, self._inputs(), self._run_at, self._refinery_list()))
+        return asdict(ingest.ingest_landed(self._lake, self._inputs, self._run_at, self._refinery_list()))
 
     def quarantine(self):
         """Keep the landed documents that cannot be ingested, with the reason."""
-        return {"quarantine": ingest.quarantine_documents(self._lake, self._inputs())}
+        return {"quarantine": ingest.quarantine_documents(self._lake, self._inputs)}
 
     def silver(self):
         """Rebuild the silver tables and account for every bronze row."""
@@ -73,7 +78,7 @@ class Commands:
 
     def merge(self):
         """Merge landed advisories and prices into bronze, silver and an existing gold table."""
-        advisories = feed_advisories(self._inputs().documents("feed_polls"))
+        advisories = feed_advisories(self._inputs.documents("feed_polls"))
         changes = gold.refresh_gold(self._lake, advisories, response_prices(*self._answers()), self._run_at)
         return dict(changes.groupBy("change_type").count().collect())
 
@@ -83,11 +88,11 @@ class Commands:
 
     def refresh(self):
         """Run ingest, silver, gold and publish."""
-        return scheduled.refresh_all(self._lake, self._inputs(), self._run_at, self._archive(), self._refinery_list())
+        return scheduled.refresh_all(self._lake, self._inputs, self._run_at, self._archive(), self._refinery_list())
 
     def backfill(self):
         """Load the track archive, replace the price history with the landed answers, and rebuild gold."""
-        lines = self._archive() if self._options.archive else self._inputs().table("archive_lines")
+        lines = self._archive() if self._options.archive else self._inputs.table("archive_lines")
         return scheduled.backfill(self._lake, lines, *self._answers())
 
     def poll(self):
@@ -96,16 +101,16 @@ class Commands:
 
     def train(self):
         """Train the classifier on gold and save it."""
-        return asdict(training.train_model(self._lake, self._boosting(training.PRODUCTION)))
+        return asdict(training.train_model(self._lake, self._boosting(PRODUCTION)))
 
     def retrain(self):
         """Rebuild silver and gold from what was known before the run time, then train."""
-        boosting = self._boosting(training.PRODUCTION)
+        boosting = self._boosting(PRODUCTION)
         return scheduled.retrain(self._lake, self._run_at, self._archive(), boosting)._asdict()
 
     def backtest(self):
         """Backtest the signal over time folds and record its mean quality."""
-        boosting = self._boosting(training.BACKTEST)
+        boosting = self._boosting(BACKTEST)
         folds = training.backtest(self._lake, self._options.folds, self._options.horizon, boosting)
         folds = materialize(folds, "folds")
         training.record_backtest(self._lake, folds, self._run_at)
@@ -113,25 +118,35 @@ class Commands:
 
     def answer(self):
         """Answer the posted signal requests with the saved model."""
-        requests = self._inputs().documents("signal_requests")
+        requests = self._inputs.documents("signal_requests")
         return signals.answer_requests(self._lake, requests, self._lake.model.load(), self._run_at)
 
     def stream(self):
         """Process what has landed since a stream last ran, then stop."""
         name = self._options.name
         if name in LANDING_STREAMS:
-            LANDING_STREAMS[name](self._lake, self._inputs())
+            LANDING_STREAMS[name](self._lake, self._inputs)
         else:
             BRONZE_STREAMS[name](self._lake)
         return {"drained": name}
 
+    def _required(self, option: str) -> str:
+        value = getattr(self._options, option)
+        if value is None:
+            raise SystemExit(f"{self._options.command} needs --{option}")
+        return value
+
+    @cached_property
+    def _lake(self) -> Lakehouse:
+        locations, bases = dict(self._options.location), dict(self._options.base)
+        return Lakehouse(self._spark, self._required("lakehouse"), locations, bases)
+
+    @cached_property
     def _inputs(self) -> Inputs:
-        if self._options.inputs is None:
-            raise SystemExit(f"{self._options.command} needs --inputs")
-        return Inputs(self._spark, self._options.inputs)
+        return Inputs(self._spark, self._required("inputs"))
 
     def _answers(self) -> tuple[DataFrame, DataFrame]:
-        return self._inputs().documents("price_responses"), self._inputs().table("price_series")
+        return self._inputs.documents("price_responses"), self._inputs.table("price_series")
 
     def _archive(self) -> DataFrame | None:
         return read_archive_files(self._spark, self._options.archive) if self._options.archive else None
@@ -142,7 +157,7 @@ class Commands:
 
     def _boosting(self, defaults: Boosting) -> Boosting:
         given = {field.name: getattr(self._options, field.name) for field in fields(Boosting)}
-        return Boosting(**asdict(defaults) | {name: value for name, value in given.items() if value is not None})
+        return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 
 def _instant(text: str) -> datetime:
@@ -157,7 +172,7 @@ def _table_and_folder(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--lakehouse", required=True, help="folder of the tables and the model")
+    shared.add_argument("--lakehouse", help="folder of the tables and the model")
     shared.add_argument("--inputs", help="folder of the input tables")
     shared.add_argument("--archive", help="text files of the track archive to load")
     shared.add_argument("--refineries", help=f"CSV file of refineries to load, or '{BUILT_IN}'")

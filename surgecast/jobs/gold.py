@@ -74,8 +74,12 @@ def refresh_gold(lake: Lakehouse, advisories: DataFrame, prices: DataFrame, run_
     fresh_weeks = storm_weeks(stale_points, lake.silver_refineries.read_if_present())
     weeks = without_keys_of(known_weeks, stale, ["week"]).unionByName(fresh_weeks)
 
+    def recomputed(gold: DataFrame) -> DataFrame:
+        in_stale_weeks = with_keys_of(gold, stale, ["week"])
+        return with_keys_of(gold, markets, MARKET).union(without_keys_of(in_stale_weeks, markets, MARKET))
+
     lake.gold_features.replace(gold_rows(trends, weeks))
-    return gold_changes(old, lake.gold_features.read())
+    return gold_changes(recomputed(old), recomputed(lake.gold_features.read()))
 
 
 def _absorb_advisories(lake: Lakehouse, advisories: DataFrame, batch: str) -> DataFrame:
@@ -92,8 +96,9 @@ def _absorb_prices(lake: Lakehouse, prices: DataFrame, batch: str) -> DataFrame:
     """Add prices to bronze and silver, and return the usable ones among them."""
     lake.bronze_prices.append(prices, batch)
     arrived = cleaning.valid_prices(lake.bronze_prices.read_batch(batch))
-    copies = lake.silver_prices.read().unionByName(stamped(arrived))
-    lake.silver_prices.replace(keep_greatest(copies, cleaning.PRICE_KEY, cleaning.PRICE_PRECEDENCE))
+    rivals = with_keys_of(lake.silver_prices.read(), arrived, cleaning.PRICE_KEY, nulls_equal=True)
+    winners = keep_greatest(rivals.unionByName(stamped(arrived)), cleaning.PRICE_KEY, cleaning.PRICE_PRECEDENCE)
+    lake.silver_prices.upsert(winners, cleaning.PRICE_KEY)
     return arrived
 
 

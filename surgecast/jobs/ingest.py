@@ -75,7 +75,8 @@ def ingest_landed(
             return append_advisories(lake, inputs.documents("feed_polls"), run_at)
         except (PySparkException, Py4JJavaError):
             logger.exception("the storm feed could not be ingested; continuing without it")
-            lake.bronze_storms.append(lake.bronze_storms.read_or_empty().limit(0))
+            if not lake.bronze_storms.exists():
+                lake.bronze_storms.append(lake.bronze_storms.read_or_empty())
             return None
 
     def prices() -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from surgecast.lake.folders import Versions, staged, stream_files
-from surgecast.operators.keyed import without_keys_of
+from surgecast.operators.keyed import with_keys_of, within_key_range, without_keys_of
 from surgecast.session import small_frame
 
 logger = logging.getLogger(__name__)
@@ -89,11 +89,17 @@ class Table:
     def insert_missing(
         self, rows: DataFrame, keys: Sequence[str], *, nulls_equal: bool = False, batch: str | None = None
     ) -> int:
-        """Add the rows whose key is not stored yet. ``rows`` must not repeat a key."""
+        """Add the rows whose key is not stored yet. ``rows`` must not repeat a key.
+
+        An anti-join with the whole table would shuffle all its keys. The new rows are staged instead,
+        so that their key range prunes the scan and, if they are few, Spark broadcasts them to it.
+        """
         stored = self.read_if_present()
-        if stored is not None:
-            rows = without_keys_of(rows, stored, keys, nulls_equal=nulls_equal)
-        return self.append(rows, batch)
+        if stored is None:
+            return self.append(rows, batch)
+        with staged(self._conform(rows), "insert") as incoming:
+            taken = with_keys_of(within_key_range(stored, incoming, keys), incoming, keys, nulls_equal=nulls_equal)
+            return self.append(without_keys_of(incoming, taken, keys, nulls_equal=nulls_equal), batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Add rows, displacing stored rows with the same key. ``rows`` must not repeat a key."""

@@ -16,6 +16,7 @@ TIME_ORDER = ("week", "region", "grade", "period", "series")
 
 # The search for the hold-out boundary counts rows by three more hexadecimal digits per pass, which
 # gives at most 4,096 counts, until few enough rows are left to sort.
+_DIGEST_DIGITS = 32
 _DIGITS_PER_PASS = 3
 _SORTABLE_ROWS = 100_000
 
@@ -54,7 +55,7 @@ def _nth_digest(digests: DataFrame, counts: list[tuple[str, int]], rank: int) ->
     for prefix, count in counts:
         if rank > count:
             rank -= count
-        elif count > _SORTABLE_ROWS:
+        elif count > _SORTABLE_ROWS and len(prefix) < _DIGEST_DIGITS:
             return _nth_digest(digests, _counts_by_prefix(digests, prefix), rank)
         else:
             least = digests.where(F.col("digest").startswith(prefix)).orderBy("digest").limit(rank)

@@ -137,14 +137,14 @@ def _cell_links(points: DataFrame, link: float) -> DataFrame:
     neighbours = F.array(*(F.struct((i + di).alias("other_i"), (j + dj).alias("other_j")) for di, dj in _NEIGHBOURS))
     pairs = _with_cell(points, link, level=0).select(*_CELL).distinct().select("*", F.inline(neighbours))
     top_pair = ["storm_id", "cell", "other_cell"]
-    links = []
+    links, open_points = [], points
     for level in range(_LEVELS):
-        verdicts = materialize(_compare(pairs, _boxes_by_cell(points, link, level), link, level), "cell-links")
+        verdicts = materialize(_compare(pairs, _boxes_by_cell(open_points, link, level), link, level), "cell-links")
         links.append(verdicts.where("linked").select(*top_pair))
         still_open = without_keys_of(verdicts.where("NOT linked"), links[-1], top_pair)
         pairs = still_open.select("storm_id", F.inline("undecided"))
         if pairs.isEmpty():
             break
         open_cells = pairs.select(*_CELL).union(pairs.select(*_OTHER_CELL))
-        points = with_keys_of(_with_cell(points, link, level + 1), open_cells, _CELL)
+        open_points = with_keys_of(_with_cell(points, link, level + 1), open_cells, _CELL)
     return reduce(DataFrame.union, links)

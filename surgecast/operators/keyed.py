@@ -32,6 +32,14 @@ def without_keys_of(
     return _match(rows, other, keys, nulls_equal, "left_anti")
 
 
+def within_key_range(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that could match ``other``, by filters on which Parquet can skip whole row groups."""
+    (limits,) = other.agg(*(F.array(F.min(key), F.max(key)).alias(key) for key in keys)).toArrow().to_pylist()
+    for key, (least, greatest) in limits.items():
+        rows = rows.where(F.col(key).between(F.lit(least), F.lit(greatest)) | F.isnull(key))
+    return rows
+
+
 def _match(rows: DataFrame, other: DataFrame, keys: Sequence[str], nulls_equal: bool, how: str) -> DataFrame:
     other_keys = other.select([F.col(key).alias(f"_other_{key}") for key in keys])
     pairs = [(F.col(key), F.col(f"_other_{key}")) for key in keys]

@@ -5,12 +5,16 @@ from pyspark.sql import DataFrame
 from surgecast.lake.lakehouse import Lakehouse
 from surgecast.operators.cleaning import PRICE_KEY, first_prices
 from surgecast.sources.price_service import response_prices
-from surgecast.streaming.runner import drain
+from surgecast.streaming.runner import drain, over_all_cores
 
 
 def ingest_responses(lake: Lakehouse, responses: DataFrame, series: DataFrame) -> None:
     """Append the prices of newly landed answers to bronze, each answer once."""
-    drain(lake, "price_ingest", response_prices(responses, series), lake.bronze_prices.append)
+
+    def write(rows: DataFrame, batch: str) -> None:
+        lake.bronze_prices.append(response_prices(over_all_cores(rows), series), batch)
+
+    drain(lake, "price_ingest", responses, write)
 
 
 def serve_first_prices(lake: Lakehouse, bronze: DataFrame) -> None:

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 
 from surgecast.jobs.signals import answer_requests
 from surgecast.lake.lakehouse import Lakehouse
-from surgecast.streaming.runner import drain
+from surgecast.streaming.runner import drain, over_all_cores
 
 
 def answer_new_requests(lake: Lakehouse, requests: DataFrame) -> None:
     """Answer newly landed requests with the saved model; a request delivered again is not answered again."""
     model = lake.model.load()
-    drain(lake, "requests", requests, lambda rows, _: answer_requests(lake, rows, model, datetime.now(UTC)))
+
+    def write(rows: DataFrame, _batch: str) -> None:
+        answer_requests(lake, over_all_cores(rows), model, datetime.now(UTC))
+
+    drain(lake, "requests", requests, write)

@@ -32,3 +32,9 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def over_all_cores(documents: DataFrame) -> DataFrame:
+    """Spread a micro-batch of few files, so that parsing it does not fall to as few tasks."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents

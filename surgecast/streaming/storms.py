@@ -14,12 +14,16 @@ from surgecast.operators.keyed import keep_greatest, with_keys_of
 from surgecast.operators.proximity import RISK_RADIUS_KM
 from surgecast.operators.serving import as_storm_state
 from surgecast.sources.storm_feed import feed_advisories
-from surgecast.streaming.runner import drain
+from surgecast.streaming.runner import drain, over_all_cores
 
 
 def ingest_feeds(lake: Lakehouse, polls: DataFrame) -> None:
     """Append the advisories of newly landed feed documents to bronze, each document once."""
-    drain(lake, "feed_ingest", feed_advisories(polls), lake.bronze_storms.append)
+
+    def write(rows: DataFrame, batch: str) -> None:
+        lake.bronze_storms.append(feed_advisories(over_all_cores(rows)), batch)
+
+    drain(lake, "feed_ingest", polls, write)
 
 
 def forward_new_advisories(lake: Lakehouse, bronze: DataFrame) -> None:
@@ -33,7 +37,7 @@ def forward_new_advisories(lake: Lakehouse, bronze: DataFrame) -> None:
         dated = cleaning.clean_storms(rows).where("pub_date IS NOT NULL")
         lake.advisories.insert_missing(dated, cleaning.ADVISORY_KEY, batch=batch)
 
-    drain(lake, "advisories", bronze.drop("raw_xml"), write)
+    drain(lake, "advisories", bronze.drop("raw_xml", *cleaning.ADVISORY_TEXTS), write)
 
 
 def maintain_storms(lake: Lakehouse, bronze: DataFrame) -> None:

@@ -29,6 +29,12 @@ def test_a_deployment_from_the_command_line(spark, data_dir, tmp_path, capsys):
     assert run("poll") == {"prices": 0}
 
 
+def test_the_watch_reports_its_newest_decision(spark, data_dir, capsys):
+    main(["watch", "--inputs", data_dir])
+    decision = json.loads(capsys.readouterr().out)
+    assert decision["slot_start"].startswith("2026-12") and not decision["triggered"]
+
+
 def test_a_query_is_written_to_a_new_folder(spark, data_dir, tmp_path):
     main(["query", "latest_prices", "--inputs", data_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 9

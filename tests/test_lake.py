@@ -2,13 +2,14 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from surgecast.lake.folders import materialize, shared_folder
+from surgecast.lake.folders import materialize, shared_folder, staged
 from surgecast.lake.lakehouse import Lakehouse
 from surgecast.lake.table import Table
 from surgecast.session import small_frame
@@ -100,6 +101,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, frame):
     assert file.startswith(shared)
 
 
+def test_a_staged_table_is_removed_after_use(frame):
+    with staged(frame(("a", 1)), "test") as rows:
+        file = Path(urlparse(rows.inputFiles()[0]).path)
+        assert tuples(rows) == [("a", 1)]
+    assert not file.exists() and file.parents[2].exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
