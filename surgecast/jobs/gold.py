@@ -59,10 +59,10 @@ def refresh_gold(lake: Lakehouse, advisories: DataFrame, prices: DataFrame, run_
         "weeks": lambda: _absorb_advisories(lake, advisories, run_name(run_at)),
         "prices": lambda: _absorb_prices(lake, prices, run_name(run_at)),
     }
-    advisory_weeks, arrived_prices = run_together(lake.spark, steps).values()
+    advisory_weeks, (series, arrived_prices) = run_together(lake.spark, steps).values()
 
     # A revision may move a price to another market, which then changes both.
-    displaced = with_keys_of(old, arrived_prices, cleaning.PRICE_KEY, nulls_equal=True)
+    displaced = with_keys_of(old, series, ["series"])
     markets = materialize(arrived_prices.select(*MARKET).union(displaced.select(*MARKET)).distinct(), "markets")
     kept_trends = without_keys_of(old, markets, MARKET).select(*TREND_COLUMNS)
     trends = kept_trends.unionByName(price_trends(with_keys_of(lake.silver_prices.read(), markets, MARKET)))
@@ -92,14 +92,16 @@ def _absorb_advisories(lake: Lakehouse, advisories: DataFrame, batch: str) -> Da
     return with_week(arrived).select("week").distinct()
 
 
-def _absorb_prices(lake: Lakehouse, prices: DataFrame, batch: str) -> DataFrame:
-    """Add prices to bronze and silver, and return the usable ones among them."""
+def _absorb_prices(lake: Lakehouse, prices: DataFrame, batch: str) -> tuple[DataFrame, DataFrame]:
+    """Add prices to bronze and silver, and return the series that got usable ones and those prices."""
     lake.bronze_prices.append(prices, batch)
     arrived = cleaning.valid_prices(lake.bronze_prices.read_batch(batch))
-    rivals = with_keys_of(lake.silver_prices.read(), arrived, cleaning.PRICE_KEY, nulls_equal=True)
-    winners = keep_greatest(rivals.unionByName(stamped(arrived)), cleaning.PRICE_KEY, cleaning.PRICE_PRECEDENCE)
-    lake.silver_prices.upsert(winners, cleaning.PRICE_KEY)
-    return arrived
+    series = materialize(arrived.select("series").distinct(), "series")
+    silver = lake.silver_prices.read()
+    copies = with_keys_of(silver, series, ["series"]).unionByName(stamped(arrived))
+    winners = keep_greatest(copies, cleaning.PRICE_KEY, cleaning.PRICE_PRECEDENCE)
+    lake.silver_prices.replace(winners.unionByName(without_keys_of(silver, series, ["series"])))
+    return series, arrived
 
 
 def gold_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The outline of a storm's buffer as a polygon, traced with marching squares.
 
-The distance to the storm's nearest position is aggregated on a grid. The outline is the contour at
-which that distance equals the radius, and every grid square finds its own stretch of it. Only these
-stretches are gathered per storm: their number depends on the outline's length on the map, not on
-how many positions the storm has.
+The distance to the storm's nearest position is aggregated on a grid, tile by tile. The outline is the
+contour at which that distance equals the radius, and every grid square finds its own stretch of it.
+Only these stretches are gathered per storm: their number depends on the outline's length on the map,
+not on how many positions the storm has.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 from surgecast.functions.arrow import apply_in_batches
 from surgecast.functions.geodesy import mercator_lat, mercator_lon
 from surgecast.functions.rings import POLYGON, stretches_to_polygon
-from surgecast.operators.proximity import RISK_RADIUS_KM, check_radius, disc_centres
+from surgecast.operators.proximity import RISK_RADIUS_KM, check_radius, map_points
+from surgecast.session import shuffle_partitions
 
 # A square's corners, counter-clockwise. Side k runs from corner k to corner k + 1.
 _CORNERS = ((0, 0), (1, 0), (1, 1), (0, 1))
 # No corner of a square that the outline crosses is further from it than a diagonal.
 _BAND = 1.5
+_TILE_STEPS = 32
+# Positions are rounded to this fraction of a step, which bounds how many a tile can hold.
+_PLACES_PER_STEP = 32
+
+_TILE = ("storm_id", "tile_x", "tile_y")
 
 
 def buffer_outline(points: DataFrame, radius_km: float = RISK_RADIUS_KM, steps_per_radius: int = 8) -> DataFrame:
@@ -28,7 +34,7 @@ def buffer_outline(points: DataFrame, radius_km: float = RISK_RADIUS_KM, steps_p
     """
     check_radius(radius_km)
     step = radius_km * 1000 / steps_per_radius
-    squares = _squares(_clearances(disc_centres(points, step), steps_per_radius))
+    squares = _squares(_clearances(_by_tile(points, step, steps_per_radius), steps_per_radius))
     stretches = F.array_compact(F.array(*(_stretch(side, step) for side in range(4))))
     return (
         squares.select("storm_id", F.explode(stretches).alias("stretch"))
@@ -39,16 +45,29 @@ def buffer_outline(points: DataFrame, radius_km: float = RISK_RADIUS_KM, steps_p
     )
 
 
+def _by_tile(points: DataFrame, step: float, radius: int) -> DataFrame:
+    """Positions in grid steps, sent to each tile that they reach, so that no grid node is ever shuffled."""
+    rounded = [(F.rint(F.col(axis) / step * _PLACES_PER_STEP) / _PLACES_PER_STEP).alias(axis) for axis in "xy"]
+    centres = map_points(points).select("storm_id", *rounded).distinct()
+    for axis in "xy":
+        first, last = (F.floor((F.col(axis) + side * (radius + _BAND)) / _TILE_STEPS) for side in (-1, 1))
+        centres = centres.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
+    return centres.repartition(shuffle_partitions(points), *_TILE)
+
+
 def _clearances(centres: DataFrame, radius: int) -> DataFrame:
     """Grid nodes near the outline, with how far outside it they lie; negative means inside."""
     reach = radius + _BAND
     for index, axis in ("ix", "jy"):
-        nodes = F.sequence(F.ceil(F.col(axis) - reach), F.floor(F.col(axis) + reach))
-        centres = centres.withColumn(index, F.explode(nodes))
+        # Nodes on the border between two tiles belong to both.
+        border = F.col(f"tile_{axis}") * _TILE_STEPS
+        first = F.greatest(F.ceil(F.col(axis) - reach), border)
+        last = F.least(F.floor(F.col(axis) + reach), border + _TILE_STEPS)
+        centres = centres.withColumn(index, F.explode(F.sequence(first, last)))
     return (
         centres.withColumn("squared", F.expr("(i - x) * (i - x) + (j - y) * (j - y)"))
         .where(F.col("squared") <= reach**2)
-        .groupBy("storm_id", "i", "j")
+        .groupBy(*_TILE, "i", "j")
         .agg((F.sqrt(F.min("squared")) - radius).alias("clearance"))
         .where(F.col("clearance") >= -_BAND)
     )
@@ -59,8 +78,8 @@ def _squares(nodes: DataFrame) -> DataFrame:
     roles = F.array(*(F.struct((F.col("i") - di).alias("i"), (F.col("j") - dj).alias("j")) for di, dj in _CORNERS))
     corners = [F.min(F.when(F.col("corner") == k, F.col("clearance"))).alias(f"corner_{k}") for k in range(4)]
     return (
-        nodes.select("storm_id", "clearance", F.posexplode(roles).alias("corner", "square"))
-        .groupBy("storm_id", "square.i", "square.j")
+        nodes.select(*_TILE, "clearance", F.posexplode(roles).alias("corner", "square"))
+        .groupBy(*_TILE, "square.i", "square.j")
         .agg(*corners)
         .dropna()
     )

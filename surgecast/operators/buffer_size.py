@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgecast.functions.geodesy import mercator_lat, mercator_lon
-from surgecast.operators.proximity import RISK_RADIUS_KM, check_radius, disc_centres, map_points
+from surgecast.operators.proximity import RISK_RADIUS_KM, check_radius, map_points
+from surgecast.session import shuffle_partitions
 
 PIXELS_PER_RADIUS = 32
 # A tile's line is held in one 64-bit integer; two bits stay free so that masks never overflow.
@@ -41,7 +42,10 @@ def buffer_area(points: DataFrame, radius_km: float = RISK_RADIUS_KM) -> DataFra
     """
     check_radius(radius_km)
     pixel_km = radius_km / PIXELS_PER_RADIUS
-    discs = disc_centres(points, pixel_km * 1000)
+    positions = map_points(points.select("storm_id", "lat", "lon").distinct())
+    centres = positions.select("storm_id", *((F.col(axis) / (pixel_km * 1000)).alias(axis) for axis in "xy"))
+    # Ranges are even and keep neighbours together, whose tiles then merge.
+    discs = centres.repartitionByRange(shuffle_partitions(points), "storm_id", "x", "y")
     for axis, size in (("x", _TILE_WIDTH), ("y", _TILE_HEIGHT)):
         first, last = (F.floor((F.col(axis) + side * PIXELS_PER_RADIUS) / size) for side in (-1, 1))
         discs = discs.select("*", F.posexplode(F.sequence(first, last)).alias(f"copy_{axis}", f"tile_{axis}"))

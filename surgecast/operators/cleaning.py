@@ -11,6 +11,7 @@ which keeps the widest columns out of the shuffle and changes no other value.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from surgecast.functions.once import computed_once
 from surgecast.functions.text import compass_degrees, to_int
 from surgecast.functions.times import parse_compact_time, parse_day, parse_rss_time
 from surgecast.operators.keyed import keep_greatest
@@ -54,7 +55,7 @@ def _present(names: tuple[str, ...], rows: DataFrame) -> list[str]:
 
 def timed_advisories(bronze: DataFrame) -> DataFrame:
     """Every copy of every advisory with an id; its time is parsed, its measurements are still text."""
-    timed = bronze.where(has_storm_id()).withColumn("pub_date", parse_rss_time(F.col("pub_date")))
+    timed = computed_once(bronze.where(has_storm_id()), pub_date=parse_rss_time(F.col("pub_date")))
     return timed.select(_present(ADVISORY_COLUMNS, bronze))
 
 
@@ -81,13 +82,13 @@ def clean_storms(bronze: DataFrame) -> DataFrame:
 
 def clean_storm_history(bronze: DataFrame) -> DataFrame:
     """One typed row per storm and observation time of the archive; the newest release wins."""
-    timed = bronze.withColumn("pub_date", parse_compact_time(F.col("pub_date")))
+    timed = computed_once(bronze, pub_date=parse_compact_time(F.col("pub_date")))
     newest = keep_greatest(timed, ADVISORY_KEY, ARCHIVE_PRECEDENCE)
     return decode_measurements(newest.select(_present(ADVISORY_COLUMNS, bronze)))
 
 
 def _parsed_prices(bronze: DataFrame) -> DataFrame:
-    return bronze.where(has_price()).withColumn("period", parse_day(F.col("period")))
+    return computed_once(bronze.where(has_price()), period=parse_day(F.col("period")))
 
 
 def valid_prices(bronze: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from surgecast.functions.geodesy import (
     on_map,
     unit_vector,
 )
+from surgecast.functions.once import computed_once
 
 RISK_RADIUS_KM = 250.0
 
@@ -38,19 +39,15 @@ def check_radius(radius_km: float) -> None:
 def map_points(points: DataFrame) -> DataFrame:
     """The rows that have a place on the map, with it as ``x`` and ``y`` in Web Mercator metres."""
     lat, lon = F.col("lat"), F.col("lon")
-    return points.where(on_map(lat, lon)).withColumns({"x": mercator_x(lon), "y": mercator_y(lat)})
+    placed = computed_once(points, lat=lat, lon=lon).where(on_map(lat, lon))
+    return computed_once(placed, x=mercator_x(lon), y=mercator_y(lat))
 
 
-def disc_centres(points: DataFrame, unit_m: float) -> DataFrame:
-    """Each storm's distinct map positions as ``x`` and ``y`` in the given unit, ready to be drawn.
-
-    Drawing multiplies the rows, which adaptive execution cannot foresee, so the number of
-    partitions is fixed. Ranges keep them even and put neighbours together, whose drawings merge.
-    """
-    positions = map_points(points.select("storm_id", "lat", "lon").distinct())
-    centres = positions.select("storm_id", *((F.col(axis) / unit_m).alias(axis) for axis in "xy"))
-    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return centres.repartitionByRange(partitions, "storm_id", "x", "y")
+def _globe_points(points: DataFrame) -> DataFrame:
+    lat, lon = F.col("lat"), F.col("lon")
+    x, y, z = unit_vector(lat, lon)
+    placed = computed_once(points, lat=lat, lon=lon).where(on_globe(lat, lon))
+    return computed_once(placed, x=x, y=y, z=z)
 
 
 def near_on_globe(points: DataFrame, refineries: DataFrame, radius_km: float = RISK_RADIUS_KM) -> DataFrame:
@@ -59,13 +56,10 @@ def near_on_globe(points: DataFrame, refineries: DataFrame, radius_km: float = R
     Adds ``refinery_id``, ``capacity_bpd`` and ``distance_km``. ``points`` may be a stream.
     """
     check_radius(radius_km)
-    lat, lon = F.col("lat"), F.col("lon")
-    axes = dict(zip("xyz", unit_vector(lat, lon), strict=True))
     chord = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
-    placed, sites = (rows.where(on_globe(lat, lon)).withColumns(axes) for rows in (points, refineries))
-    distance = great_circle_km(lat, lon, F.col("site_lat"), F.col("site_lon"))
+    distance = great_circle_km(*map(F.col, ("lat", "lon", "site_lat", "site_lon")))
     return (
-        _candidates(placed, sites, list(axes), chord)
+        _candidates(_globe_points(points), _globe_points(refineries), ["x", "y", "z"], chord)
         .select(*points.columns, "refinery_id", "capacity_bpd", "is_well_inside", distance.alias("distance_km"))
         .where(F.col("is_well_inside") | (F.col("distance_km") <= radius_km))
         .drop("is_well_inside")

@@ -1,4 +1,4 @@
-"""Spark session set-up, and two conveniences that jobs share."""
+"""Spark session set-up, and a few conveniences around it."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -27,6 +27,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The configured number of shuffle partitions.
+
+    Asking for it explicitly keeps adaptive execution from merging partitions that look small but
+    are about to be multiplied.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, steps: Mapping[Any, Callable[[], Any]]) -> dict:
     """Run independent Spark actions at the same time and return their results under the same keys.
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surgecast.functions.once import computed_once
+
 
 def with_document(rows: DataFrame, schema: str) -> DataFrame:
     """Parse ``body`` and add ``is_json`` and ``document``, its content in the struct type ``schema``.
@@ -19,8 +21,7 @@ def with_document(rows: DataFrame, schema: str) -> DataFrame:
     is_json = F.try_variant_get("_parsed", "$[1]", "bigint").eqNullSafe(checksum)
     document = F.when(is_json, F.try_variant_get("_parsed", "$[0]", schema))
     return (
-        # Filters are not pushed through a generator, so no later filter repeats the parsing.
-        rows.withColumn("_parsed", F.explode(F.array(F.try_parse_json(listed))))
+        computed_once(rows, _parsed=F.try_parse_json(listed))
         .withColumns({"is_json": is_json, "document": document})
         .drop("_parsed")
     )
