@@ -11,7 +11,7 @@ from surgecast.jobs.scheduled import retrain, retraining_times
 from surgecast.jobs.signals import answer_requests, record_latest_signal
 from surgecast.lake.folders import materialize
 from surgecast.model import splits
-from surgecast.model.classifier import PRODUCTION, Boosting, with_probability, with_signal
+from surgecast.model.classifier import BACKTEST, PRODUCTION, Boosting, with_probability, with_signal
 from surgecast.operators.features import complete_rows
 from surgecast.operators.serving import newest_record
 from surgecast.plans.workspace import Workspace, now
@@ -59,29 +59,38 @@ def boosting_round_curve(spark: SparkSession, data_dir: str, boosting: Boosting
     return curve.select("trees", F.col("rows").alias("test_rows"), F.col("positives").alias("test_positives"), "auc")
 
 
-def monthly_retrain_job(spark: SparkSession, data_dir: str, months: int = 2) -> DataFrame:
+def monthly_retrain_job(
+    spark: SparkSession, data_dir: str, months: int = 2, boosting: Boosting = PRODUCTION
+) -> DataFrame:
     """Replay the last monthly retrainings that fell due while prices were ingested; one row per run."""
     data = Workspace(spark, data_dir)
     lake = data.lakehouse()
     newest = data.table("bronze_prices").agg(F.unix_seconds(F.max("ingested_at"))).first()[0]
     due = [] if newest is None else retraining_times(datetime.fromtimestamp(newest, UTC), months)
-    return small_frame(spark, [retrain(lake, run_at, data.table("archive_lines")) for run_at in due], _RETRAININGS)
+    runs = [retrain(lake, run_at, data.table("archive_lines"), boosting) for run_at in due]
+    return small_frame(spark, runs, _RETRAININGS)
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, folds: int = splits.FOLDS) -> DataFrame:
+def walk_forward_backtest(
+    spark: SparkSession, data_dir: str, folds: int = splits.FOLDS, boosting: Boosting = BACKTEST
+) -> DataFrame:
     """AUC, precision and recall of the BUY signal in each expanding time fold."""
-    return training.backtest(Workspace(spark, data_dir).lakehouse_with_gold(), folds)
+    return training.backtest(Workspace(spark, data_dir).lakehouse_with_gold(), folds, boosting=boosting)
 
 
-def next_week_backtest(spark: SparkSession, data_dir: str, folds: int = splits.FOLDS) -> DataFrame:
+def next_week_backtest(
+    spark: SparkSession, data_dir: str, folds: int = splits.FOLDS, boosting: Boosting = BACKTEST
+) -> DataFrame:
     """The walk-forward backtest of a true forecast: whether the next period spikes."""
-    return training.backtest(Workspace(spark, data_dir).lakehouse_with_gold(), folds, horizon=1)
+    return training.backtest(Workspace(spark, data_dir).lakehouse_with_gold(), folds, horizon=1, boosting=boosting)
 
 
-def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_summary(
+    spark: SparkSession, data_dir: str, folds: int = splits.FOLDS, boosting: Boosting = BACKTEST
+) -> DataFrame:
     """Record the backtest's mean quality and return the newest record of the metrics table."""
     lake = Workspace(spark, data_dir).lakehouse_with_gold()
-    training.record_backtest(lake, training.backtest(lake), now())
+    training.record_backtest(lake, training.backtest(lake, folds, boosting=boosting), now())
     return newest_record(lake.model_metrics.read()).drop("created_at")
 
 

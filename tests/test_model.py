@@ -1,7 +1,9 @@
 """Splits, metrics, training, scoring and backtests."""
 
 import hashlib
+import shutil
 from datetime import date, timedelta
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -14,8 +16,9 @@ from surgecast.model.backtest import mean_quality, walk_forward
 from surgecast.model.classifier import Boosting, fit_classifier, metrics_by_tree_count, with_probability, with_signal
 from surgecast.model.metrics import classification_metrics
 from surgecast.operators.features import complete_rows
-from surgecast.operators.serving import newest_record
+from surgecast.plans.model import queries
 from surgecast.plans.statements import over_inputs, statement
+from surgecast.plans.streams.queries import stream_score_requests
 from surgecast.plans.workspace import Workspace
 from surgecast.schemas import FEATURES
 from surgecast.session import small_frame
@@ -47,6 +50,16 @@ def pairwise_auc(scored) -> float:
     return (np.sign(probabilities[labels == 1][:, None] - probabilities[labels == 0]).mean() + 1) / 2
 
 
+def assert_clear_cases_are_told_apart(duck):
+    sql = """
+        SELECT count(*) - count(signal), avg((signal = 'BUY')::INT) FILTER (price_pct_change >= 0.05),
+            avg((signal = 'WAIT')::INT) FILTER (price_pct_change <= 0.01)
+        FROM rows
+    """
+    ((unscored, buys, waits),) = duck.sql(sql).fetchall()
+    assert unscored == 0 and min(buys, waits) >= 0.9
+
+
 @pytest.fixture(scope="module")
 def trained(spark, data_dir):
     """The sample's lakehouse with the production model, and the report of its training."""
@@ -55,10 +68,14 @@ def trained(spark, data_dir):
 
 
 @pytest.fixture
-def deployed(spark, trained, tmp_path):
-    """A lakehouse that shares that gold table and model and has nothing else yet."""
-    lake, _ = trained
-    return Lakehouse(spark, str(tmp_path), {"gold_features": lake.gold_features.location, "model": lake.model.location})
+def deployed(spark, trained, tmp_path, monkeypatch):
+    """A lakehouse with just that gold table and model, which queries then use instead of building their own."""
+    source, _ = trained
+    shutil.copytree(urlparse(source.model.location).path, tmp_path / "model")
+    lake = Lakehouse(spark, str(tmp_path), {"gold_features": source.gold_features.location})
+    for builder in ("lakehouse_with_gold", "lakehouse_with_model"):
+        monkeypatch.setattr(Workspace, builder, lambda _: lake)
+    return lake
 
 
 def test_metrics_equal_counting_all_pairs(spark):
@@ -120,14 +137,39 @@ def test_the_reloaded_model_gives_the_same_probabilities(trained):
     assert tuples(with_probability(held_out, model), *scores.columns) == tuples(scores)
 
 
-def test_the_latest_signal_is_recorded_once_per_run(deployed, duck):
-    assert [signals.record_latest_signal(deployed, NOON) for _ in range(2)] == [1, 1]
+def test_training_again_replaces_the_model_and_ends_the_curve(spark, data_dir, deployed):
+    scores = queries.train_spike_model(spark, data_dir, FEW_TREES)
+    ((auc,),) = tuples(scores.select("auc").distinct())
+    assert deployed.model.load().stages[-1].getNumTrees == FEW_TREES.trees
+    last = (FEW_TREES.trees, scores.count(), scores.where("label = 1").count(), pytest.approx(auc, abs=5e-5))
+    assert tuples(queries.boosting_round_curve(spark, data_dir, FEW_TREES))[-1] == last
+
+
+def test_the_latest_signal_is_that_of_the_most_recent_gold_row(spark, data_dir, deployed, duck, monkeypatch):
+    monkeypatch.setattr(training, "train_model", lambda _: None)
+    duck.register("scored", queries.score_gold_features(spark, data_dir).toArrow())
+    duck.execute(f"CREATE TABLE rows AS {over_inputs('FROM training_rows LEFT JOIN scored USING (series, period)')}")
+    assert_clear_cases_are_told_apart(duck)
     latest = f"""
-        SELECT series, period, {", ".join(FEATURES)}, if(label = 1, 'BUY', 'WAIT') AS signal
-        FROM training_rows ORDER BY period DESC, region, grade, series LIMIT 1
+        SELECT series, period, {", ".join(FEATURES)}, threshold, probability, signal
+        FROM rows ORDER BY period DESC, region, grade, series LIMIT 1
     """
-    recorded = deployed.signals.read().select("series", "period", "features.*", "signal")
-    assert_same_table(recorded, duck.sql(over_inputs(latest)).to_arrow_table())
+    assert_same_table(queries.write_latest_signal(spark, data_dir), duck.sql(latest).to_arrow_table())
+
+
+def test_the_latest_signal_is_recorded_once_per_run(deployed):
+    assert [signals.record_latest_signal(deployed, NOON) for _ in range(2)] == [1, 1]
+    assert deployed.signals.read().count() == 1
+
+
+@pytest.mark.parametrize("query", [queries.score_signal_requests, stream_score_requests])
+def test_every_valid_request_gets_one_signal(spark, data_dir, deployed, duck, query):
+    answered = query(spark, data_dir).select("request_id", "signal")
+    valid = over_inputs("SELECT request_id, price_pct_change FROM validate_signal_requests WHERE valid")
+    assert_same_table(answered.select("request_id"), duck.sql(valid).select("request_id").to_arrow_table())
+    duck.register("answered", answered.toArrow())
+    duck.execute(f"CREATE TABLE rows AS FROM ({valid}) JOIN answered USING (request_id)")
+    assert_clear_cases_are_told_apart(duck)
 
 
 def test_streamed_requests_are_answered_once_across_batches_and_restarts(spark, deployed, tmp_path):
@@ -171,11 +213,30 @@ def test_too_few_rows_give_no_folds_and_no_summary(spark):
     assert mean_quality(walk_forward(made_up_rows(spark, [0, 1, 0, 1, 0]))).isEmpty()
 
 
-def test_a_forecast_is_harder_than_recognition_and_both_are_recorded(deployed):
-    for horizon in (0, 1):
-        folds = training.backtest(deployed, folds=2, horizon=horizon, boosting=FEW_TREES)
-        training.record_backtest(deployed, folds, NOON + timedelta(days=horizon), run_id=f"horizon {horizon}")
-    records = deployed.model_metrics.read()
-    (_, folds, recognition), (_, _, forecast) = tuples(records, "run_id", "n_folds", "mean_auc")
+def test_the_backtest_uses_the_time_folds(spark, data_dir, deployed, duck):
+    folds = queries.walk_forward_backtest(spark, data_dir, boosting=FEW_TREES)
+    sql = """
+        SELECT test_fold AS fold, train_rows, count(*) AS test_rows, count(*) FILTER (label = 1) AS test_positives
+        FROM walk_forward_folds JOIN training_rows USING (series, period)
+        WHERE test_fold IS NOT NULL GROUP BY ALL HAVING count(DISTINCT label) = 2
+    """
+    assert_same_table(folds.select(folds.columns[:4]), duck.sql(over_inputs(sql)).to_arrow_table())
+
+
+def test_a_forecast_is_harder_than_recognition_and_both_are_recorded(spark, data_dir, deployed):
+    forecasts = queries.next_week_backtest(spark, data_dir, folds=2, boosting=FEW_TREES)
+    training.record_backtest(deployed, forecasts, utc("2000-01-01"), run_id="forecast")
+    newest = queries.backtest_summary(spark, data_dir, folds=2, boosting=FEW_TREES)
+    records = tuples(deployed.model_metrics.read(), "run_id", "n_folds", "mean_auc")
+    (_, folds, recognition), (_, _, forecast) = records
     assert folds == 2 and forecast < 0.9 <= recognition
-    assert tuples(newest_record(records), "run_id") == [("horizon 1",)]
+    assert tuples(newest, "run_id") == [("backtest",)]
+
+
+def test_a_monthly_run_sees_only_what_was_known_before_it(spark, data_dir, duck):
+    ((run_at, *seen, auc, _),) = tuples(queries.monthly_retrain_job(spark, data_dir, months=1, boosting=FEW_TREES))
+    assert run_at == utc("2026-09-01 02:00") and auc >= 0.95
+    duck.execute(f"CREATE TABLE known AS FROM bronze_prices WHERE ingested_at < '{run_at}'")
+    duck.execute("CREATE OR REPLACE VIEW bronze_prices AS FROM known")
+    sql = "SELECT count(*), sum(label), count(*) FILTER (is_test), max(period), true FROM holdout_split"
+    assert [tuple(seen)] == duck.sql(over_inputs(sql)).fetchall()
