@@ -15,6 +15,7 @@ from surgecast.lake.folders import materialize
 from surgecast.lake.lakehouse import Lakehouse
 from surgecast.model.classifier import BACKTEST, PRODUCTION, Boosting
 from surgecast.model.splits import FOLDS
+from surgecast.operators.serving import newest_record, newest_signal
 from surgecast.plans.catalog import all_queries
 from surgecast.session import build_session
 from surgecast.sources.inputs import Inputs
@@ -57,7 +58,7 @@ class Commands:
     def watch(self):
         """Tell whether the newest six hours of feed polls call for a refresh and retraining."""
         newest = watch_slots(self._inputs.documents("feed_polls")).orderBy("slot_start", ascending=False).limit(1)
-        return next(iter(newest.toArrow().to_pylist()), {"triggered": False})
+        return _only_row(newest) or {"triggered": False}
 
     def ingest(self):
         """Append landed feeds, price answers and the refinery list to bronze."""
@@ -88,7 +89,8 @@ class Commands:
 
     def refresh(self):
         """Run ingest, silver, gold and publish."""
-        return scheduled.refresh_all(self._lake, self._inputs, self._run_at, self._archive(), self._refinery_list())
+        report = scheduled.refresh_all(self._lake, self._inputs, self._run_at, self._archive(), self._refinery_list())
+        return report._asdict()
 
     def backfill(self):
         """Load the track archive, replace the price history with the landed answers, and rebuild gold."""
@@ -121,6 +123,11 @@ class Commands:
         requests = self._inputs.documents("signal_requests")
         return signals.answer_requests(self._lake, requests, self._lake.model.load(), self._run_at)
 
+    def signal(self):
+        """Show the newest signal and the newest backtest metrics."""
+        metrics = newest_record(self._lake.model_metrics.read_or_empty())
+        return _only_row(newest_signal(self._lake.signals.read_or_empty())) | {"accuracy": _only_row(metrics)}
+
     def stream(self):
         """Process what has landed since a stream last ran, then stop."""
         name = self._options.name
@@ -160,6 +167,10 @@ class Commands:
         return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 
+def _only_row(rows: DataFrame) -> dict:
+    return next(iter(rows.toArrow().to_pylist()), {})
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

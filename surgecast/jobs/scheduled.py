@@ -25,6 +25,13 @@ RETRAINING_HOUR_UTC = 2
 _HISTORY = "silver_storm_history"
 
 
+class Refresh(NamedTuple):
+    """The rows that a refresh wrote per table, and whether it had to do without the storm feed."""
+
+    rows_written: dict[str, int]
+    storm_feed_failed: bool
+
+
 class Retraining(NamedTuple):
     """What one retraining saw, and the new model's quality if there was enough to train on."""
 
@@ -66,15 +73,15 @@ def refresh_all(
     run_at: datetime,
     archive_lines: DataFrame | None = None,
     refinery_list: DataFrame | None = None,
-) -> dict[str, int]:
+) -> Refresh:
     """Take landed documents through bronze, silver and gold to the serving tables.
 
     Every stage either replaces its tables or appends once per ``run_at``, so a stopped run is simply
-    started again. Returns the rows written per table.
+    started again.
     """
-    ingested = ingest_landed(lake, inputs, run_at, refinery_list).rows_appended
+    ingested = ingest_landed(lake, inputs, run_at, refinery_list)
     rebuilt = rebuild_features(lake, archive_lines)
-    return ingested | rebuilt | publish(lake, run_at)
+    return Refresh(ingested.rows_appended | rebuilt | publish(lake, run_at), ingested.storm_feed_failed)
 
 
 def backfill(lake: Lakehouse, archive_lines: DataFrame, responses: DataFrame, series: DataFrame) -> dict[str, int]:

@@ -136,16 +136,21 @@ def current_signals(signal_log: DataFrame, series: DataFrame) -> DataFrame:
     candidates = signal_log.select("series", *details).unionByName(series.select("series"), allowMissingColumns=True)
     latest = keep_greatest(candidates, ["series"], ["created_at", "signal_id"])
     newest_id = latest.agg(F.max_by("signal_id", F.struct("created_at", "signal_id"))).scalar()
-    flagged = latest.withColumn("newest_overall", F.col("signal_id") == newest_id)
-    return flagged.withColumns(
-        {
-            "signal": F.coalesce("signal", F.lit("WAIT")),
-            "probability": F.zeroifnull("probability"),
-            "newest_overall": F.coalesce("newest_overall", F.lit(False)),
-        }
-    )
+    is_newest = F.coalesce(F.col("signal_id") == newest_id, F.lit(False))
+    return _waiting_by_default(latest).withColumn("newest_overall", is_newest)
 
 
 def newest_record(records: DataFrame) -> DataFrame:
     """The most recently created row of a log such as the model's metrics; none if it is empty."""
     return records.orderBy(F.desc("created_at")).limit(1)
+
+
+def newest_signal(signals: DataFrame) -> DataFrame:
+    """Exactly one row: the newest signal of all, or WAIT with probability 0 before any was issued."""
+    newest = signals.agg(F.max_by(F.struct("*"), F.struct("created_at", "probability")).alias("newest"))
+    return _waiting_by_default(newest.select("newest.*"))
+
+
+def _waiting_by_default(signals: DataFrame) -> DataFrame:
+    defaults = {"signal": F.coalesce("signal", F.lit("WAIT")), "probability": F.zeroifnull("probability")}
+    return signals.withColumns(defaults)

@@ -18,13 +18,17 @@ def test_a_deployment_from_the_command_line(spark, data_dir, tmp_path, capsys):
     archive.write_text("AL012025, ALPHA, 1,\n20250804, 0600, , HU, 29.0N, 93.0W, 90\n")
     sites.write_text('refinery_id,name,state,lat,lon,capacity_bpd\nR1,"Bay ""A"", East",TX,29.9,-93.9,1000\n')
 
-    written = run("refresh", "--archive", archive, "--refineries", sites, "--run-at", "2026-12-20T06:00")
+    assert run("signal").items() >= {"signal": "WAIT", "probability": 0.0, "accuracy": {}}.items()
+
+    report = run("refresh", "--archive", archive, "--refineries", sites, "--run-at", "2026-12-20T06:00")
+    written = report["rows_written"]
     assert written["silver_storm_history"] == 1 and written["gold_features"] == written["prices"] > 0
     lake = Lakehouse(spark, str(tmp_path / "lake"))
     assert tuples(lake.silver_refineries.read(), "name", "ingested_at") == [('Bay "A", East', utc("2026-12-20 06:00"))]
 
     assert run("train", "--trees", 3, "--learning-rate", 0.2)["auc"] > 0.9
     assert run("publish")["signals"] == 1
+    assert run("signal")["threshold"] == 0.65
     assert run("answer")["signals"] > 0
     assert run("poll") == {"prices": 0}
 

@@ -58,7 +58,7 @@ def test_a_refresh_stopped_after_any_stage_ends_with_the_same_tables(spark, lake
         "storm_flags": 1,
         "prices": 3,
     }
-    assert refresh() == expected | {"signals": 0}
+    assert refresh() == scheduled.Refresh(expected | {"signals": 0}, storm_feed_failed=False)
     assert sizes(lake) == expected
     spikes = lake.gold_features.read().where("label = 1")
     (spike,) = tuples(spikes, "period", "max_wind_kt", "refinery_capacity_at_risk_pct")
