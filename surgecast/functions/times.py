@@ -7,8 +7,7 @@ every cluster. Text that does not have the exact expected form, or names no real
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MINUTE_SECONDS = 60
-HOUR_SECONDS = 60 * MINUTE_SECONDS
+HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 WEEK_SECONDS = 7 * DAY_SECONDS
 

@@ -47,8 +47,7 @@ def _along_markets(
     """
     if not _has_crowded_market(listing):
         return prices.withColumns(columns(Window.partitionBy(*MARKET).orderBy(*order)))
-    ranges = prices.repartitionByRange(*MARKET, *order)
-    return with_look_back(ranges, Ordering(MARKET, order, F.spark_partition_id()), reach, columns)
+    return with_look_back(prices, Ordering(MARKET, order), reach, columns)
 
 
 def price_trends(prices: DataFrame, listing: DataFrame | None = None) -> DataFrame:

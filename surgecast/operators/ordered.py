@@ -18,12 +18,19 @@ from surgecast.lake.folders import materialize
 class Ordering:
     """Rows grouped by ``keys`` and totally ordered by ``order``.
 
-    ``slice`` is a coarse form of the leading order column, such as the day of a timestamp.
+    By default the slices are Spark's sampled ranges, which are even whatever the values are. Where
+    a coarse form of the leading order column is known to bound them, ``slice`` saves that shuffle.
     """
 
     keys: Sequence[str]
     order: Sequence[str | Column]
-    slice: Column
+    slice: Column | None = None
+
+
+def _sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    if ordering.slice is not None:
+        return rows.withColumn("_slice", ordering.slice)
+    return rows.repartitionByRange(*ordering.keys, *ordering.order).withColumn("_slice", F.spark_partition_id())
 
 
 def _all_before(window: WindowSpec) -> WindowSpec:
@@ -36,10 +43,14 @@ def with_running(
     """Add ``name``: the ``combine`` (sum or max) of ``value`` over all earlier rows of the group.
 
     What precedes a slice is worked out from per-slice totals and enters the slice as one extra
-    leading row, so the data is shuffled once and null keys need no special care.
+    leading row, so there is no join and null keys need no special care.
     """
     keys = list(ordering.keys)
-    sliced = rows.withColumns({"_slice": ordering.slice, "_value": value, "_is_data": F.lit(True)})
+    sliced = _sliced(rows, ordering)
+    if ordering.slice is None:
+        # Totals and rows must see the same ranges, which a second sampling would not give.
+        sliced = materialize(sliced, "ranges")
+    sliced = sliced.withColumns({"_value": value, "_is_data": F.lit(True)})
     totals = sliced.groupBy(*keys, "_slice").agg(combine("_value").alias("_value"))
     earlier_slices = _all_before(Window.partitionBy(*keys).orderBy("_slice"))
     carried = totals.withColumns({"_value": combine("_value").over(earlier_slices), "_is_data": F.lit(False)})
@@ -70,7 +81,7 @@ def with_look_back(
     in_slice = Window.partitionBy(*ordering.keys, "_slice").orderBy(*ordering.order)
     opens = F.row_number().over(in_slice) <= reach
     closes = F.lead(F.lit(False), reach, True).over(in_slice)
-    sliced = rows.withColumn("_slice", ordering.slice).withColumns(
+    sliced = _sliced(rows, ordering).withColumns(
         {"_opens": opens, "_inner_slice": F.when(~(opens | closes), F.struct("_slice")), **columns(in_slice)}
     )
     across_slices = columns(Window.partitionBy(*ordering.keys, "_inner_slice").orderBy(*ordering.order))

@@ -5,10 +5,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surgecast.functions.times import MINUTE_SECONDS, period_number
 from surgecast.operators.features import MARKET
 from surgecast.operators.keyed import keep_greatest
-from surgecast.operators.ordered import Ordering, with_row_number
+from surgecast.operators.ordered import Ordering, with_global_index, with_row_number
 from surgecast.sources.price_service import ROUTINE_POLL_WEEKS
 
 GRADES = ("regular", "midgrade", "premium")
@@ -50,11 +49,9 @@ def ordered_tracks(track: DataFrame, storm_id: str | None = None) -> DataFrame:
     """The track points of every storm, or of one, numbered by ``seq`` in the order they were recorded."""
     if storm_id is not None:
         track = track.where(F.col("storm_id") == storm_id)
-    recorded_at = F.col("recorded_at")
-    minute = period_number(recorded_at, MINUTE_SECONDS)
-    order = Ordering(["storm_id"], [recorded_at, F.asc_nulls_last("pub_date")], minute)
+    order = Ordering(["storm_id"], ["recorded_at", F.asc_nulls_last("pub_date")])
     return with_row_number(track, order, "seq").select(
-        "storm_id", F.col("seq").cast("int"), recorded_at, "pub_date", "lat", "lon", "wind_speed_kt"
+        "storm_id", F.col("seq").cast("int"), "recorded_at", "pub_date", "lat", "lon", "wind_speed_kt"
     )
 
 
@@ -77,8 +74,8 @@ def market_history(
 ) -> DataFrame:
     """One market's prices since ``days`` before ``as_of``, by default the latest period of any market."""
     recent = _recent(prices, days, as_of).where((F.col("region") == region) & (F.col("grade") == grade))
-    numbered = with_row_number(recent, Ordering(MARKET, ["period", "series"], F.col("period")), "seq")
-    return numbered.select(F.col("seq").cast("int"), "period", "price_usd", "grade", "region")
+    indexed = with_global_index(recent, ["period", "series"], "index")
+    return indexed.select((F.col("index") + 1).cast("int").alias("seq"), "period", "price_usd", "grade", "region")
 
 
 def newest_prices(prices: DataFrame, rows: int = 9) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from surgecast.functions.times import HOUR_SECONDS, add_weeks, period_number, utc_day, week_of_day, week_of_instant
+from surgecast.functions.times import add_weeks, utc_day, week_of_day, week_of_instant
 from surgecast.operators.ordered import Ordering, with_look_back
 
 
@@ -66,10 +66,9 @@ def turns_to_buy(signal_log: DataFrame) -> DataFrame:
 
     order = ["created_at", "signal_id"]
     signals = signal_log.select("series", *order, "probability", (F.col("signal") == "BUY").alias("is_buy"))
-    in_series = Ordering(["series"], order, period_number(F.col("created_at"), HOUR_SECONDS))
     confidence = F.when(_is_probability(), F.floor(F.col("probability") * 100 + 0.5)).cast("int")
     return (
-        with_look_back(signals, in_series, 1, previous_signal)
+        with_look_back(signals, Ordering(["series"], order), 1, previous_signal)
         .where("is_buy AND NOT was_buy")
         .select("signal_id", "series", "created_at", confidence.alias("confidence_pct"))
     )

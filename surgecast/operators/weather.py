@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgecast.operators.keyed import keep_greatest
-from surgecast.operators.ordered import Ordering, with_row_number
+from surgecast.operators.ordered import with_global_index
 
 # Dawn and dusk last this long on either side of sunrise and sunset.
 TWILIGHT_MINUTES = 40
@@ -77,5 +77,6 @@ def current_conditions(observations: DataFrame, cities: DataFrame) -> DataFrame:
 def city_menu(cities: DataFrame) -> DataFrame:
     """The regions in sorted order, each with the sorted list of its cities."""
     regions = cities.groupBy("region").agg(F.sort_array(F.collect_list("city")).alias("city_names"))
-    numbered = with_row_number(regions, Ordering([], ["region"], F.substring("region", 1, 1)), "seq")
-    return numbered.select("region", F.col("seq").cast("int"), F.size("city_names").alias("city_count"), "city_names")
+    return with_global_index(regions, ["region"], "index").select(
+        "region", (F.col("index") + 1).cast("int").alias("seq"), F.size("city_names").alias("city_count"), "city_names"
+    )

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgecast.functions.text import WHITE_SPACE, is_blank, strip, to_int
-from surgecast.functions.times import HOUR_SECONDS, period_number
 from surgecast.lake.folders import materialize
 from surgecast.operators.ordered import Ordering, part_shifts, with_running
 
@@ -132,7 +131,7 @@ def release_changes(listings: DataFrame, link_pattern: str = RELEASE_LINK) -> Da
         "releases",
     )
     order = ["fetched_at", "listing_id"]
-    by_mirror = Ordering(["page_url"], order, period_number(F.col("fetched_at"), HOUR_SECONDS))
+    by_mirror = Ordering(["page_url"], order)
     latest, previous = F.col("latest_url"), F.col("last_seen.latest_url")
     sighting = F.when(latest.isNotNull(), F.struct(*order, latest))
     return with_running(found, by_mirror, "last_seen", sighting, F.max).select(

@@ -12,7 +12,12 @@ from surgecast.session import small_frame
 from tests.builders import NAN, tuples
 from tests.comparison import assert_same_table
 
-SLICE_WIDTHS = [1, 25, 10_000]
+SLICE_WIDTHS = [1, 25, 10_000, None]
+
+
+@pytest.fixture(autouse=True)
+def several_partitions(settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +34,8 @@ def whole_group():
     return Window.partitionBy("key").orderBy("time", "id")
 
 
-def ordering(width: int) -> Ordering:
-    return Ordering(["key"], ["time", "id"], F.floor(F.col("time") / width))
+def ordering(width: int | None) -> Ordering:
+    return Ordering(["key"], ["time", "id"], F.floor(F.col("time") / width) if width else None)
 
 
 @pytest.mark.parametrize("width", SLICE_WIDTHS)
@@ -54,8 +59,16 @@ def test_look_back(rows, width, reach):
     assert_same_table(with_look_back(rows, ordering(width), reach, columns), rows.withColumns(columns(whole_group())))
 
 
-def test_global_index_over_several_partitions(rows, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_a_single_key_with_a_single_time_is_still_shared_among_tasks(spark):
+    tied = spark.range(4000).selectExpr("string(id < 0) AS key", "int(id < 0) AS time", "id")
+    numbered = with_row_number(tied, ordering(None), "n")
+    lagged = with_look_back(tied, ordering(None), 1, lambda window: {"n": F.lag("id", default=-1).over(window) + 2})
+    for result in (numbered, lagged):
+        tasks = result.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("n = id + 1")).alias("right")).collect()
+        assert sum(task.right for task in tasks) == 4000 and max(task.right for task in tasks) < 2400
+
+
+def test_global_index(rows):
     expected = rows.withColumn("n", F.row_number().over(Window.orderBy("key", "id")) - 1)
     assert_same_table(with_global_index(rows, ["key", "id"], "n"), expected)
 
