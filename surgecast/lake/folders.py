@@ -34,6 +34,22 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with the scheme and authority that Spark would assume for it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file; an existing one is an error."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def stream_files(spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at a location as a stream, oldest first; by default all new files form one batch."""
     # Spark would otherwise ignore a late file that is a week older than the newest one seen.
