@@ -4,12 +4,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgecast.lake.folders import Versions, materialize
 from surgecast.llm.columns import ascii_lower, whole_text
-from surgecast.llm.groups import with_group_values
+from surgecast.llm.groups import one_row_per_key, with_group_values
 
 
 def text_digest() -> Column:
@@ -108,8 +108,5 @@ def find_copies(docs: DataFrame, index: DigestIndex, *, batches: int = 1) -> Dat
 
 def drop_copies(docs: DataFrame, index: DigestIndex, *, batches: int = 1) -> DataFrame:
     """The documents that :func:`find_copies` keeps, with all their columns. Of repeated rows, one stays."""
-    verdicts = find_copies(docs, index, batches=batches)
-    kept = verdicts.where("kept").select(F.struct("doc_id", "digest").alias("key"))
-    keyed = docs.select(F.struct("*").alias("row"), F.struct("doc_id", text_digest().alias("digest")).alias("key"))
-    once = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
-    return once.join(kept, "key", "left_semi").select("row.*")
+    kept = find_copies(docs, index, batches=batches).where("kept").select(F.struct("doc_id", "digest"))
+    return one_row_per_key(docs, F.struct("doc_id", text_digest().alias("digest")), kept)

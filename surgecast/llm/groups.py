@@ -26,3 +26,10 @@ def with_group_values(
     group = Window.partitionBy(key)
     whole = partial.withColumns({name: merge(name).over(group) for name, (merge, _) in values.items()})
     return salted.join(whole if having is None else whole.where(having), [key, "_salt"]).drop("_salt")
+
+
+def one_row_per_key(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """One of the rows for each key in ``wanted``, a single column. Repeats are thinned out before the shuffle."""
+    keyed = rows.select(F.struct("*").alias("row"), key.alias("key"))
+    once = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
+    return once.join(wanted.toDF("key"), "key", "left_semi").select("row.*")

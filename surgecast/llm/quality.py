@@ -48,11 +48,6 @@ def apply_rules(measured: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
 
 
-def _learn_and_apply(docs: DataFrame, labels: DataFrame, carry: Sequence[str]) -> DataFrame:
-    measured = materialize(measure(docs, carry=carry), "measured")
-    return apply_rules(measured, learn_quality_rules(measured, labels))
-
-
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn rules and return ``doc_id``, the counts, ``base_failed``, ``kept`` and ``rejected_by`` for each row.
 
@@ -60,9 +55,15 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     and empty texts are rejected. Without usable labels only the base rules apply. No rows give none,
     and other columns are ignored.
     """
-    return _learn_and_apply(docs, labels, ["doc_id"]).select("row.*", "counts.*", "base_failed", "kept", "rejected_by")
+    measured = materialize(measure(docs), "measured")
+    judged = apply_rules(measured, learn_quality_rules(measured, labels))
+    return judged.select("row.*", "counts.*", "base_failed", "kept", "rejected_by")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, with all their columns, whatever these are named."""
-    return _learn_and_apply(docs, labels, ["*"]).where("kept").select("row.*")
+    """The rows that :func:`judge_quality` keeps, with all their columns, whatever these are named.
+
+    Only labelled documents are measured for learning. The rules then filter the scan, so no text is stored.
+    """
+    rules = learn_quality_rules(measure(docs.join(labels.select("doc_id"), "doc_id", "left_semi")), labels)
+    return apply_rules(measure(docs, carry=["*"]), rules).where("kept").select("row.*")

@@ -4,16 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgecast.lake.folders import scratch_folder
+from surgecast.llm.byte_pairs import BytePairEncoding
 from surgecast.llm.columns import whole_text
 from surgecast.llm.exact_dedup import DigestIndex, find_copies
-from surgecast.llm.inputs import pseudonym_key, read_table
+from surgecast.llm.inputs import pseudonym_key, read_table, tokenizer_file
+from surgecast.llm.near_dedup import Similarity, find_near_copies
+from surgecast.llm.packing import cut_documents, pack
 from surgecast.llm.pseudonyms import pseudonymized
 from surgecast.llm.quality import judge_quality
 from surgecast.llm.sharding import assign_shards
+from surgecast.llm.token_files import read_token_files, write_token_files
+from surgecast.llm.tokenizing import DocumentTokenizer
+from surgecast.llm.warc import read_archives, resolve_revisits, write_archives
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 INDEX_LOAD_BATCHES = 2
+TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
+FILE_END_ID = 0
+SEQUENCE_END_ID = 2
+SEQUENCE_TOKENS = 1024
 
 
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +63,41 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     result = pseudonymized(F.col("text"), pseudonym_key(spark))
     rewritten = read_table(spark, data_dir, "documents").select("doc_id", F.inline(F.array(result)))
     return rewritten.select("doc_id", "text", F.size("kinds").cast("long").alias("n_replaced"), "kinds")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to deduplicated WARC files, and report each page's record as it is read back."""
+    folder = scratch_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    return resolve_revisits(read_archives(spark, folder))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to token files, and report each one's place and checksum as it is read back."""
+    folder = scratch_folder(spark, "tokens")
+    tokenizer = DocumentTokenizer.from_file(tokenizer_file(TOKENIZER), FILE_END_ID)
+    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer)
+    return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a Jaccard similarity of 80% over four-word shingles."""
+    return find_near_copies(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
+    encoded = BytePairEncoding.from_file(tokenizer_file(RANKS)).round_trip(read_table(spark, data_dir, "documents"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of 1024 tokens, with a checksum of its ids."""
+    tokenizer = DocumentTokenizer.from_file(tokenizer_file(TOKENIZER), SEQUENCE_END_ID)
+    pieces = cut_documents(read_table(spark, data_dir, "documents"), tokenizer, SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
