@@ -15,6 +15,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def row_key() -> Column:
+    """A struct that is never null and tells documents apart even where their ids are null or repeated."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else, so that no result depends on a locale or a Unicode version."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -30,3 +30,17 @@ def hash_slices(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     beyond_end = (8 * np.maximum(8 - remaining, 0)).astype(np.uint64)
     values = eight_bytes(content)[np.repeat(starts, blocks) + skipped] << beyond_end
     return np.add.reduceat(mix(mix(values) + remaining.astype(np.uint64) * GOLDEN), offsets_of(blocks)[:-1])
+
+
+def rolling_hashes(content: np.ndarray, width: int) -> np.ndarray:
+    """One hash for every stretch of ``width`` bytes, built by doubling. There must be at least one stretch."""
+    covered = min(width, 8)
+    hashes = (eight_bytes(content) << np.uint64(64 - 8 * covered))[: len(content) - covered + 1]
+    while covered < width:
+        step = min(covered, width - covered)
+        longer = hashes[:-step] * _FIRST
+        longer ^= longer >> (25 + covered % 13)
+        longer *= _SECOND
+        longer += hashes[step:]
+        hashes, covered = longer, covered + step
+    return hashes * GOLDEN

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from surgecast.functions.once import computed_once
 from surgecast.lake.folders import materialize, staged
-from surgecast.llm.columns import whole_text
+from surgecast.llm.columns import row_key, whole_text
 from surgecast.llm.components import connected_components
 from surgecast.llm.groups import one_row_per_key, with_group_values
 from surgecast.llm.minhash import band_keys, shingle_sets
@@ -47,11 +47,6 @@ class Similarity:
         return 100 * common >= self.percent * (size + other_size - common)
 
 
-def _row_key() -> Column:
-    """Tells rows apart even where ids are null or repeated."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")).alias("key")
-
-
 def _sketch_batch(batch: pa.RecordBatch, similarity: Similarity) -> list:
     sets = shingle_sets(batch["text"], similarity.shingle_words)
     buckets = band_keys(sets, similarity.bands, similarity.band_size)
@@ -146,7 +141,7 @@ def _components(stars: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row its ``key``, ``n_shingles`` and ``keeper``, the key with the smallest id in its component."""
-    texts = docs.select(_row_key(), whole_text().alias("text"))
+    texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     sketches = _sketches(texts, similarity)
     nodes = sketches.where((F.col("number") == F.col("node")) & (F.col("n_shingles") > 0))
     with staged(_shared_buckets(nodes), "stars") as stars:
@@ -175,4 +170,4 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One document of each group that :func:`find_near_copies` finds, with all its columns, even if rows repeat."""
     keepers = _groups(docs, similarity).where(F.col("key") == F.col("keeper")).select("key")
-    return one_row_per_key(docs, _row_key(), keepers)
+    return one_row_per_key(docs, row_key(), keepers)

@@ -12,6 +12,7 @@ from surgecast.llm.near_dedup import Similarity, find_near_copies
 from surgecast.llm.packing import cut_documents, pack
 from surgecast.llm.pseudonyms import pseudonymized
 from surgecast.llm.quality import judge_quality
+from surgecast.llm.repeats import remove_repeats
 from surgecast.llm.sharding import assign_shards
 from surgecast.llm.token_files import read_token_files, write_token_files
 from surgecast.llm.tokenizing import DocumentTokenizer
@@ -27,6 +28,17 @@ SEQUENCE_END_ID = 2
 SEQUENCE_TOKENS = 1024
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes or more, with a digest of what is left without them."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 40 shards with equal row counts and the same mixture of sources."""
     content = whole_text().cast("binary")

@@ -1,5 +1,6 @@
 """Running Python on the executors: shipping this package, bounding batches and reaching shared files."""
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -45,9 +46,9 @@ def arrow_result(rows: DataFrame, schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def chunk_bounds(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of rows with about ``CHUNK_ELEMENTS`` elements each. No row is ever cut."""
-    chunks = offsets[:-1] // CHUNK_ELEMENTS
+def chunk_bounds(offsets: np.ndarray, size: int = CHUNK_ELEMENTS) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of rows with about ``size`` elements each. No row is ever cut."""
+    chunks = offsets[:-1] // size
     return pairwise([*np.flatnonzero(np.diff(chunks, prepend=-1)).tolist(), len(chunks)])
 
 
@@ -80,6 +81,12 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps. It does so only once their plans are garbage-collected."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def create_file(uri: str) -> pa.NativeFile:
     """Open a new file for writing, on any file system that Arrow knows."""
     file_system, path = pa.fs.FileSystem.from_uri(uri)
