@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -122,6 +122,11 @@ class Versions:
         names = sorted(path.getParent().getName() for path in self._matching(f"{self.pattern}/{SUCCESS_MARKER}"))
         return [(name.partition("-")[2], f"{self._folder}/{name}") for name in names]
 
+    def pattern_of(self, locations: Sequence[str]) -> str:
+        """A path pattern that matches just these versions."""
+        numbers = ",".join(location.rpartition("/")[2].partition("-")[0] for location in locations)
+        return f"{self._folder}/{{{numbers or 'none'}}}-*"
+
     def next_location(self, label: str) -> str:
         """A location numbered after all earlier attempts, finished or not."""
         taken = (int(path.getName().partition("-")[0]) for path in self._matching(self.pattern))

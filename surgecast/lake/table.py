@@ -42,11 +42,7 @@ class Table:
 
     def read_if_present(self) -> DataFrame | None:
         """The current rows, or None if the table was never written."""
-        folders = [self._base] if self._base else []
-        for label, folder in self._versions.finished():
-            if label == _WHOLE:
-                folders.clear()
-            folders.append(folder)
+        folders = self._current_folders()
         return self._scan(*folders) if folders else None
 
     def read(self) -> DataFrame:
@@ -67,9 +63,19 @@ class Table:
         return self._scan(folder) if folder else None
 
     def stream(self) -> DataFrame:
-        """Every row that was ever written, as a stream; for consumers to which repeats do not matter."""
-        rows = stream_files(self._spark, self._versions.pattern, self._schema)
-        return rows.union(stream_files(self._spark, self._base, self._schema)) if self._base else rows
+        """The current rows as a stream of files, of which a checkpointed query takes each once.
+
+        Only the versions that count at the time of the call are listed. A write that is still under
+        way is thus neither passed on nor noted as seen, and the next stream takes it once it is finished.
+        """
+        folders = self._current_folders()
+        nothing = self._versions.pattern_of([])
+        versions = self._versions.pattern_of([folder for folder in folders if folder != self._base])
+        rows = stream_files(self._spark, versions, self._schema)
+        if not self._base:
+            return rows
+        # A checkpoint fixes the number of sources, so a base that was replaced leaves an empty one.
+        return rows.union(stream_files(self._spark, self._base if self._base in folders else nothing, self._schema))
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, whatever it held in whichever schema. Returns their number."""
@@ -112,6 +118,14 @@ class Table:
                 self.replace(incoming.unionByName(without_keys_of(stored, incoming, keys, nulls_equal=True)))
             return count
 
+    def _current_folders(self) -> list[str]:
+        folders = [self._base] if self._base else []
+        for label, folder in self._versions.finished():
+            if label == _WHOLE:
+                folders.clear()
+            folders.append(folder)
+        return folders
+
     def _scan(self, *folders: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
