@@ -1,8 +1,9 @@
 WITH documents AS (
     SELECT DISTINCT observation_id, city, fetched_at, CASE WHEN json_valid(body) THEN body END AS doc FROM weather_polls
 ), fields AS (
-    SELECT *, coalesce(TRY_CAST(doc ->> '$.current.weather_code' AS INT), 0) AS weather_code,
-        coalesce(TRY_CAST(doc ->> '$.current.is_day' AS INT), 1) AS is_day,
+    SELECT *, TRY_CAST(coalesce(doc ->> '$.current.weather_code', '0') AS DOUBLE) AS code,
+        CASE WHEN code = floor(code) THEN TRY_CAST(code AS INT) END AS weather_code,
+        TRY_CAST(coalesce(doc ->> '$.current.is_day', '1') AS DOUBLE) AS is_day,
         TRY_CAST(doc ->> '$.current.temperature_2m' AS DOUBLE) AS temp_c,
         try_strptime(doc ->> '$.daily.sunrise[0]', '%Y-%m-%dT%H:%M') AT TIME ZONE 'America/New_York' AS sunrise,
         try_strptime(doc ->> '$.daily.sunset[0]', '%Y-%m-%dT%H:%M') AT TIME ZONE 'America/New_York' AS sunset,

@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surgecast import schemas
 from surgecast.lake.folders import size_in_bytes, stream_files
+from surgecast.sources.storm_feed import STORM_NAMESPACE
 
 # Below this many stored bytes per core, a scan alone leaves cores without work.
 _SMALL_BYTES_PER_CORE = 8 * 1024 * 1024
 
 
 class Inputs:
-    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``feed_namespace`` is the XML namespace in which its storm feeds give positions and winds.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, feed_namespace: str = STORM_NAMESPACE):
         self.spark = spark
+        self.feed_namespace = feed_namespace
         self.folder = str(folder).rstrip("/")
 
     def location(self, name: str) -> str:

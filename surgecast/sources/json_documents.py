@@ -10,7 +10,8 @@ def with_document(rows: DataFrame, schema: str) -> DataFrame:
     """Parse ``body`` and add ``is_json`` and ``document``, its content in the struct type ``schema``.
 
     ``document`` is null unless the body is a JSON object. A member that does not fit its declared
-    type becomes null on its own and leaves the rest of the document readable.
+    type becomes null on its own and leaves the rest of the document readable. Spark's parser stops
+    at 1,000 levels of nesting, so a body that deep does not count as JSON.
     """
     # A name may repeat within a JSON object; the last value counts.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

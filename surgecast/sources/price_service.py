@@ -21,10 +21,12 @@ def response_prices(responses: DataFrame, series: DataFrame) -> DataFrame:
     """One bronze row per entry with a value, tagged with the region and grade of its series.
 
     Unusable answers and unknown series give no rows. A value that is no number gives a null price.
+    Answers are parsed before they meet the series, so their bodies are never shuffled.
     """
-    known = with_document(responses.join(series, "series"), ANSWER)
+    parsed = with_document(responses, ANSWER).withColumn("entries", F.col(_ENTRIES)).drop("body", "document")
     return (
-        known.select("*", F.inline(_ENTRIES))
+        parsed.join(series, "series")
+        .select("*", F.inline("entries"))
         .where("value IS NOT NULL")
         .select(
             "response_id",

@@ -6,6 +6,7 @@ function therefore cuts each document into items; everything else is column expr
 """
 
 from xml.etree import ElementTree
+from xml.sax.saxutils import escape, quoteattr
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ STORM_NAMESPACE = "https://storms.example/ns"
 PLACEHOLDER = "no current storm"
 # First and last month of the hurricane season.
 SEASON_MONTHS = (6, 11)
+SLOT_HOURS = 6
 
 # The element of an item from which each column is read.
 ITEM_ELEMENTS = {
@@ -31,6 +33,8 @@ ITEM_ELEMENTS = {
 }
 _ITEM = f"struct<{', '.join(f'{name}: string' for name in ITEM_ELEMENTS)}, raw_xml: string>"
 _FEED = f"struct<fault: string, items: array<{_ITEM}>>"
+# The namespace that the prefix "xml" has without being declared.
+_XML_NAMESPACE = "http://www.w3.org/XML/1998/namespace"
 
 
 def split_feed(body: str | None, tags: dict[str, str], keep_xml: bool) -> dict:
@@ -50,13 +54,29 @@ def split_feed(body: str | None, tags: dict[str, str], keep_xml: bool) -> dict:
     }
 
 
-def _xml_of(item: ElementTree.Element) -> str | None:
+def _xml_of(item: ElementTree.Element) -> str:
+    """An item as a document of its own. A stack stands in for recursion, so any depth can be written."""
+    prefixes = {}
+
+    def qualified(name: str) -> str:
+        uri, _, local = name.removeprefix("{").rpartition("}")
+        if uri == _XML_NAMESPACE:
+            return f"xml:{local}"
+        return f"{prefixes.setdefault(uri, f'ns{len(prefixes)}')}:{local}" if uri else local
+
     item.tail = None
-    try:
-        return ElementTree.tostring(item, encoding="unicode")
-    except RecursionError:
-        # An item nested too deeply to be written out still gives its advisory.
-        return None
+    pieces, pending = [], [item]
+    while pending:
+        node = pending.pop()
+        if isinstance(node, str):
+            pieces.append(node)
+            continue
+        tag = qualified(node.tag)
+        attributes = "".join(f" {qualified(name)}={quoteattr(value)}" for name, value in node.items())
+        pieces += [f"<{tag}", f"{attributes}>{escape(node.text or '')}"]
+        pending += [f"</{tag}>{escape(node.tail or '')}", *reversed(node)]
+    pieces[0] += "".join(f" xmlns:{prefix}={quoteattr(uri)}" for uri, prefix in prefixes.items())
+    return "".join(pieces)
 
 
 def _feed(columns: list[str], namespace: str, keep_xml: bool = False) -> Column:
@@ -94,7 +114,7 @@ def feed_faults(polls: DataFrame) -> DataFrame:
     return feeds.withColumn("reason", reason).drop("feed").where("reason IS NOT NULL")
 
 
-def watch_slots(polls: DataFrame, slot_hours: int = 6) -> DataFrame:
+def watch_slots(polls: DataFrame, slot_hours: int = SLOT_HOURS) -> DataFrame:
     """Per time slot, what the polls reported and whether that calls for a refresh.
 
     A refresh is due when any advisory was seen during the hurricane season.

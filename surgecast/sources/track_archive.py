@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from surgecast.functions.text import WHITE_SPACE, is_blank, strip, to_int
 from surgecast.lake.folders import materialize
+from surgecast.operators.keyed import keep_greatest
 from surgecast.operators.ordered import Ordering, part_shifts, with_running
 
 # Storm ids start with their basin: Atlantic, eastern Pacific or central Pacific.
@@ -142,3 +143,27 @@ def release_changes(listings: DataFrame, link_pattern: str = RELEASE_LINK) -> Da
         previous.alias("previous_url"),
         (latest.isNotNull() & ~latest.eqNullSafe(previous)).alias("changed"),
     )
+
+
+def newest_file(lines: DataFrame) -> str | None:
+    """The name of the archive file that was fetched last; None without any."""
+    return lines.agg(F.max(F.struct("fetched_at", "file_name")).file_name).first()[0]
+
+
+def release_updates(listings: DataFrame, file_in_use: str | None, link_pattern: str = RELEASE_LINK) -> DataFrame:
+    """Per mirror, how the newest release on its latest index page compares with the file in use.
+
+    Names are compared as text. Any difference gives an ``update_url``, since a release can be withdrawn.
+    """
+    newest_link = F.array_max(F.regexp_extract_all("html", F.lit(link_pattern)))
+    found = listings.select("page_url", "listing_id", "fetched_at", newest_link.alias("latest_file"))
+    latest, in_use = F.col("latest_file"), F.lit(file_in_use).cast("string")
+    status = (
+        F.when(latest.isNull(), "no_file")
+        .when(latest == in_use, "current")
+        .when(latest < in_use, "older")
+        .otherwise("newer")
+    )
+    update_url = F.when(~latest.eqNullSafe(in_use), F.concat("page_url", latest))
+    current_pages = keep_greatest(found, ["page_url"], ["fetched_at", "listing_id"]).drop("fetched_at")
+    return current_pages.withColumns({"file_in_use": in_use, "status": status, "update_url": update_url})

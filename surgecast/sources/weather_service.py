@@ -3,19 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgecast.functions.text import finite
+from surgecast.functions.text import to_number
 from surgecast.functions.times import parse_local_minute
 from surgecast.sources.json_documents import with_document
 
 SUN_TIME_ZONE = "America/New_York"
+# Read as text, a field of the wrong type stays distinct from one that is absent or null.
 ANSWER = (
-    "struct<current: struct<weather_code: int, is_day: double, temperature_2m: double>, "
+    "struct<current: struct<weather_code: string, is_day: string, temperature_2m: string>, "
     "daily: struct<sunrise: array<string>, sunset: array<string>>>"
 )
 
 
 def weather_observations(polls: DataFrame, zone: str = SUN_TIME_ZONE) -> DataFrame:
-    """One typed row per observation whose body is a JSON object; what it omits reads as a clear day."""
+    """One typed row per observation whose body is a JSON object; what it omits reads as a clear day.
+
+    Only absent and null fields get a default. An unusable code or temperature is null, and any
+    ``is_day`` other than 1 means night.
+    """
+    current = F.col("document.current")
+    code = to_number(F.coalesce(current.weather_code, F.lit("0")))
     return (
         with_document(polls, ANSWER)
         .where("document IS NOT NULL")
@@ -23,9 +30,9 @@ def weather_observations(polls: DataFrame, zone: str = SUN_TIME_ZONE) -> DataFra
             "observation_id",
             "city",
             "fetched_at",
-            F.zeroifnull("document.current.weather_code").alias("weather_code"),
-            F.coalesce(F.col("document.current.is_day") == 1, F.lit(True)).alias("is_day"),
-            finite(F.col("document.current.temperature_2m")).alias("temp_c"),
+            F.when(code % 1 == 0, code.try_cast("int")).alias("weather_code"),
+            (current.is_day.isNull() | to_number(current.is_day).eqNullSafe(1)).alias("is_day"),
+            to_number(current.temperature_2m).alias("temp_c"),
             parse_local_minute(F.get("document.daily.sunrise", 0), zone).alias("sunrise"),
             parse_local_minute(F.get("document.daily.sunset", 0), zone).alias("sunset"),
         )

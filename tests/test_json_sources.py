@@ -115,3 +115,17 @@ def test_fahrenheit_rounds_halves_up(spark):
     degrees = {2.5: 37, -22.5: -8, 1e300: None, None: None}
     observations = [(NOON, {"current": {"temperature_2m": celsius}}) for celsius in degrees]
     assert dict(conditions(spark, observations, "temp_c", "temp_f")) == degrees
+
+
+def test_only_absent_and_null_weather_fields_get_defaults(spark):
+    cases = [
+        ({}, (0, "clear", "day", None)),
+        ({"weather_code": None, "is_day": None, "temperature_2m": None}, (0, "clear", "day", None)),
+        ({"weather_code": "fog", "is_day": "no", "temperature_2m": True}, (None, "cloudy", "night", None)),
+        ({"weather_code": 0.5, "is_day": [1], "temperature_2m": {}}, (None, "cloudy", "night", None)),
+        ({"weather_code": 99999999999, "is_day": 2, "temperature_2m": -3}, (None, "cloudy", "night", -3.0)),
+        ({"weather_code": 61.0, "is_day": 1.0, "temperature_2m": 2.5e1}, (61, "rain", "day", 25.0)),
+    ]
+    observations = [(NOON, {"current": current}) for current, _ in cases]
+    found = conditions(spark, observations, "weather_code", "category", "phase", "temp_c")
+    assert found == [expected for _, expected in cases]

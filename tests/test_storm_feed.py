@@ -77,7 +77,8 @@ def test_unusable_documents_give_a_reason_and_no_rows(spark):
 
 def test_a_deeply_nested_item_does_not_stop_the_job(spark):
     deep = item().replace("</item>", "<a>" * 5000 + "</a>" * 5000 + "</item>")
-    assert tuples(feed_advisories(polls(spark, feed(deep))), "storm_id") == [("AL012026",)]
+    ((storm_id, raw_xml),) = tuples(feed_advisories(polls(spark, feed(deep))), "storm_id", "raw_xml")
+    assert storm_id == "AL012026" and raw_xml.endswith("<a>" * 5000 + "</a>" * 5000 + "</item>")
 
 
 def test_the_watch_triggers_on_advisories_in_season_only(spark):
