@@ -20,14 +20,15 @@ from surgecast.session import small_frame
 QUANTILES_PER_CLASS = 32
 # A gain this small is rounding noise in a node whose rows all agree.
 _MIN_GAIN = 1e-10
-# Each tree level is one Spark job, so a task should be worth its overhead and still fit in memory.
-_MIN_EXAMPLES_PER_TASK = 25_000
-_MAX_EXAMPLES_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """How many trees to grow, how deep, and on which share of the rows and features."""
+    """How many trees to grow, how deep, and on which share of the rows and features.
+
+    MLlib seeds its sample per partition, so ``partitions`` is part of the model's definition like the
+    seed, and never follows from the machine or the data. Raise it to fit on more cores.
+    """
 
     trees: int = 200
     depth: int = 5
@@ -35,6 +36,7 @@ class Boosting:
     row_share: float = 0.8
     feature_share: float = 0.8
     seed: int = SEED
+    partitions: int = 8
 
 
 PRODUCTION = Boosting()
@@ -45,14 +47,14 @@ def fit_classifier(rows: DataFrame, boosting: Boosting = PRODUCTION) -> Pipeline
     """Fit the trees to the features and ``label`` of the rows, which are read twice.
 
     Trees see only the bin that a value falls in, so rows with equal bins and label are merged into
-    one weighted example. Five of the features depend on the week alone, which keeps the examples
-    few however many series there are: the hundreds of boosting passes never touch the full data.
+    one weighted example. Five of the features depend on the week alone, so the weeks and the bins of
+    the other two bound the examples: the hundreds of boosting passes never touch the full data.
     """
     edges = _bin_edges(rows)
     bins = [f"{name}_bin" for name in FEATURES]
     binning = Bucketizer(splitsArray=edges, inputCols=list(FEATURES), outputCols=bins)
     assembly = VectorAssembler(inputCols=bins, outputCol="bins")
-    examples = _laid_out(binning.transform(rows).groupBy(*bins, "label").count())
+    examples = _laid_out(binning.transform(rows).groupBy(*bins, "label").count(), boosting.partitions)
     # MLlib would take the bins for unordered categories from the metadata that Bucketizer attaches.
     vectors = assembly.transform(examples).withMetadata("bins", {})
     trees = GBTClassifier(
@@ -97,15 +99,13 @@ def _bin_edges(rows: DataFrame) -> list[list[float]]:
     return [sorted(edges[name]) for name in FEATURES]
 
 
-def _laid_out(examples: DataFrame) -> DataFrame:
+def _laid_out(examples: DataFrame, partitions: int) -> DataFrame:
     """The examples in an order that only their values decide, so that a seed always samples alike.
 
     They are written first, so that a lost executor costs a re-read and not another pass over gold.
     """
     stored = materialize(examples, "examples")
-    count, cores = stored.count(), examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(count / _MAX_EXAMPLES_PER_TASK), min(math.ceil(count / _MIN_EXAMPLES_PER_TASK), cores))
-    return stored.repartition(tasks, *stored.columns).sortWithinPartitions(*stored.columns)
+    return stored.repartition(partitions, *stored.columns).sortWithinPartitions(*stored.columns)
 
 
 def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:
