@@ -5,7 +5,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields, replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +15,23 @@ from surgecast.lake.folders import materialize
 from surgecast.lake.lakehouse import Lakehouse
 from surgecast.model.classifier import BACKTEST, PRODUCTION, Boosting
 from surgecast.model.splits import FOLDS
-from surgecast.operators.serving import newest_record, newest_signal
+from surgecast.operators.serving import listed_storms, market_history, newest_record, newest_signal, ordered_tracks
 from surgecast.plans.catalog import all_queries
 from surgecast.session import build_session
 from surgecast.sources.inputs import Inputs
 from surgecast.sources.price_service import response_prices
 from surgecast.sources.refinery_list import read_refinery_list
-from surgecast.sources.storm_feed import feed_advisories, watch_slots
-from surgecast.sources.track_archive import read_archive_files
+from surgecast.sources.storm_feed import STORM_NAMESPACE, feed_advisories, watch_slots
+from surgecast.sources.track_archive import newest_file, read_archive_files, release_updates
 from surgecast.streaming import prices as price_streams
 from surgecast.streaming import requests as request_streams
 from surgecast.streaming import storms as storm_streams
+from surgecast.streaming.landing import ingest_landing_folder
 
 BUILT_IN = "built-in"
 
 LANDING_STREAMS: dict[str, Callable[[Lakehouse, Inputs], None]] = {
-    "feeds": lambda lake, inputs: storm_streams.ingest_feeds(lake, inputs.stream("feed_polls")),
+    "feeds": lambda lake, inputs: storm_streams.ingest_feeds(lake, inputs.stream("feed_polls"), inputs.feed_namespace),
     "price-answers": lambda lake, inputs: price_streams.ingest_responses(
         lake, inputs.stream("price_responses"), inputs.table("price_series")
     ),
@@ -64,6 +65,18 @@ class Commands:
         """Append landed feeds, price answers and the refinery list to bronze."""
         return asdict(ingest.ingest_landed(self._lake, self._inputs, self._run_at, self._refinery_list()))
 
+    def files(self):
+        """Append the new XML and JSON files of a landing folder to bronze."""
+        series = self._inputs.table("price_series")
+        return ingest_landing_folder(self._lake, self._options.landing, series, self._options.namespace)
+
+    def releases(self):
+        """Tell whether a mirror lists another release of the track archive than the one in use."""
+        in_use = self._options.file_in_use or newest_file(self._inputs.table("archive_lines"))
+        proposed = release_updates(self._inputs.table("archive_listings"), in_use).where("update_url IS NOT NULL")
+        newest = _only_row(proposed.orderBy(["latest_file", "page_url"], ascending=[False, True]).limit(1))
+        return {"update_proposed": bool(newest), "file_in_use": in_use} | newest
+
     def quarantine(self):
         """Keep the landed documents that cannot be ingested, with the reason."""
         return {"quarantine": ingest.quarantine_documents(self._lake, self._inputs)}
@@ -79,7 +92,7 @@ class Commands:
 
     def merge(self):
         """Merge landed advisories and prices into bronze, silver and an existing gold table."""
-        advisories = feed_advisories(self._inputs.documents("feed_polls"))
+        advisories = feed_advisories(self._inputs.documents("feed_polls"), self._options.namespace)
         changes = gold.refresh_gold(self._lake, advisories, response_prices(*self._answers()), self._run_at)
         return dict(changes.groupBy("change_type").count().collect())
 
@@ -92,6 +105,11 @@ class Commands:
         report = scheduled.refresh_all(self._lake, self._inputs, self._run_at, self._archive(), self._refinery_list())
         return report._asdict()
 
+    def respond(self):
+        """If a six-hour slot saw a storm: refresh, retrain and issue a signal for every region and grade."""
+        slot, boosting = self._options.slot, self._boosting(PRODUCTION)
+        return scheduled.respond_to_storm(self._lake, self._inputs, slot, self._archive(), boosting)._asdict()
+
     def backfill(self):
         """Load the track archive, replace the price history with the landed answers, and rebuild gold."""
         lines = self._archive() if self._options.archive else self._inputs.table("archive_lines")
@@ -115,7 +133,8 @@ class Commands:
         boosting = self._boosting(BACKTEST)
         folds = training.backtest(self._lake, self._options.folds, self._options.horizon, boosting)
         folds = materialize(folds, "folds")
-        training.record_backtest(self._lake, folds, self._run_at)
+        run_id = f"backtest-horizon-{self._options.horizon}" if self._options.horizon else "backtest"
+        training.record_backtest(self._lake, folds, self._run_at, run_id)
         return [fold.asDict() for fold in folds.orderBy("fold").collect()]
 
     def answer(self):
@@ -128,6 +147,20 @@ class Commands:
         metrics = newest_record(self._lake.model_metrics.read_or_empty())
         return _only_row(newest_signal(self._lake.signals.read_or_empty())) | {"accuracy": _only_row(metrics)}
 
+    def read(self):
+        """Answer one of the dashboard's reads from the published tables, which stay as they are."""
+        asked, lake = self._options, self._lake
+        if asked.name == "price-history":
+            rows = market_history(lake.prices.read(), asked.region, asked.grade, asked.days, asked.as_of)
+        elif asked.name == "storm-track":
+            rows = ordered_tracks(lake.storm_track.read(), self._required("storm"))
+        else:
+            rows = listed_storms(lake.storms.read())
+        if asked.output is None:
+            return rows.orderBy("seq").toArrow().to_pylist()
+        rows.orderBy("seq").write.parquet(asked.output)
+        return {"output": asked.output}
+
     def stream(self):
         """Process what has landed since a stream last ran, then stop."""
         name = self._options.name
@@ -150,7 +183,7 @@ class Commands:
 
     @cached_property
     def _inputs(self) -> Inputs:
-        return Inputs(self._spark, self._required("inputs"))
+        return Inputs(self._spark, self._required("inputs"), self._options.namespace)
 
     def _answers(self) -> tuple[DataFrame, DataFrame]:
         return self._inputs.documents("price_responses"), self._inputs.table("price_series")
@@ -185,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--lakehouse", help="folder of the tables and the model")
     shared.add_argument("--inputs", help="folder of the input tables")
+    shared.add_argument("--namespace", default=STORM_NAMESPACE, help="XML namespace of a feed's positions and winds")
     shared.add_argument("--archive", help="text files of the track archive to load")
     shared.add_argument("--refineries", help=f"CSV file of refineries to load, or '{BUILT_IN}'")
     shared.add_argument(
@@ -205,7 +239,17 @@ def _parser() -> argparse.ArgumentParser:
     jobs["stream"].add_argument("name", choices=[*LANDING_STREAMS, *BRONZE_STREAMS])
     jobs["backtest"].add_argument("--folds", type=int, default=FOLDS)
     jobs["backtest"].add_argument("--horizon", type=int, default=0, help="how many periods ahead to predict")
-    for name in ("train", "retrain", "backtest"):
+    jobs["files"].add_argument("--landing", required=True, help="folder in which fetched documents land")
+    jobs["releases"].add_argument("--file-in-use", help="name of the loaded release; by default the last one fetched")
+    jobs["respond"].add_argument("--slot", type=_instant, required=True, help="the start of the slot")
+    jobs["read"].add_argument("name", choices=["price-history", "storm-track", "active-storms"])
+    jobs["read"].add_argument("--region", default="gulf-coast")
+    jobs["read"].add_argument("--grade", default="regular")
+    jobs["read"].add_argument("--days", type=int, default=90)
+    jobs["read"].add_argument("--as-of", type=date.fromisoformat, help="by default the latest period of any market")
+    jobs["read"].add_argument("--storm", help="the id of the storm whose track is read")
+    jobs["read"].add_argument("--output", help="new folder for the answer as Parquet; without it, it is printed")
+    for name in ("train", "retrain", "backtest", "respond"):
         for field in fields(Boosting):
             jobs[name].add_argument(f"--{field.name.replace('_', '-')}", type=field.type)
 

@@ -9,11 +9,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surgecast.lake.folders import materialize
 from surgecast.lake.lakehouse import Lakehouse, run_name
+from surgecast.lake.table import Table
+from surgecast.operators.keyed import with_keys_of, within_key_range, without_keys_of
 from surgecast.session import run_together
 from surgecast.sources.inputs import Inputs
 from surgecast.sources.price_service import response_faults, response_prices
-from surgecast.sources.storm_feed import feed_advisories, feed_faults
+from surgecast.sources.storm_feed import STORM_NAMESPACE, feed_advisories, feed_faults
 from surgecast.sources.track_archive import archive_observations
 
 logger = logging.getLogger(__name__)
@@ -27,14 +30,31 @@ class IngestReport:
     storm_feed_failed: bool
 
 
-def append_advisories(lake: Lakehouse, polls: DataFrame, run_at: datetime) -> int:
-    """Append the advisories of polled feeds to bronze, once per run time. Returns their number."""
-    return lake.bronze_storms.append(feed_advisories(polls), run_name(run_at))
+def new_documents(documents: DataFrame, bronze: Table, id_column: str) -> DataFrame:
+    """The documents, known by id and time of fetching, of which a bronze table holds no rows yet.
+
+    Bronze itself is the record, so no stop can leave the two at odds. Only keys are compared; those
+    that are new then prune the scan of the bodies. A document that gives no rows is read again.
+    """
+    stored = bronze.read_if_present()
+    if stored is None:
+        return documents
+    key = [id_column, "fetched_at"]
+    taken = stored.where(F.isnotnull(id_column)).select(id_column, F.col("ingested_at").alias("fetched_at"))
+    new = materialize(without_keys_of(documents.select(key), taken.distinct(), key), "new-documents")
+    return with_keys_of(within_key_range(documents, new, key), new, key, nulls_equal=True)
+
+
+def append_advisories(lake: Lakehouse, polls: DataFrame, run_at: datetime, namespace: str = STORM_NAMESPACE) -> int:
+    """Append the advisories of the polled feeds that bronze lacks, once per run time. Returns their number."""
+    advisories = feed_advisories(new_documents(polls, lake.bronze_storms, "poll_id"), namespace)
+    return lake.bronze_storms.append(advisories, run_name(run_at))
 
 
 def append_prices(lake: Lakehouse, responses: DataFrame, series: DataFrame, run_at: datetime) -> int:
-    """Append the prices of landed answers to bronze, once per run time. Returns their number."""
-    return lake.bronze_prices.append(response_prices(responses, series), run_name(run_at))
+    """Append the prices of the landed answers that bronze lacks, once per run time. Returns their number."""
+    prices = response_prices(new_documents(responses, lake.bronze_prices, "response_id"), series)
+    return lake.bronze_prices.append(prices, run_name(run_at))
 
 
 def append_refineries(lake: Lakehouse, refinery_list: DataFrame, run_at: datetime, source: str = "seed") -> int:
@@ -62,17 +82,26 @@ def quarantine_documents(lake: Lakehouse, inputs: Inputs) -> int:
 
 
 def ingest_landed(
-    lake: Lakehouse, inputs: Inputs, run_at: datetime, refinery_list: DataFrame | None = None
+    lake: Lakehouse,
+    inputs: Inputs,
+    run_at: datetime,
+    refinery_list: DataFrame | None = None,
+    fetched_before: datetime | None = None,
 ) -> IngestReport:
-    """Append storm feeds, price answers and, if given, the refinery list to their bronze tables.
+    """Append new storm feeds, new price answers and, if given, the refinery list to their bronze tables.
 
     Prices matter all year, so a storm feed that cannot be read at all is reported instead of raised.
     Restarting with the same ``run_at`` tries only the appends that have not succeeded yet.
+    Documents fetched at ``fetched_before`` or later are left for another run.
     """
 
+    def landed(name: str) -> DataFrame:
+        documents = inputs.documents(name)
+        return documents if fetched_before is None else documents.where(F.col("fetched_at") < F.lit(fetched_before))
+
     def storms() -> int | None:
         try:
-            return append_advisories(lake, inputs.documents("feed_polls"), run_at)
+            return append_advisories(lake, landed("feed_polls"), run_at, inputs.feed_namespace)
         except (PySparkException, Py4JJavaError):
             logger.exception("the storm feed could not be ingested; continuing without it")
             if not lake.bronze_storms.exists():
@@ -80,7 +109,7 @@ def ingest_landed(
             return None
 
     def prices() -> int:
-        return append_prices(lake, inputs.documents("price_responses"), inputs.table("price_series"), run_at)
+        return append_prices(lake, landed("price_responses"), inputs.table("price_series"), run_at)
 
     steps = {"bronze_storms": storms, "bronze_prices": prices}
     if refinery_list is not None:

@@ -38,8 +38,8 @@ def flag_activity(lake: Lakehouse, storms: DataFrame, run_at: datetime) -> int:
     return lake.storm_flags.append(flag, run_name(run_at))
 
 
-def publish(lake: Lakehouse, run_at: datetime) -> dict[str, int]:
-    """Publish storms, tracks, activity flag and prices, then the latest signal. Returns rows per table.
+def publish_tables(lake: Lakehouse, run_at: datetime) -> dict[str, int]:
+    """Publish storms, tracks, activity flag and prices. Returns rows per table.
 
     Restarting with the same ``run_at`` ends with the same tables.
     """
@@ -50,8 +50,12 @@ def publish(lake: Lakehouse, run_at: datetime) -> dict[str, int]:
         "flag": lambda: {"storm_flags": flag_activity(lake, storms, run_at)},
         "prices": lambda: {"prices": insert_prices(lake, prices, run_at)},
     }
-    written = {table: rows for done in run_together(lake.spark, steps).values() for table, rows in done.items()}
-    return written | {"signals": record_latest_signal(lake, run_at)}
+    return {table: rows for done in run_together(lake.spark, steps).values() for table, rows in done.items()}
+
+
+def publish(lake: Lakehouse, run_at: datetime) -> dict[str, int]:
+    """Publish the serving tables and then the latest signal, once per run time. Returns rows per table."""
+    return publish_tables(lake, run_at) | {"signals": record_latest_signal(lake, run_at)}
 
 
 def poll_prices(lake: Lakehouse, responses: DataFrame, series: DataFrame, run_at: datetime) -> DataFrame:

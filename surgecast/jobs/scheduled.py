@@ -1,4 +1,4 @@
-"""The jobs that a scheduler starts: the routine refresh, the one-time backfill and monthly retraining."""
+"""The jobs that a scheduler starts: the routine refresh, the response to a storm, the backfill and retraining."""
 
 import math
 from datetime import UTC, date, datetime, timedelta
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from surgecast.jobs.gold import build_gold
 from surgecast.jobs.ingest import ingest_landed, load_archive
-from surgecast.jobs.publish import publish
+from surgecast.jobs.publish import publish, publish_tables
+from surgecast.jobs.signals import record_market_signals
 from surgecast.jobs.silver import rebuild_table, rebuild_tables, tables_with_bronze
 from surgecast.jobs.training import MIN_ROWS, train_model
 from surgecast.lake.lakehouse import Lakehouse
@@ -19,6 +20,7 @@ from surgecast.operators.features import complete_rows
 from surgecast.session import run_together
 from surgecast.sources.inputs import Inputs
 from surgecast.sources.price_service import response_prices
+from surgecast.sources.storm_feed import SLOT_HOURS, watch_slots
 
 RETRAINING_HOUR_UTC = 2
 
@@ -45,6 +47,15 @@ class Retraining(NamedTuple):
     f1: float | None = None
 
 
+class StormResponse(NamedTuple):
+    """Whether a slot called for a run and, if so, the new model's rows and quality and the signals issued."""
+
+    triggered: bool
+    rows_used: int | None = None
+    auc: float | None = None
+    signals: int = 0
+
+
 def rebuild_features(
     lake: Lakehouse, archive_lines: DataFrame | None = None, known_before: datetime | None = None
 ) -> dict[str, int]:
@@ -84,6 +95,32 @@ def refresh_all(
     return Refresh(ingested.rows_appended | rebuilt | publish(lake, run_at), ingested.storm_feed_failed)
 
 
+def respond_to_storm(
+    lake: Lakehouse,
+    inputs: Inputs,
+    slot_start: datetime,
+    archive_lines: DataFrame | None = None,
+    boosting: Boosting = PRODUCTION,
+) -> StormResponse:
+    """If the feeds of a six-hour slot report a storm: refresh, retrain and issue a signal for every market.
+
+    The run counts as made at the slot's end and takes the documents fetched until then. A slot that is
+    not triggered changes nothing, and running one again appends nothing twice.
+    """
+    slot = timedelta(hours=SLOT_HOURS)
+    if slot_start.timestamp() % slot.total_seconds():
+        raise ValueError(f"slots start every {SLOT_HOURS} hours from midnight UTC, got {slot_start}")
+    run_at, fetched_at = slot_start + slot, F.col("fetched_at")
+    polls = inputs.documents("feed_polls").where((fetched_at >= F.lit(slot_start)) & (fetched_at < F.lit(run_at)))
+    if watch_slots(polls).where("triggered").isEmpty():
+        return StormResponse(triggered=False)
+    ingest_landed(lake, inputs, run_at, fetched_before=run_at)
+    rebuild_features(lake, archive_lines)
+    publish_tables(lake, run_at)
+    report = train_model(lake, boosting)
+    return StormResponse(True, report.rows_used, report.auc, record_market_signals(lake, run_at))
+
+
 def backfill(lake: Lakehouse, archive_lines: DataFrame, responses: DataFrame, series: DataFrame) -> dict[str, int]:
     """Load the track archive, replace the price history with the given answers, and rebuild gold.
 

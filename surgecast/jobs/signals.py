@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from surgecast.lake.folders import staged
 from surgecast.lake.lakehouse import Lakehouse, run_name
 from surgecast.model.classifier import with_probability, with_signal
-from surgecast.operators.features import MARKET, complete_rows
+from surgecast.operators.features import MARKET, complete_rows, latest_feature_rows
 from surgecast.schemas import FEATURES, SIGNALS
 from surgecast.sources.signal_requests import validate_requests
 
@@ -39,6 +39,15 @@ def record_latest_signal(lake: Lakehouse, run_at: datetime) -> int:
     return lake.signals.append(signal_records(latest, model, run_at), f"latest-{run_name(run_at)}")
 
 
+def record_market_signals(lake: Lakehouse, run_at: datetime) -> int:
+    """Record the saved model's signal for each market's latest price, once per run time. Returns their number.
+
+    A market whose latest price is its first has no change to judge, and gets no signal.
+    """
+    latest = latest_feature_rows(lake.gold_features.read()).dropna(subset=list(FEATURES))
+    return lake.signals.append(signal_records(latest, lake.model.load(), run_at), f"markets-{run_name(run_at)}")
+
+
 def answer_requests(lake: Lakehouse, requests: DataFrame, model: PipelineModel, run_at: datetime) -> dict[str, int]:
     """Record a signal for each valid request and set the others aside. Returns new rows per table.
 

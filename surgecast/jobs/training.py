@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surgecast.lake.folders import materialize
 from surgecast.lake.lakehouse import Lakehouse, run_name
 from surgecast.model.backtest import labelled_rows, mean_quality, walk_forward
 from surgecast.model.classifier import (
@@ -64,9 +65,12 @@ def train_model(lake: Lakehouse, boosting: Boosting = PRODUCTION) -> TrainingRep
     return report
 
 
-def learning_curve(lake: Lakehouse, boosting: Boosting = PRODUCTION) -> DataFrame:
-    """Hold-out metrics after each tree of one fit. The saved model is not touched."""
-    rows = complete_rows(lake.gold_features.read())
+def learning_curve(lake: Lakehouse, boosting: Boosting = PRODUCTION, horizon: int = 0) -> DataFrame:
+    """Hold-out metrics after each tree, for spikes ``horizon`` periods ahead. The saved model is not touched."""
+    rows = labelled_rows(lake.gold_features.read(), horizon)
+    if horizon:
+        # Looking ahead takes shuffles, and the rows are read for the split, the fit and the test.
+        rows = materialize(rows, "labelled")
     split = _split(rows)
     model = fit_classifier(rows.where(~split.is_test), boosting)
     return metrics_by_tree_count(rows.where(split.is_test), model)

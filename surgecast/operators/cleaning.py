@@ -8,13 +8,16 @@ no use for an advisory's ``ADVISORY_TEXTS`` or a price's ``source_url`` may drop
 which keeps the widest columns out of the shuffle and changes no other value.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surgecast.functions.once import computed_once
 from surgecast.functions.text import compass_degrees, to_int
 from surgecast.functions.times import parse_compact_time, parse_day, parse_rss_time
-from surgecast.operators.keyed import keep_greatest
+from surgecast.lake.folders import materialize
+from surgecast.operators.keyed import keep_greatest, with_keys_of
 
 ADVISORY_KEY = ("storm_id", "pub_date")
 ADVISORY_TEXTS = ("storm_name", "status")
@@ -101,6 +104,27 @@ def clean_prices(bronze: DataFrame) -> DataFrame:
     return keep_greatest(valid_prices(bronze), PRICE_KEY, PRICE_PRECEDENCE)
 
 
+def clean_prices_since(bronze: DataFrame, first_day: date, **market: str) -> DataFrame:
+    """The cleaned prices from a day on, of the series that have a copy with the column values in ``market``.
+
+    Readable periods sort as text as they do as dates, so the scan itself skips the earlier ones. A
+    revision can move a price to another market, so all copies of a series are compared.
+    """
+    recent = bronze.where(F.col("period") >= first_day.isoformat())
+    if market:
+        in_market = recent
+        for name, value in market.items():
+            in_market = in_market.where(F.col(name) == value)
+        recent = with_keys_of(recent, materialize(in_market.select("series").distinct(), "series"), ["series"])
+    return clean_prices(recent).where("period IS NOT NULL")
+
+
+def recent_period(bronze: DataFrame, rank: int = 1) -> date:
+    """The earliest of the ``rank`` latest periods with a usable price; without any, the calendar's last day."""
+    latest = _parsed_prices(bronze).select("period").distinct().orderBy(F.desc("period")).limit(rank)
+    return latest.agg(F.min("period")).first()[0] or date.max
+
+
 def first_prices(bronze: DataFrame, *earlier_first: Column) -> DataFrame:
     """Per series and dated period, the usable price that was ingested first.
 

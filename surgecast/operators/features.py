@@ -1,8 +1,6 @@
 """Silver to gold: price trends, weekly storm activity, and the table that joins the two."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +14,6 @@ from surgecast.schemas import FEATURES, GOLD_FEATURES
 # A price spikes when it rises by more than this fraction of the one before it.
 SPIKE_THRESHOLD = 0.03
 AVERAGED_PRICES = 7
-MAX_SERIES_PER_TASK = 50
 
 # Prices form one sequence per market, also where a new series takes over from an old one.
 MARKET = ("region", "grade")
@@ -32,31 +29,11 @@ def _spike(change: str) -> Column:
     return (F.col(change) > SPIKE_THRESHOLD).cast("int")
 
 
-def _has_crowded_market(listing: DataFrame) -> bool:
-    series_counts = listing.select(*MARKET, "series").distinct().groupBy(*MARKET).count()
-    return not series_counts.where(F.col("count") > MAX_SERIES_PER_TASK).isEmpty()
-
-
-def _along_markets(
-    prices: DataFrame, listing: DataFrame, order: list, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]
-) -> DataFrame:
-    """Add window columns that look at most ``reach`` rows back within each market.
-
-    A cleaned series has one price per day at most, so a market with few series fits one task. If
-    any market has many, all prices are cut into even ranges instead, at the cost of more shuffles.
-    """
-    if not _has_crowded_market(listing):
-        return prices.withColumns(columns(Window.partitionBy(*MARKET).orderBy(*order)))
-    return with_look_back(prices, Ordering(MARKET, order), reach, columns)
-
-
-def price_trends(prices: DataFrame, listing: DataFrame | None = None) -> DataFrame:
+def price_trends(prices: DataFrame) -> DataFrame:
     """Each price with its week, its moving average, its change from the previous price and its spike label.
 
     ``price_7d_avg`` spans seven prices, which are weeks, not days; missing weeks are not filled.
-
-    The series of each market are counted first. If ``prices`` is costly to compute, pass as
-    ``listing`` a stored table that has all its series, regions and grades, such as bronze.
+    Prices are cut into even ranges, so a market with any number of series is shared among tasks.
     """
 
     def trend(window: WindowSpec) -> dict[str, Column]:
@@ -67,18 +44,17 @@ def price_trends(prices: DataFrame, listing: DataFrame | None = None) -> DataFra
 
     narrow = prices.select("series", "period", *MARKET, "price_usd")
     return (
-        _along_markets(narrow, listing or prices, ["period", "series"], AVERAGED_PRICES - 1, trend)
+        with_look_back(narrow, Ordering(MARKET, ["period", "series"]), AVERAGED_PRICES - 1, trend)
         .withColumn("price_pct_change", _change(F.col("price_usd"), F.col("previous")))
         .withColumns({"week": week_of_day(F.col("period")), "label": F.zeroifnull(_spike("price_pct_change"))})
         .select(*TREND_COLUMNS)
     )
 
 
-def with_future_label(prices: DataFrame, horizon: int = 1, listing: DataFrame | None = None) -> DataFrame:
+def with_future_label(prices: DataFrame, horizon: int = 1) -> DataFrame:
     """Each dated price with the period, change and label of the price ``horizon`` places later.
 
     All three are null where the market has no such price yet: an unknown future is not a calm one.
-    ``listing`` is as for :func:`price_trends`.
     """
     if horizon < 1:
         raise ValueError(f"the horizon must be at least 1, got {horizon}")
@@ -91,7 +67,7 @@ def with_future_label(prices: DataFrame, horizon: int = 1, listing: DataFrame |
         }
 
     latest_first = [F.desc("period"), F.desc("series")]
-    ahead = _along_markets(prices.where("period IS NOT NULL"), listing or prices, latest_first, horizon, future)
+    ahead = with_look_back(prices.where("period IS NOT NULL"), Ordering(MARKET, latest_first), horizon, future)
     return ahead.withColumn("next_label", _spike("next_pct_change"))
 
 

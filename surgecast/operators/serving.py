@@ -45,6 +45,12 @@ def storms_now(
     return snapshot.where("active").select(*_STORM_STATE, "recorded_at", is_recent.alias("reported_recently"))
 
 
+def listed_storms(snapshot: DataFrame) -> DataFrame:
+    """The active storms, numbered by ``seq`` in the order of their ids."""
+    indexed = with_global_index(snapshot.where("active"), ["storm_id"], "index")
+    return indexed.select((F.col("index") + 1).cast("int").alias("seq"), *_STORM_STATE, "recorded_at")
+
+
 def ordered_tracks(track: DataFrame, storm_id: str | None = None) -> DataFrame:
     """The track points of every storm, or of one, numbered by ``seq`` in the order they were recorded."""
     if storm_id is not None:
@@ -63,10 +69,26 @@ def _today(prices: DataFrame, as_of: date | None) -> Column:
     return prices.agg(F.max("period")).scalar() if as_of is None else F.lit(as_of)
 
 
-def _recent(prices: DataFrame, days: int, as_of: date | None) -> DataFrame:
+def _checked(days: int) -> int:
     if not 1 <= days <= MAX_HISTORY_DAYS:
         raise ValueError(f"days must be between 1 and {MAX_HISTORY_DAYS}, got {days}")
-    return prices.where(F.col("period") >= F.date_sub(_today(prices, as_of), days))
+    return days
+
+
+def history_start(as_of: date, days: int) -> date:
+    """The first day of a history that reaches ``days`` back."""
+    return date.fromordinal(max(as_of.toordinal() - _checked(days), 1))
+
+
+def _recent(prices: DataFrame, days: int, as_of: date | None) -> DataFrame:
+    return prices.where(F.col("period") >= F.date_sub(_today(prices, as_of), _checked(days)))
+
+
+def market_histories(prices: DataFrame, days: int = MAX_HISTORY_DAYS, as_of: date | None = None) -> DataFrame:
+    """What :func:`market_history` gives for every market at once."""
+    recent = _recent(prices, days, as_of).dropna(subset=list(MARKET)).select(*MARKET, "period", "series", "price_usd")
+    numbered = with_row_number(recent, Ordering(MARKET, ["period", "series"]), "seq")
+    return numbered.select(F.col("seq").cast("int"), "period", "price_usd", "grade", "region")
 
 
 def market_history(
@@ -81,9 +103,7 @@ def market_history(
 def newest_prices(prices: DataFrame, rows: int = 9) -> DataFrame:
     """The given number of most recent prices, numbered by ``seq``."""
     order = [F.desc("period"), F.asc("series")]
-    # The filter changes no result, but it reaches the scan when the prices are cleaned on the fly.
-    last_periods = _dated(prices).select("period").distinct().orderBy(F.desc("period")).limit(rows)
-    top = prices.where(F.col("period") >= last_periods.agg(F.min("period")).scalar()).orderBy(*order).limit(rows)
+    top = _dated(prices).orderBy(*order).limit(rows)
     seq = F.row_number().over(Window.orderBy(*order))
     return top.select(seq.alias("seq"), "period", "price_usd", "grade", "region", "series")
 

@@ -6,7 +6,7 @@ from surgecast.jobs import ingest
 from surgecast.plans.workspace import Workspace, now
 from surgecast.sources.price_service import poll_plan
 from surgecast.sources.storm_feed import watch_slots
-from surgecast.sources.track_archive import release_changes
+from surgecast.sources.track_archive import newest_file, release_changes, release_updates
 
 
 def ingest_storm_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,12 @@ def archive_release_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_changes(Workspace(spark, data_dir).table("archive_listings"))
 
 
+def archive_update_check(spark: SparkSession, data_dir: str, file_in_use: str | None = None) -> DataFrame:
+    """Per mirror, whether it lists another archive release than the one in use, by default the last one fetched."""
+    data = Workspace(spark, data_dir)
+    return release_updates(data.table("archive_listings"), file_in_use or newest_file(data.table("archive_lines")))
+
+
 def price_poll_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every polled series, whether the next poll can be a routine one or has to be a backfill."""
     data = Workspace(spark, data_dir)

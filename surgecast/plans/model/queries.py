@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgecast.jobs import training
-from surgecast.jobs.scheduled import retrain, retraining_times
+from surgecast.jobs.scheduled import StormResponse, respond_to_storm, retrain, retraining_times
 from surgecast.jobs.signals import answer_requests, record_latest_signal
 from surgecast.lake.folders import materialize
 from surgecast.model import splits
@@ -16,6 +16,7 @@ from surgecast.operators.features import complete_rows
 from surgecast.operators.serving import newest_record
 from surgecast.plans.workspace import Workspace, now
 from surgecast.session import small_frame
+from surgecast.sources.storm_feed import watch_slots
 
 _RETRAININGS = (
     "run_at timestamp, rows_used bigint, positives bigint, test_rows bigint, newest_period date, "
@@ -25,19 +26,19 @@ _RETRAININGS = (
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's rows, with exactly a fifth of them marked as the test set."""
-    rows = materialize(Workspace(spark, data_dir).model_keys().select("series", "period", "label"), "model-rows")
+    rows = materialize(Workspace(spark, data_dir).model_rows().select("series", "period", "label"), "model-rows")
     return rows.withColumn("is_test", splits.holdout(rows).is_test)
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str, folds: int = splits.FOLDS) -> DataFrame:
     """The model's rows in time order, each with the fold that tests it."""
-    assigned = splits.time_folds(Workspace(spark, data_dir).model_keys().select(*splits.TIME_ORDER), folds)
+    assigned = splits.time_folds(Workspace(spark, data_dir).model_rows().select(*splits.TIME_ORDER), folds)
     return assigned.select("series", "period", "week", "row_index", "test_fold", "train_rows")
 
 
 def walk_forward_week_folds(spark: SparkSession, data_dir: str, folds: int = splits.FOLDS) -> DataFrame:
     """Walk-forward folds cut at week boundaries, so that no week is both trained and tested on."""
-    return splits.week_folds(Workspace(spark, data_dir).model_keys(), folds)
+    return splits.week_folds(Workspace(spark, data_dir).model_rows(), folds)
 
 
 def train_spike_model(spark: SparkSession, data_dir: str, boosting: Boosting = PRODUCTION) -> DataFrame:
@@ -55,10 +56,38 @@ def train_spike_model(spark: SparkSession, data_dir: str, boosting: Boosting = P
 
 def boosting_round_curve(spark: SparkSession, data_dir: str, boosting: Boosting = PRODUCTION) -> DataFrame:
     """Hold-out AUC after each tree, which shows how many trees are worth having."""
-    curve = training.learning_curve(Workspace(spark, data_dir).lakehouse_with_gold(), boosting)
+    return _auc_by_trees(training.learning_curve(Workspace(spark, data_dir).lakehouse_with_gold(), boosting))
+
+
+def next_week_round_curve(spark: SparkSession, data_dir: str, boosting: Boosting = PRODUCTION) -> DataFrame:
+    """The same curve for a true forecast, whether the next period spikes, which no feature gives away."""
+    return _auc_by_trees(training.learning_curve(Workspace(spark, data_dir).lakehouse_with_gold(), boosting, horizon=1))
+
+
+def _auc_by_trees(curve: DataFrame) -> DataFrame:
     return curve.select("trees", F.col("rows").alias("test_rows"), F.col("positives").alias("test_positives"), "auc")
 
 
+def storm_response_job(spark: SparkSession, data_dir: str, boosting: Boosting = PRODUCTION) -> DataFrame:
+    """Respond to the last slot in which a storm was reported, and return the signal of every market."""
+    data = Workspace(spark, data_dir)
+    lake = data.lakehouse()
+    triggered = watch_slots(data.documents("feed_polls")).where("triggered")
+    last = triggered.agg(F.unix_seconds(F.max("slot_start"))).first()[0]
+    slot_start, response = None, StormResponse(triggered=False)
+    if last is not None:
+        slot_start = datetime.fromtimestamp(last, UTC)
+        response = respond_to_storm(lake, data, slot_start, data.table("archive_lines"), boosting)
+    return lake.signals.read_or_empty().select(
+        *("region", "grade", "series", "period"),
+        *("features.price_pct_change", "features.refinery_capacity_at_risk_pct"),
+        *("probability", "threshold", "signal"),
+        F.lit(slot_start).cast("timestamp").alias("slot_start"),
+        F.lit(response.rows_used).cast("bigint").alias("rows_used"),
+        F.lit(response.auc).cast("double").alias("auc"),
+    )
+
+
 def monthly_retrain_job(
     spark: SparkSession, data_dir: str, months: int = 2, boosting: Boosting = PRODUCTION
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Publishing runs into empty serving tables, and the JSON exports."""
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,17 @@ from surgecast.jobs import publish
 from surgecast.jobs.silver import rebuild_tables
 from surgecast.lake.export import export_advisories, export_prices
 from surgecast.lake.folders import scratch_folder
+from surgecast.operators import serving
 from surgecast.operators.cleaning import clean_prices, clean_storms
 from surgecast.plans.workspace import Workspace, now
+from surgecast.session import run_together
+
+FIRST_PRICE_RUN_AT = datetime(2026, 1, 1, tzinfo=UTC)
+
+_ANSWER_COLUMNS = (
+    *("read_name", "region", "grade", "storm_id", "seq", "period", "price_usd"),
+    *("recorded_at", "lat", "lon", "wind_speed_kt", "storm_name", "status"),
+)
 
 
 def publish_storm_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +41,7 @@ def publish_storm_track(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.storm_track.read()
 
 
-def publish_prices(
-    spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2026, 1, 1, tzinfo=UTC)
-) -> DataFrame:
+def publish_prices(spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_PRICE_RUN_AT) -> DataFrame:
     """The serving price table after publishing what was known at ``first_run_at``, and then everything."""
     data = Workspace(spark, data_dir)
     lake = data.lakehouse()
@@ -43,6 +51,17 @@ def publish_prices(
     return lake.prices.read()
 
 
+def serving_reads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every market's price history, every storm's track and the active storms, from the published tables alone."""
+    reads = {
+        "price_history": lambda: serving.market_histories(publish_prices(spark, data_dir)),
+        "storm_track": lambda: serving.ordered_tracks(publish_storm_track(spark, data_dir)),
+        "active_storms": lambda: serving.listed_storms(publish_storm_snapshot(spark, data_dir)),
+    }
+    answers = (rows.withColumn("read_name", F.lit(name)) for name, rows in run_together(spark, reads).items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), answers).select(*_ANSWER_COLUMNS)
+
+
 def publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish silver once and summarise the serving tables in one row."""
     lake = Workspace(spark, data_dir).lakehouse()

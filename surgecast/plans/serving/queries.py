@@ -19,12 +19,16 @@ def price_history(
     as_of: date | None = None,
 ) -> DataFrame:
     """The recent prices of one region and grade, in order."""
-    return serving.market_history(Workspace(spark, data_dir).prices(), region, grade, days, as_of)
+    data = Workspace(spark, data_dir)
+    as_of = as_of or data.recent_period()
+    prices = data.prices_since(serving.history_start(as_of, days), region=region, grade=grade)
+    return serving.market_history(prices, region, grade, days, as_of)
 
 
-def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine most recent prices."""
-    return serving.newest_prices(Workspace(spark, data_dir).prices())
+def latest_prices(spark: SparkSession, data_dir: str, rows: int = 9) -> DataFrame:
+    """The most recent prices, nine by default."""
+    data = Workspace(spark, data_dir)
+    return serving.newest_prices(data.prices_since(data.recent_period(rows)), rows)
 
 
 def latest_price_per_grade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +43,9 @@ def latest_periods_per_series(spark: SparkSession, data_dir: str, periods: int =
 
 def price_grade_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two years of prices per region, with one column per grade."""
-    return serving.grade_chart(Workspace(spark, data_dir).prices())
+    data = Workspace(spark, data_dir)
+    as_of = data.recent_period()
+    return serving.grade_chart(data.prices_since(serving.history_start(as_of, serving.MAX_HISTORY_DAYS)), as_of=as_of)
 
 
 def active_storms(

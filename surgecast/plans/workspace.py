@@ -1,7 +1,7 @@
 """What the ready-made queries build on: cleaned views of the inputs, and a lakehouse to run jobs in."""
 
 from collections.abc import Iterable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -54,9 +54,17 @@ class Workspace(Inputs):
         """Cleaned prices, without their source."""
         return cleaning.clean_prices(self.table("bronze_prices").drop("source_url"))
 
+    def prices_since(self, first_day: date, **market: str) -> DataFrame:
+        """Cleaned prices from a day on, of all series or of those that ever had the given region and grade."""
+        return cleaning.clean_prices_since(self.table("bronze_prices").drop("source_url"), first_day, **market)
+
+    def recent_period(self, rank: int = 1) -> date:
+        """The earliest of the ``rank`` latest periods that have a usable price."""
+        return cleaning.recent_period(self.table("bronze_prices"), rank)
+
     def price_trends(self) -> DataFrame:
         """Cleaned prices with their average, change and label."""
-        return features.price_trends(self.prices(), listing=self.table("bronze_prices"))
+        return features.price_trends(self.prices())
 
     def refineries(self) -> DataFrame:
         """Cleaned refineries."""
@@ -71,10 +79,6 @@ class Workspace(Inputs):
         """The gold rows that the model can use."""
         return features.complete_rows(self.gold())
 
-    def model_keys(self) -> DataFrame:
-        """The same rows without their storm features, which are never null and so decide nothing."""
-        return self.price_trends().dropna(subset=["period", "price_pct_change"])
-
     def lakehouse(self, bronze: Iterable[str] = BRONZE_INPUTS) -> Lakehouse:
         """A new scratch lakehouse in which the named bronze tables start as they are in the inputs."""
         bases = {name: self.location(name) for name in bronze}

@@ -75,8 +75,8 @@ STORM_TRACK = (
 STORM_FLAGS = "active boolean, created_at timestamp"
 PRICES = "series string, period date, region string, grade string, price_usd double, ingested_at timestamp"
 SIGNALS = (
-    "series string, period date, request_id bigint, received_at timestamp, signal string, "
-    f"probability double, threshold double, features {FEATURE_STRUCT}, created_at timestamp"
+    "series string, period date, region string, grade string, request_id bigint, received_at timestamp, "
+    f"signal string, probability double, threshold double, features {FEATURE_STRUCT}, created_at timestamp"
 )
 REJECTED_REQUESTS = "request_id bigint, received_at timestamp, bad_fields string"
 MODEL_METRICS = (

@@ -13,15 +13,15 @@ from surgecast.operators.features import weekly_activity
 from surgecast.operators.keyed import keep_greatest, with_keys_of
 from surgecast.operators.proximity import RISK_RADIUS_KM
 from surgecast.operators.serving import as_storm_state
-from surgecast.sources.storm_feed import feed_advisories
+from surgecast.sources.storm_feed import STORM_NAMESPACE, feed_advisories
 from surgecast.streaming.runner import drain, over_all_cores
 
 
-def ingest_feeds(lake: Lakehouse, polls: DataFrame) -> None:
+def ingest_feeds(lake: Lakehouse, polls: DataFrame, namespace: str = STORM_NAMESPACE) -> None:
     """Append the advisories of newly landed feed documents to bronze, each document once."""
 
     def write(rows: DataFrame, batch: str) -> None:
-        lake.bronze_storms.append(feed_advisories(over_all_cores(rows)), batch)
+        lake.bronze_storms.append(feed_advisories(over_all_cores(rows), namespace), batch)
 
     drain(lake, "feed_ingest", polls, write)
 

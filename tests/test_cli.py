@@ -32,6 +32,13 @@ def test_a_deployment_from_the_command_line(spark, data_dir, tmp_path, capsys):
     assert run("answer")["signals"] > 0
     assert run("poll") == {"prices": 0}
 
+    history = run("read", "price-history", "--days", 30)
+    assert [row["seq"] for row in history] == list(range(1, len(history) + 1)) and len(history) > 1
+    assert run("read", "price-history", "--region", "nowhere") == []
+    storm = run("read", "active-storms")[-1]["storm_id"]
+    assert {row["storm_id"] for row in run("read", "storm-track", "--storm", storm)} == {storm}
+    assert run("releases", "--file-in-use", "a.txt").items() >= {"update_proposed": True, "status": "newer"}.items()
+
 
 def test_the_watch_reports_its_newest_decision(spark, data_dir, capsys):
     main(["watch", "--inputs", data_dir])

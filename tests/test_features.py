@@ -5,7 +5,8 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from surgecast.operators import features, serving
+from surgecast.lake.folders import materialize
+from surgecast.operators import serving
 from surgecast.operators.cleaning import clean_prices, clean_storms
 from surgecast.operators.features import price_trends, with_future_label
 from tests.builders import NOON, advisory, input_frame, price, tuples
@@ -43,7 +44,7 @@ def test_the_future_label_looks_a_given_number_of_prices_ahead(spark):
         with_future_label(prices, horizon=0)
 
 
-def test_a_crowded_market_is_spread_over_tasks_with_the_same_results(spark, settings, monkeypatch):
+def test_a_crowded_market_is_spread_over_tasks_with_the_same_results(spark, settings):
     rows = [price(str(week(n % 3)), 1.0 + n % 7, series=f"S{n // 3}") for n in range(600)]
     rows += [price(None, 2.0, series="S0"), price(str(FIRST), 2.0, series="T", region="other")]
     prices = clean_prices(input_frame(spark, "bronze_prices", rows))
@@ -51,9 +52,15 @@ def test_a_crowded_market_is_spread_over_tasks_with_the_same_results(spark, sett
     trends, labels = price_trends(prices), with_future_label(prices, horizon=2)
     assert trends.where("region = 'gulf-coast'").groupBy(F.spark_partition_id()).agg(F.max("label")).count() > 2
 
-    monkeypatch.setattr(features, "MAX_SERIES_PER_TASK", 1000)
-    assert_same_table(trends, price_trends(prices))
-    assert_same_table(labels, with_future_label(prices, horizon=2))
+    spread = [materialize(rows, "spread") for rows in (trends, labels)]
+    settings({"spark.sql.shuffle.partitions": "1"})
+    assert_same_table(spread[0], price_trends(prices))
+    assert_same_table(spread[1], with_future_label(prices, horizon=2))
+
+
+def test_planning_trends_reads_no_prices(spark):
+    unreadable = weekly_prices(spark, 1.0).withColumn("region", F.raise_error("read").cast("string"))
+    assert "label" in price_trends(unreadable).columns and "next_label" in with_future_label(unreadable).columns
 
 
 def test_history_includes_its_first_day_and_limits_its_length(spark):

@@ -170,3 +170,22 @@ def test_the_incremental_refresh_lists_what_a_rebuild_changes(check, duck):
             IS DISTINCT FROM (old.price_usd, old.max_wind_kt, old.active_storm_count, old.label)
     """
     check("gold_incremental_refresh", sql)
+
+
+def test_reads_come_from_the_published_tables(spark, data_dir, check, duck):
+    for table, query in (("snapshot", "publish_storm_snapshot"), ("track", "publish_storm_track")):
+        duck.register(table, all_queries()[query](spark, data_dir).toArrow())
+    keep(duck, "served", "publish_prices")
+    sql = """
+        SELECT 'price_history' AS read_name, region, grade, NULL::VARCHAR AS storm_id,
+            (row_number() OVER (PARTITION BY region, grade ORDER BY period, series))::INT AS seq, period, price_usd
+        FROM served WHERE period >= (SELECT max(period) - 730 FROM served)
+        UNION ALL BY NAME
+        SELECT 'storm_track' AS read_name, storm_id, recorded_at, lat, lon, wind_speed_kt,
+            (row_number() OVER (PARTITION BY storm_id ORDER BY recorded_at, pub_date NULLS LAST))::INT AS seq
+        FROM track
+        UNION ALL BY NAME
+        SELECT 'active_storms' AS read_name, * EXCLUDE (active), (row_number() OVER (ORDER BY storm_id))::INT AS seq
+        FROM snapshot WHERE active
+    """
+    check("serving_reads_job", sql)

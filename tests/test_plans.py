@@ -1,10 +1,13 @@
 """What has to hold of the physical plans for the queries to scale."""
 
 import re
+from datetime import date
 
 import pytest
 
 from surgecast.plans.catalog import all_queries
+from surgecast.plans.workspace import Workspace
+from surgecast.sources.price_service import response_prices
 
 
 @pytest.fixture
@@ -20,10 +23,10 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
-def test_price_trends_filter_in_the_scan_merge_copies_early_and_shuffle_twice(plan_of):
+def test_price_trends_filter_in_the_scan_merge_copies_early_and_cut_markets_into_ranges(plan_of):
     plan = plan_of("price_trend_features")
     assert re.search(r"PushedFilters: .*GreaterThan\(price_usd,0.0\)", plan) and "source_url" not in plan
-    assert "partial_max" in plan and shuffles(plan) == 2
+    assert "partial_max" in plan and "rangepartitioning" in plan and shuffles(plan) == 4
 
 
 def test_geometry_reads_no_advisory_texts_and_decodes_each_coordinate_once(plan_of):
@@ -42,3 +45,18 @@ def test_only_the_weeks_are_broadcast_regardless_of_size(plan_of, settings):
     plan = plan_of("training_rows")
     assert re.findall(r"\) BroadcastHashJoin\nLeft keys \[1\]: \[(\w+)", plan) == ["week"]
     assert len(re.findall(r"\) BroadcastExchange", plan)) == 1
+
+
+def test_recent_prices_are_picked_in_the_scan(spark, data_dir, plan_of, capsys):
+    pushed = r"PushedFilters: .*GreaterThanOrEqual\(period,20"
+    assert re.search(pushed, plan_of("latest_prices")) and re.search(pushed, plan_of("price_grade_pivot"))
+    Workspace(spark, data_dir).prices_since(date(2026, 1, 1), region="gulf-coast").explain("formatted")
+    assert re.search(pushed, capsys.readouterr().out)
+
+
+def test_the_bodies_of_price_answers_are_not_shuffled(spark, data_dir, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    data = Workspace(spark, data_dir)
+    response_prices(data.table("price_responses"), data.table("price_series")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and "body" not in "".join(shuffled)
