@@ -24,13 +24,13 @@ def stretches_to_polygon(stretches: list[dict]) -> dict:
 
 
 def _closed_rings(stretches: list[dict]) -> list[np.ndarray]:
-    unused = {stretch["start"]: stretch for stretch in stretches}
+    unused = {(stretch["piece_no"], stretch["start"]): stretch for stretch in stretches}
     rings = []
     for side in sorted(unused):
         vertices = []
         while stretch := unused.pop(side, None):
             vertices.append((stretch["lon"], stretch["lat"]))
-            side = stretch["end"]
+            side = (stretch["piece_no"], stretch["end"])
         if vertices:
             rings.append(np.array([*vertices, vertices[0]]))
     return rings

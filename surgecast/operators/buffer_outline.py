@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from surgecast.functions.arrow import apply_in_batches
 from surgecast.functions.geodesy import mercator_lat, mercator_lon
 from surgecast.functions.rings import POLYGON, stretches_to_polygon
-from surgecast.operators.proximity import RISK_RADIUS_KM, check_radius, map_points
+from surgecast.operators.buffer_pieces import mapped_pieces
+from surgecast.operators.proximity import RISK_RADIUS_KM
 from surgecast.session import shuffle_partitions
 
 # A square's corners, counter-clockwise. Side k runs from corner k to corner k + 1.
@@ -22,19 +23,22 @@ _BAND = 1.5
 _TILE_STEPS = 32
 # Positions are rounded to this fraction of a step, which bounds how many a tile can hold.
 _PLACES_PER_STEP = 32
+# Discs grow by as much as rounding can move them, so that it never parts two that overlap.
+_ROUNDING = 0.5**0.5 / _PLACES_PER_STEP
 
-_TILE = ("storm_id", "tile_x", "tile_y")
+_TILE = ("storm_id", "piece_no", "tile_x", "tile_y")
 
 
 def buffer_outline(points: DataFrame, radius_km: float = RISK_RADIUS_KM, steps_per_radius: int = 8) -> DataFrame:
     """Per storm, its buffer as a WKT multipolygon in degrees, with the number of parts, holes and vertices.
 
     Shells run counter-clockwise and holes clockwise. With eight grid steps per radius, arcs are
-    true to within 1% of the radius; notches and gaps narrower than a step are smoothed over.
+    true to within 1% of the radius. Each connected piece is traced on its own, so gaps between pieces
+    stay however narrow they are; within a piece, notches narrower than a step are smoothed over.
     """
-    check_radius(radius_km)
+    pieces = mapped_pieces(points, radius_km)
     step = radius_km * 1000 / steps_per_radius
-    squares = _squares(_clearances(_by_tile(points, step, steps_per_radius), steps_per_radius))
+    squares = _squares(_clearances(_by_tile(pieces, step, steps_per_radius), steps_per_radius))
     stretches = F.array_compact(F.array(*(_stretch(side, step) for side in range(4))))
     return (
         squares.select("storm_id", F.explode(stretches).alias("stretch"))
@@ -48,7 +52,7 @@ def buffer_outline(points: DataFrame, radius_km: float = RISK_RADIUS_KM, steps_p
 def _by_tile(points: DataFrame, step: float, radius: int) -> DataFrame:
     """Positions in grid steps, sent to each tile that they reach, so that no grid node is ever shuffled."""
     rounded = [(F.rint(F.col(axis) / step * _PLACES_PER_STEP) / _PLACES_PER_STEP).alias(axis) for axis in "xy"]
-    centres = map_points(points).select("storm_id", *rounded).distinct()
+    centres = points.select("storm_id", "piece_no", *rounded).distinct()
     for axis in "xy":
         first, last = (F.floor((F.col(axis) + side * (radius + _BAND)) / _TILE_STEPS) for side in (-1, 1))
         centres = centres.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
@@ -68,7 +72,7 @@ def _clearances(centres: DataFrame, radius: int) -> DataFrame:
         centres.withColumn("squared", F.expr("(i - x) * (i - x) + (j - y) * (j - y)"))
         .where(F.col("squared") <= reach**2)
         .groupBy(*_TILE, "i", "j")
-        .agg((F.sqrt(F.min("squared")) - radius).alias("clearance"))
+        .agg((F.sqrt(F.min("squared")) - radius - _ROUNDING).alias("clearance"))
         .where(F.col("clearance") >= -_BAND)
     )
 
@@ -103,6 +107,7 @@ def _stretch(k: int, step: float) -> Column:
     along = F.least(F.greatest(F.try_divide(inside, inside - outside), F.lit(0.001)), F.lit(0.999))
     re_entry = F.when(_corner(k + 2) < 0, _side_id(k + 1)).when(_corner(k + 3) < 0, _side_id(k + 2))
     stretch = F.struct(
+        "piece_no",
         _side_id(k).alias("start"),
         re_entry.otherwise(_side_id(k + 3)).alias("end"),
         mercator_lon((F.col("i") + i0 + along * (i1 - i0)) * step).alias("lon"),

@@ -29,6 +29,11 @@ _OTHER_CELL = ["storm_id", "other_i", "other_j"]
 
 def buffer_pieces(points: DataFrame, radius_km: float = RISK_RADIUS_KM) -> DataFrame:
     """Each position with the number and size of its piece; pieces are numbered by their earliest time."""
+    return mapped_pieces(points, radius_km).drop("x", "y")
+
+
+def mapped_pieces(points: DataFrame, radius_km: float) -> DataFrame:
+    """The rows of :func:`buffer_pieces` with their map coordinates ``x`` and ``y``."""
     check_radius(radius_km)
     link = 2 * radius_km * 1000
     placed = materialize(map_points(points).select("storm_id", "pub_date", "x", "y"), "buffer-points")
@@ -55,7 +60,8 @@ def buffer_pieces(points: DataFrame, radius_km: float = RISK_RADIUS_KM) -> DataF
         .withColumns({"piece_points": F.sum("points").over(piece), "piece_start": F.min("start").over(piece)})
         .withColumn("piece_no", F.dense_rank().over(Window.partitionBy("storm_id").orderBy("piece_start", "root")))
     )
-    return in_cells.join(cells, ["storm_id", "cell"]).select("storm_id", "pub_date", "piece_no", "piece_points")
+    numbered = in_cells.join(cells, ["storm_id", "cell"])
+    return numbered.select("storm_id", "pub_date", "piece_no", "piece_points", "x", "y")
 
 
 def component_roots(links: list[list[int]]) -> list[tuple[int, int]]:
@@ -144,7 +150,7 @@ def _cell_links(points: DataFrame, link: float) -> DataFrame:
         still_open = without_keys_of(verdicts.where("NOT linked"), links[-1], top_pair)
         pairs = still_open.select("storm_id", F.inline("undecided"))
         if pairs.isEmpty():
-            break
+            return reduce(DataFrame.union, links)
         open_cells = pairs.select(*_CELL).union(pairs.select(*_OTHER_CELL))
         open_points = with_keys_of(_with_cell(points, link, level + 1), open_cells, _CELL)
-    return reduce(DataFrame.union, links)
+    raise ArithmeticError(f"{_LEVELS} levels of cells could not tell whether some positions are linked")

@@ -81,6 +81,7 @@ def check_outlines(result, rows) -> dict[str, tuple[int, int]]:
     for storm, centres in tracks(rows).items():
         parts = geometry.polygon_rings(outlines[storm].wkt)
         rings = [ring for part in parts for ring in part]
+        assert len(parts) == outlines[storm].parts == max(geometry.piece_numbers(centres))
         assert all((ring[0] == ring[-1]).all() for ring in rings)
         assert all((geometry.signed_area_km2(ring) > 0) == (ring is part[0]) for part in parts for ring in part)
         assert sum(len(ring) - 1 for ring in rings) == outlines[storm].vertices
