@@ -60,10 +60,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return judged.select("row.*", "counts.*", "base_failed", "kept", "rejected_by")
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def drop_low_quality(docs: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns, whatever these are named.
 
     Only labelled documents are measured for learning. The rules then filter the scan, so no text is stored.
+    ``examples`` holds the documents that the labels describe, if these are not ``docs`` themselves.
     """
-    rules = learn_quality_rules(measure(docs.join(labels.select("doc_id"), "doc_id", "left_semi")), labels)
+    examples = docs if examples is None else examples
+    rules = learn_quality_rules(measure(examples.join(labels.select("doc_id"), "doc_id", "left_semi")), labels)
     return apply_rules(measure(docs, carry=["*"]), rules).where("kept").select("row.*")
