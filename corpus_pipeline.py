@@ -24,8 +24,11 @@ from surgecast.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules or the rules learned from ``labels`` reject, null and empty texts included."""
-    return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
+    """Drop what the base rules or the rules learned from ``labels`` reject, null and empty texts included.
+
+    The labels describe the folder's ``documents``, so the rules are learned there, whatever they are applied to.
+    """
+    return drop_low_quality(docs, read_table(spark, sf_dir, "labels"), read_table(spark, sf_dir, "documents"))
 
 
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
