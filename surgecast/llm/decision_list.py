@@ -7,7 +7,7 @@ on their number, is collected.
 import math
 import operator
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import groupby, pairwise
 from typing import NamedTuple
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 # Bins are about 4% wide, and linear below the unit. All finite doubles fall into 35,000 of them.
 _BIN_UNIT = 1e-3
 _BINS_PER_E_FOLD = 24
+# The two bins on either side of a chosen threshold are then examined in so many steps.
+_FINE_STEPS = 32
 
 
 @dataclass(frozen=True, order=True)
@@ -124,6 +126,27 @@ def _prune(rule: Rule, held_out: DataFrame, target: Column) -> tuple[Rule, float
     return best, hits / max(hits + misses, 1)
 
 
+def _best_cut_near(condition: Condition, examples: DataFrame, target: Column) -> Condition:
+    """The condition with the nearby threshold that makes the fewest errors; its own wins a tie."""
+    value = F.col(condition.feature).cast("double")
+    distance = (value - condition.threshold) / (2 * math.hypot(condition.threshold, _BIN_UNIT) / _BINS_PER_E_FOLD)
+    steps = examples.where(F.abs(distance) <= 1).groupBy(F.ceil(distance * _FINE_STEPS))
+    surplus = (F.count_if(target) - F.count_if(~target)).alias("surplus")
+    cells = sorted(steps.agg(surplus, F.min(value).alias("low"), F.max(value).alias("high")).collect())
+    cuts = [condition.threshold, *(_readable_between(below.high, above.low) for below, above in pairwise(cells))]
+    best = max(cuts, key=lambda cut: sum(cell.surplus for cell in cells if (cell.low > cut) == condition.above))
+    return replace(condition, threshold=best)
+
+
+def _sharpen(rule: Rule, examples: DataFrame, target: Column) -> Rule:
+    """Place each threshold anew given the other conditions; it was chosen between bins and before the later ones."""
+    conditions = list(rule.conditions)
+    for place, condition in enumerate(rule.conditions):
+        others = Rule((*conditions[:place], *conditions[place + 1 :]))
+        conditions[place] = _best_cut_near(condition, examples.where(others.column()), target)
+    return Rule(tuple(conditions))
+
+
 def learn_rules(
     examples: DataFrame,
     features: Sequence[str],
@@ -149,6 +172,7 @@ def learn_rules(
         rule, precision = _prune(grown, examples.where(held_out), target)
         if precision < min_precision:
             break
+        rule = _sharpen(rule, examples.where(~held_out), target)
         rules.append(rule)
         examples = examples.where(~rule.column())
     return rules
