@@ -36,7 +36,7 @@ class Boosting:
     row_share: float = 0.8
     feature_share: float = 0.8
     seed: int = SEED
-    partitions: int = 8
+    partitions: int = 4
 
 
 PRODUCTION = Boosting()

@@ -240,3 +240,9 @@ def test_a_monthly_run_sees_only_what_was_known_before_it(spark, data_dir, duck)
     duck.execute("CREATE OR REPLACE VIEW bronze_prices AS FROM known")
     sql = "SELECT count(*), sum(label), count(*) FILTER (is_test), max(period), true FROM holdout_split"
     assert [tuple(seen)] == duck.sql(over_inputs(sql)).fetchall()
+
+
+def test_the_forecast_improves_as_trees_are_added(spark, data_root):
+    curve = dict(tuples(queries.next_week_round_curve(spark, str(data_root / "sf0.01")), "trees", "auc"))
+    assert list(curve) == list(range(1, 201))
+    assert curve[1] < curve[200] and 0.75 <= curve[200] <= 0.98
