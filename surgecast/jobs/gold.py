@@ -11,6 +11,7 @@ from surgecast.functions.times import week_of_day
 from surgecast.jobs.silver import stamped
 from surgecast.lake.folders import materialize
 from surgecast.lake.lakehouse import Lakehouse, run_name
+from surgecast.lake.layout import years_of_weeks
 from surgecast.operators import cleaning
 from surgecast.operators.exposure import with_week
 from surgecast.operators.features import MARKET, STORM_COLUMNS, TREND_COLUMNS, gold_rows, price_trends, storm_weeks
@@ -51,8 +52,8 @@ def refresh_gold(lake: Lakehouse, advisories: DataFrame, prices: DataFrame, run_
     """Take newly arrived bronze rows through to gold and return the inserted and changed gold rows.
 
     Trends are recomputed only for markets that got a price, and storm features only for weeks that
-    got an advisory or are new to gold. What to recompute follows from the arrivals alone, so a run
-    that was stopped anywhere can be repeated with the same ``run_at``.
+    got an advisory or are new to gold. Only the years that this touches are rewritten. What to recompute
+    follows from the arrivals alone, so a run that was stopped anywhere can be repeated with the same ``run_at``.
     """
     old = lake.gold_features.read()
     steps = {
@@ -64,11 +65,15 @@ def refresh_gold(lake: Lakehouse, advisories: DataFrame, prices: DataFrame, run_
     # A revision may move a price to another market, which then changes both.
     displaced = with_keys_of(old, series, ["series"])
     markets = materialize(arrived_prices.select(*MARKET).union(displaced.select(*MARKET)).distinct(), "markets")
-    kept_trends = without_keys_of(old, markets, MARKET).select(*TREND_COLUMNS)
-    trends = kept_trends.unionByName(price_trends(with_keys_of(lake.silver_prices.read(), markets, MARKET)))
-
-    known_weeks = old.select("week", *STORM_COLUMNS).dropDuplicates(["week"])
-    priced_weeks = arrived_prices.select(week_of_day(F.col("period")).alias("week")).distinct()
+    fresh_trends = materialize(price_trends(with_keys_of(lake.silver_prices.read(), markets, MARKET)), "trends")
+    priced_weeks = _weeks_of(arrived_prices)
+    # A price also moves the trends of the periods after it, however much later these are.
+    moved_weeks = _weeks_of(_differing_trends(with_keys_of(old, markets, MARKET), fresh_trends))
+    years = years_of_weeks(advisory_weeks.union(priced_weeks).union(moved_weeks))
+
+    stored = lake.gold_features.read_years(years)
+    trends = without_keys_of(stored, markets, MARKET).select(*TREND_COLUMNS).unionByName(fresh_trends)
+    known_weeks = stored.select("week", *STORM_COLUMNS).dropDuplicates(["week"])
     stale = materialize(advisory_weeks.union(without_keys_of(priced_weeks, known_weeks, ["week"])), "weeks")
     stale_points = with_keys_of(with_week(_storm_points(lake)), stale, ["week"])
     fresh_weeks = storm_weeks(stale_points, lake.silver_refineries.read_if_present())
@@ -78,8 +83,17 @@ def refresh_gold(lake: Lakehouse, advisories: DataFrame, prices: DataFrame, run_
         in_stale_weeks = with_keys_of(gold, stale, ["week"])
         return with_keys_of(gold, markets, MARKET).union(without_keys_of(in_stale_weeks, markets, MARKET))
 
-    lake.gold_features.replace(gold_rows(trends, weeks))
-    return gold_changes(recomputed(old), recomputed(lake.gold_features.read()))
+    lake.gold_features.replace_years(gold_rows(trends, weeks), years)
+    return gold_changes(recomputed(stored), recomputed(lake.gold_features.read_years(years)))
+
+
+def _weeks_of(prices: DataFrame) -> DataFrame:
+    return prices.select(week_of_day(F.col("period")).alias("week")).distinct()
+
+
+def _differing_trends(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The trends that only one side has."""
+    return old.select(*TREND_COLUMNS).unionByName(new).groupBy(*TREND_COLUMNS).count().where("count = 1")
 
 
 def _absorb_advisories(lake: Lakehouse, advisories: DataFrame, batch: str) -> DataFrame:
@@ -97,10 +111,11 @@ def _absorb_prices(lake: Lakehouse, prices: DataFrame, batch: str) -> tuple[Data
     lake.bronze_prices.append(prices, batch)
     arrived = cleaning.valid_prices(lake.bronze_prices.read_batch(batch))
     series = materialize(arrived.select("series").distinct(), "series")
-    silver = lake.silver_prices.read()
+    years = lake.silver_prices.layout.years_of(arrived)
+    silver = lake.silver_prices.read_years(years)
     copies = with_keys_of(silver, series, ["series"]).unionByName(stamped(arrived))
     winners = keep_greatest(copies, cleaning.PRICE_KEY, cleaning.PRICE_PRECEDENCE)
-    lake.silver_prices.replace(winners.unionByName(without_keys_of(silver, series, ["series"])))
+    lake.silver_prices.replace_years(winners.unionByName(without_keys_of(silver, series, ["series"])), years)
     return series, arrived
 
 

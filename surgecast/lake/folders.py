@@ -40,6 +40,12 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toString()
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder and those above it."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def write_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a small new file; an existing one is an error."""
     file_system, path = _resolve(spark, location)
@@ -122,6 +128,10 @@ class Versions:
         names = sorted(path.getParent().getName() for path in self._matching(f"{self.pattern}/{SUCCESS_MARKER}"))
         return [(name.partition("-")[2], f"{self._folder}/{name}") for name in names]
 
+    def contents(self, location: str) -> list[str]:
+        """The names of the files and folders directly inside a version."""
+        return [path.getName() for path in self._matching(f"{location}/*")]
+
     def pattern_of(self, locations: Sequence[str]) -> str:
         """A path pattern that matches just these versions."""
         numbers = ",".join(location.rpartition("/")[2].partition("-")[0] for location in locations)

@@ -8,8 +8,12 @@ from pyspark.sql import SparkSession
 
 from surgecast import schemas
 from surgecast.lake.folders import Versions
+from surgecast.lake.layout import Layout
 from surgecast.lake.table import Table
 
+_BY_PERIOD = Layout("period", "series")
+_BY_PUB_DATE = Layout("pub_date", "storm_id")
+
 
 def run_name(run_at: datetime) -> str:
     """The batch name of a scheduled run. Restarting with the same run time repeats no append."""
@@ -61,8 +65,8 @@ class Lakehouse:
         def location(name: str) -> str:
             return locations.get(name, f"{root.rstrip('/')}/{name}")
 
-        def table(name: str, schema: str) -> Table:
-            return Table(spark, location(name), schema, bases.get(name))
+        def table(name: str, schema: str, layout: Layout | None = None) -> Table:
+            return Table(spark, location(name), schema, bases.get(name), layout)
 
         self.spark = spark
 
@@ -72,25 +76,25 @@ class Lakehouse:
         self.bronze_refineries = table("bronze_refineries", schemas.BRONZE_REFINERIES)
         self.quarantine = table("quarantine", schemas.QUARANTINE)
 
-        self.silver_storms = table("silver_storms", schemas.SILVER_STORMS)
+        self.silver_storms = table("silver_storms", schemas.SILVER_STORMS, _BY_PUB_DATE)
         self.silver_storm_history = table("silver_storm_history", schemas.SILVER_STORMS)
-        self.silver_prices = table("silver_prices", schemas.SILVER_PRICES)
+        self.silver_prices = table("silver_prices", schemas.SILVER_PRICES, _BY_PERIOD)
         self.silver_refineries = table("silver_refineries", schemas.SILVER_REFINERIES)
 
-        self.gold_features = table("gold_features", schemas.GOLD_FEATURES)
+        self.gold_features = table("gold_features", schemas.GOLD_FEATURES, _BY_PERIOD)
         self.model = ModelStore(spark, location("model"))
         self.holdout_scores = table("holdout_scores", schemas.HOLDOUT_SCORES)
         self.model_metrics = table("model_metrics", schemas.MODEL_METRICS)
 
         self.storms = table("storms", schemas.STORMS)
-        self.storm_track = table("storm_track", schemas.STORM_TRACK)
+        self.storm_track = table("storm_track", schemas.STORM_TRACK, _BY_PUB_DATE)
         self.storm_flags = table("storm_flags", schemas.STORM_FLAGS)
-        self.prices = table("prices", schemas.PRICES)
+        self.prices = table("prices", schemas.PRICES, _BY_PERIOD)
         self.signals = table("signals", schemas.SIGNALS)
         self.rejected_requests = table("rejected_requests", schemas.REJECTED_REQUESTS)
 
-        self.advisories = table("advisories", schemas.ADVISORIES)
-        self.advisory_versions = table("advisory_versions", schemas.ADVISORY_VERSIONS)
+        self.advisories = table("advisories", schemas.ADVISORIES, _BY_PUB_DATE)
+        self.advisory_versions = table("advisory_versions", schemas.ADVISORY_VERSIONS, _BY_PUB_DATE)
         self.weekly_storms = table("weekly_storms", schemas.WEEKLY_STORMS)
         self.refinery_alerts = table("refinery_alerts", schemas.REFINERY_ALERTS)
         self.stream_checkpoints = location("stream_checkpoints")

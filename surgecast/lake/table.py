@@ -7,7 +7,8 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from surgecast.lake.folders import Versions, staged, stream_files
+from surgecast.lake.folders import Versions, make_folder, staged, stream_files
+from surgecast.lake.layout import YEAR, Layout
 from surgecast.operators.keyed import with_keys_of, within_key_range, without_keys_of
 from surgecast.session import small_frame
 
@@ -15,6 +16,7 @@ logger = logging.getLogger(__name__)
 
 _WHOLE = "whole"
 _ADDED = "added"
+_YEARS = "years"
 
 
 def _batch_label(batch: str) -> str:
@@ -27,9 +29,13 @@ class Table:
     Every write goes to a new folder, so readers see the table either before or after it, and a
     DataFrame that was read earlier keeps its rows. A table takes one writer at a time. ``base``
     names existing Parquet data that the table starts from, which is neither copied nor changed.
+    With a ``layout``, single years can be read and replaced without touching the others.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, base: str | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, base: str | None = None, layout: Layout | None = None
+    ):
+        self.layout = layout
         self.location = location
         self._spark = spark
         self._schema = schema
@@ -43,7 +49,7 @@ class Table:
     def read_if_present(self) -> DataFrame | None:
         """The current rows, or None if the table was never written."""
         folders = self._current_folders()
-        return self._scan(*folders) if folders else None
+        return self._scan(*folders) if folders or self.exists() else None
 
     def read(self) -> DataFrame:
         """The current rows of a table that has to exist."""
@@ -54,13 +60,17 @@ class Table:
 
     def read_or_empty(self) -> DataFrame:
         """The current rows; a table that was never written has none."""
-        rows = self.read_if_present()
-        return small_frame(self._spark, [], self._schema) if rows is None else rows
+        return self._scan(*self._current_folders())
+
+    def read_years(self, years: Sequence[int]) -> DataFrame:
+        """The current rows of some years. No file of another year is opened."""
+        folders = (folder for folder, year in self._current_folders().items() if year is None or year in years)
+        return self.layout.within(self._scan(*folders), years)
 
     def read_batch(self, batch: str) -> DataFrame | None:
         """The rows that were added under a batch name, or None if that batch never finished."""
         folder = dict(self._versions.finished()).get(_batch_label(batch))
-        return self._scan(folder) if folder else None
+        return self._scan(*self._folders_of(folder)) if folder else None
 
     def stream(self) -> DataFrame:
         """The current rows as a stream of files, of which a checkpointed query takes each once.
@@ -68,6 +78,8 @@ class Table:
         Only the versions that count at the time of the call are listed. A write that is still under
         way is thus neither passed on nor noted as seen, and the next stream takes it once it is finished.
         """
+        if self.layout:
+            raise ValueError("a table whose years can be replaced cannot be read as a stream")
         folders = self._current_folders()
         nothing = self._versions.pattern_of([])
         versions = self._versions.pattern_of([folder for folder in folders if folder != self._base])
@@ -81,6 +93,19 @@ class Table:
         """Make ``rows`` the whole table, whatever it held in whichever schema. Returns their number."""
         return self._write(rows, _WHOLE)
 
+    def replace_years(self, rows: DataFrame, years: Sequence[int]) -> None:
+        """Take the content of some years from ``rows``, all at once, and keep the files of the others.
+
+        Rows that are not laid out yet, such as a base, make the first such write a whole one.
+        """
+        if not years:
+            return
+        rows = self.layout.within(self._conform(rows), years)
+        if None in self._current_folders().values():
+            self.replace(rows.unionByName(self.layout.outside(self.read(), years)))
+        else:
+            self._write(rows, _YEARS, years)
+
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add rows and return their number.
 
@@ -100,42 +125,70 @@ class Table:
         An anti-join with the whole table would shuffle all its keys. The new rows are staged instead,
         so that their key range prunes the scan and, if they are few, Spark broadcasts them to it.
         """
-        stored = self.read_if_present()
-        if stored is None:
+        if not self.exists():
             return self.append(rows, batch)
         with staged(self._conform(rows), "insert") as incoming:
+            stored = self.read_years(self.layout.years_of(incoming)) if self._tell_year(keys) else self.read()
             taken = with_keys_of(within_key_range(stored, incoming, keys), incoming, keys, nulls_equal=nulls_equal)
             return self.append(without_keys_of(incoming, taken, keys, nulls_equal=nulls_equal), batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Add rows, displacing stored rows with the same key. ``rows`` must not repeat a key."""
-        stored = self.read_if_present()
-        if stored is None:
+        if not self.exists():
             return self.replace(rows)
         with staged(self._conform(rows), "upsert") as incoming:
+
+            def merged_with(stored: DataFrame) -> DataFrame:
+                return incoming.unionByName(without_keys_of(stored, incoming, keys, nulls_equal=True))
+
             count = incoming.count()
-            if count:
-                self.replace(incoming.unionByName(without_keys_of(stored, incoming, keys, nulls_equal=True)))
+            if self._tell_year(keys):
+                years = self.layout.years_of(incoming)
+                self.replace_years(merged_with(self.read_years(years)), years)
+            elif count:
+                self.replace(merged_with(self.read()))
             return count
 
-    def _current_folders(self) -> list[str]:
-        folders = [self._base] if self._base else []
-        for label, folder in self._versions.finished():
+    def _tell_year(self, keys: Sequence[str]) -> bool:
+        return self.layout is not None and self.layout.time in keys
+
+    def _folders_of(self, version: str) -> dict[str, int | None]:
+        """Where a version's rows lie, each folder with its year, or with None if it may hold any."""
+        names = self._versions.contents(version) if self.layout else []
+        if not self.layout or any(name.endswith(".parquet") for name in names):
+            return {version: None}
+        return {f"{version}/{name}": int(name.partition("=")[2]) for name in names if name.startswith(f"{YEAR}=")}
+
+    def _current_folders(self) -> dict[str, int | None]:
+        """Newest write first, down to the last whole one. A replaced year hides all its older folders."""
+        folders, replaced = {}, set()
+        for label, version in reversed(self._versions.finished()):
+            own = self._folders_of(version)
+            folders |= {folder: year for folder, year in own.items() if year not in replaced}
             if label == _WHOLE:
-                folders.clear()
-            folders.append(folder)
-        return folders
+                return folders
+            if label == _YEARS:
+                replaced.update(own.values())
+        return folders | {self._base: None} if self._base else folders
 
     def _scan(self, *folders: str) -> DataFrame:
+        if not folders:
+            return small_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         schema = StructType.fromDDL(self._schema)
         return rows.select(schema.names).to(schema)
 
-    def _write(self, rows: DataFrame, label: str) -> int:
+    def _write(self, rows: DataFrame, label: str, years: Sequence[int] = ()) -> int:
         folder = self._versions.next_location(label)
-        self._conform(rows).write.parquet(folder)
+        # A year that is left without rows needs its folder too, to hide the older ones.
+        for year in years:
+            make_folder(self._spark, f"{folder}/{YEAR}={year}")
+        if self.layout:
+            self.layout.write(self._conform(rows), folder)
+        else:
+            self._conform(rows).write.parquet(folder)
         self._versions.mark_finished(folder)
         # Parquet files state their row counts, so this reads no data.
         count = self._scan(folder).count()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgecast.lake.lakehouse import Lakehouse
+from surgecast.lake.layout import years_of_weeks
 from surgecast.operators import cleaning
 from surgecast.operators.exposure import refinery_alerts, with_week
 from surgecast.operators.features import weekly_activity
@@ -55,14 +56,15 @@ def maintain_weekly_storms(lake: Lakehouse, bronze: DataFrame) -> None:
     """Keep the weekly storm table current.
 
     A correction can lower a week's peak wind, which no running aggregate can undo. Each batch is
-    therefore logged, and the weeks that it touches are recomputed from the log.
+    therefore logged, and the weeks that it touches are recomputed from their years of the log.
     """
 
     def write(rows: DataFrame, batch: str) -> None:
         lake.advisory_versions.append(cleaning.newest_copies(rows), batch)
+        touched = with_week(lake.advisory_versions.read_batch(batch)).select("week").distinct()
+        logged = with_week(lake.advisory_versions.read_years(years_of_weeks(touched)))
         # One row per week, which the calendar bounds.
-        touched = F.broadcast(with_week(lake.advisory_versions.read_batch(batch)).select("week").distinct())
-        copies = with_keys_of(with_week(lake.advisory_versions.read()), touched, ["week"])
+        copies = with_keys_of(logged, F.broadcast(touched), ["week"])
         advisories = cleaning.decode_measurements(cleaning.newest_copies(copies))
         lake.weekly_storms.upsert(weekly_activity(advisories), ["week"])
 
