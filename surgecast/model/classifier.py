@@ -1,21 +1,19 @@
 """Gradient-boosted trees that estimate the chance of a price spike, built on MLlib."""
 
 import math
-import re
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surgecast.lake.folders import materialize
+from surgecast.lake.folders import materialize, scratch_folder
 from surgecast.model.metrics import BUY_THRESHOLD, classification_metrics
 from surgecast.model.splits import SEED
 from surgecast.schemas import FEATURES
-from surgecast.session import small_frame
 
 QUANTILES_PER_CLASS = 32
 # A gain this small is rounding noise in a node whose rows all agree.
@@ -120,6 +118,19 @@ def with_signal(scored: DataFrame, threshold: float = BUY_THRESHOLD) -> DataFram
     return decided.withColumn("probability", F.round("probability", 4))
 
 
+def _leaf_values(spark: SparkSession, ensemble: GBTClassificationModel) -> DataFrame:
+    """What each ``leaf`` of each ``tree`` adds to the margin, from the table of nodes that MLlib saves.
+
+    Nodes and leaves are both numbered from left to right.
+    """
+    folder = f"{scratch_folder(spark, 'trees')}/model"
+    ensemble.save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").select(F.col("treeID").alias("tree"), "nodeData.*")
+    leaf = F.row_number().over(Window.partitionBy("tree").orderBy("id")) - 1
+    value = F.col("prediction") * F.get(F.lit(ensemble.treeWeights), "tree")
+    return nodes.where("leftChild < 0").select("tree", leaf.alias("leaf"), value.alias("value"))
+
+
 def metrics_by_tree_count(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Classification metrics of the model cut to its first 1, 2, 3, ... ``trees``.
 
@@ -131,15 +142,8 @@ def metrics_by_tree_count(rows: DataFrame, model: PipelineModel) -> DataFrame:
     routes = routed.groupBy(vector_to_array(F.col("leaves")).cast("array<int>").alias("leaves"), "label").count()
     route = F.unhex(F.md5(F.col("leaves").cast("string"))).alias("route")
 
-    # MLlib's description of a tree lists its leaves in the order in which it numbers them.
-    descriptions = re.split(r"\n\s*Tree \d+ ", ensemble.toDebugString)[1:]
-    leaves = [
-        (tree, leaf, weight * float(value))
-        for tree, (weight, text) in enumerate(zip(ensemble.treeWeights, descriptions, strict=True))
-        for leaf, value in enumerate(re.findall(r"Predict: (\S+)", text))
-    ]
     # One row per leaf of the model.
-    leaf_values = F.broadcast(small_frame(rows.sparkSession, leaves, "tree int, leaf int, value double"))
+    leaf_values = F.broadcast(_leaf_values(rows.sparkSession, ensemble))
 
     margin = F.sum("value").over(Window.partitionBy("route", "label").orderBy("tree"))
     staged = (
