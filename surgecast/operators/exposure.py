@@ -24,9 +24,10 @@ def _share_of_all(capacity: Column, refineries: DataFrame) -> Column:
 
 def capacity_at_risk(points: DataFrame, refineries: DataFrame, radius_km: float = RISK_RADIUS_KM) -> DataFrame:
     """Per week, the refineries near any storm position, each counted once, and their share of all capacity."""
-    pairs = near_on_globe(with_week(points), refineries, radius_km)
+    places = with_week(points).select("week", "lat", "lon").distinct()
     return (
-        pairs.select("week", "refinery_id", "capacity_bpd")
+        near_on_globe(places, refineries, radius_km)
+        .select("week", "refinery_id", "capacity_bpd")
         .distinct()
         .groupBy("week")
         .agg(F.count("*").alias("refineries_at_risk"), F.sum("capacity_bpd").alias("capacity_at_risk_bpd"))
