@@ -26,7 +26,25 @@ MIN_REPEAT_BYTES = 200
 _TAIL_GROWTH = 16
 
 
-def _levels(docs: DataFrame, min_bytes: int) -> tuple[Sequence[Level], DataFrame]:
+def _starts(suspects: DataFrame, relay_bytes: int) -> DataFrame:
+    """Each ``start``, and whether another lies at most ``relay_bytes`` before it or after it.
+
+    Among many near copies, nearly every word starts a long maximal repeat. Where only the bytes that
+    they cover matter, a start that is still open after its first tail ``hands_over`` to the next one
+    within that tail. The window there is part of the repeat, so every occurrence has that start too.
+    It ``takes_over`` by counting as left-diverse, and only the last of such a chain is followed to its end.
+    """
+
+    def described(run: Column, place: Column) -> Column:
+        def is_near(step: int) -> Column:
+            return F.coalesce(F.abs(F.get("suspects", place + step).start - run.start) <= relay_bytes, F.lit(False))
+
+        return F.struct(run.start.alias("start"), is_near(-1).alias("takes_over"), is_near(1).alias("hands_over"))
+
+    return suspects.select("doc", F.inline(F.transform("suspects", described)))
+
+
+def _levels(docs: DataFrame, min_bytes: int, *, relay: bool) -> tuple[Sequence[Level], DataFrame]:
     """The levels of the suffix array, and the ``key`` of each ``doc`` number that they use."""
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")
@@ -39,11 +57,12 @@ def _levels(docs: DataFrame, min_bytes: int) -> tuple[Sequence[Level], DataFrame
         for span in SPANS[1:]:
             suspects = sieve(sieved, min_bytes, span)
             sieved = texts.join(suspects, "doc")
-        known = suspects.select("doc", F.explode("suspects.start").alias("start"), F.lit(min_bytes).alias("length"))
+        first_tail = -(-min_bytes // 2)
+        known = _starts(suspects, first_tail if relay else 0).withColumn("length", F.lit(min_bytes))
         levels: list[Level] = []
         while not levels or not known.isEmpty():
-            levels.append(build_level(texts, known, -(-min_bytes // 2) * _TAIL_GROWTH ** len(levels)))
-            known = levels[-1].suffixes.where("is_open")
+            levels.append(build_level(texts, known, first_tail * _TAIL_GROWTH ** len(levels)))
+            known = levels[-1].suffixes.where("is_open AND NOT hands_over")
         return levels, materialize(texts.select("doc", "key"), "keys")
 
 
@@ -53,7 +72,7 @@ def maximal_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataF
     A maximal repeat occurs twice or more, overlaps included, and would lose an occurrence if it were
     one byte longer on either side. Repeats nest, so one place can be an occurrence of many.
     """
-    levels, keys = _levels(docs, min_bytes)
+    levels, keys = _levels(docs, min_bytes, relay=False)
     named = (
         level.occurrences().withColumn("repeat_id", F.concat_ws("-", F.lit(number), "first", "length"))
         for number, level in enumerate(levels)
@@ -85,10 +104,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFr
     Returns for each row ``doc_id``, ``n_bytes``, the removed ``spans`` of ``start, end`` and the ``kept``
     bytes. A cut may fall inside a character; ``make_valid_utf8`` turns the bytes back into text.
     """
-    levels, keys = _levels(docs, min_bytes)
+    levels, keys = _levels(docs, min_bytes, relay=True)
     # The longest repeat at a start covers all the shorter ones there.
-    longest = reduce(DataFrame.union, (level.suffixes for level in levels)).where("NOT is_open")
-    covered = longest.select("doc", "start", (F.col("start") + F.col("length")).alias("end"))
+    longest = reduce(DataFrame.union, (level.suffixes for level in levels))
+    final = longest.where("NOT is_open OR (is_open AND hands_over)")
+    covered = final.select("doc", "start", (F.col("start") + F.col("length")).alias("end"))
     spans = materialize(_merged_spans(covered).join(keys, "doc").select("key", "spans").distinct(), "spans")
     contents = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("content"))
     marked = contents.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))

@@ -14,7 +14,11 @@ from surgecast.llm.interval_tree import DIVERSE, Group, Placement, Suffix, read_
 from surgecast.llm.tasks import CHUNK_ELEMENTS, map_partitions, release_shuffles
 from surgecast.operators.ordered import part_shifts
 
-_READ = "doc long, start int, entry binary, root binary, reach int, tail binary, left int"
+_RELAY = ("takes_over", "hands_over")
+_READ = (
+    "doc long, start int, entry binary, root binary, reach int, tail binary, left int, "
+    "takes_over boolean, hands_over boolean"
+)
 _FINDINGS = {
     **{"root": "binary", "reach": "int", "tail": "binary", "left": "int", "count": "long", "first": "long", "last": "long"},
     **{"entry": "binary", "length": "int", "is_open": "boolean", "border": "long"},
@@ -33,9 +37,10 @@ def _in_lists(rows: Iterable, tail_bytes: int) -> Iterator[list]:
 
 def _read_rows(batches: Iterator[pa.RecordBatch], tail_bytes: int) -> Iterator:
     def suffixes(doc: pa.Scalar, text: pa.Scalar, known: pa.Scalar) -> Iterator[tuple]:
-        pairs = sorted(zip(*(field.to_numpy().tolist() for field in known.values.flatten()), strict=True))
+        starts, lengths, *relay = (field.to_numpy(zero_copy_only=False).tolist() for field in known.values.flatten())
+        read = read_suffixes(text.as_buffer().to_pybytes(), zip(starts, lengths, strict=True), tail_bytes)
         number = doc.as_py()
-        return ((number, *suffix) for suffix in read_suffixes(text.as_buffer().to_pybytes(), pairs, tail_bytes))
+        return ((number, *suffix, *flags) for suffix, *flags in zip(read, *relay, strict=True))
 
     rows = (suffix for batch in batches for row in zip(*batch.columns, strict=True) for suffix in suffixes(*row))
     return (zip(*some, strict=True) for some in _in_lists(rows, tail_bytes))
@@ -62,7 +67,7 @@ def _of_kind(findings: DataFrame, kind: type) -> DataFrame:
 
 def _sorted_entries(suffixes: DataFrame) -> DataFrame:
     """Equal suffixes merge before the shuffle, and the ranges of the sort divide a common root among tasks."""
-    left = F.when(F.min("left") == F.max("left"), F.min("left")).otherwise(DIVERSE)
+    left = F.when((F.min("left") == F.max("left")) & ~F.bool_or("takes_over"), F.min("left")).otherwise(DIVERSE)
     entries = suffixes.groupBy(*_ORDER).agg(left.alias("left"), F.count("*").alias("count"))
     ranges = entries.repartitionByRange("root", "reach", F.substring("tail", 1, _RANGE_TAIL_BYTES))
     ranked = ranges.sortWithinPartitions(*_ORDER).withColumn("first", F.monotonically_increasing_id())
@@ -99,8 +104,11 @@ class Level:
 
 
 def build_level(texts: DataFrame, known: DataFrame, tail_bytes: int) -> Level:
-    """Sort and scan the suffixes in ``known``: rows of ``doc``, ``start`` and the ``length`` known to repeat there."""
-    by_doc = known.groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("known"))
+    """Sort and scan the suffixes in ``known``: rows of ``doc``, ``start`` and the ``length`` known to repeat there.
+
+    A suffix that ``takes_over`` counts as left-diverse. That flag and ``hands_over`` are carried along.
+    """
+    by_doc = known.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "length", *_RELAY))).alias("known"))
     wanted = texts.join(by_doc, "doc").select("doc", "text", "known")
     with staged(map_partitions(wanted, partial(_read_rows, tail_bytes=tail_bytes), _READ), "suffixes") as suffixes:
         release_shuffles(texts.sparkSession)
@@ -115,6 +123,7 @@ def build_level(texts: DataFrame, known: DataFrame, tail_bytes: int) -> Level:
             F.col("first").alias("rank"),
             *(F.coalesce(name, f"told.{name}").alias(name) for name in ("length", "is_open")),
         )
-        ranked = materialize(suffixes.select("entry", "doc", "start").join(placed, "entry").drop("entry"), "ranks")
+        places = suffixes.select("entry", "doc", "start", *_RELAY)
+        ranked = materialize(places.join(placed, "entry").drop("entry"), "ranks")
     release_shuffles(texts.sparkSession)
     return Level(ranked, _of_kind(inner, Group).union(_of_kind(outer, Group)))

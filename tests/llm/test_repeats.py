@@ -9,7 +9,7 @@ from itertools import pairwise
 from hypothesis import given
 from hypothesis import strategies as st
 
-from surgecast.llm import queries
+from surgecast.llm import queries, repeats
 from surgecast.llm.interval_tree import DIVERSE, Group, Suffix, read_suffixes, scan
 from surgecast.llm.repeats import maximal_repeats, remove_repeats
 from tests.llm.corpora import documents, listed, prose
@@ -96,5 +96,16 @@ def test_the_least_length_odd_rows_and_cuts_inside_characters(spark):
     assert listed(remove_repeats(documents(spark, rows))) == expected
 
 
+def test_near_copies_are_cut_exactly_though_few_of_their_repeats_are_followed_to_the_end(spark, monkeypatch):
+    words, built, build = prose(7, 220).split(), [], repeats.build_level
+    # Each copy has one other word changed. Only two share what follows the passage, and all before it too.
+    texts = [" ".join([*words[:at], f"x{at}", *words[at + 1 :]]) for at in range(40)]
+    texts += [f"{' '.join(words)} {prose(8, 20)}{end}" for end in "12"]
+    monkeypatch.setattr(repeats, "build_level", lambda *arguments: built.append(build(*arguments)) or built[-1])
+    found = listed(remove_repeats(documents(spark, list(enumerate(texts)))))
+    assert [row[2:] for row in found] == removal([text.encode() for text in texts], 200)
+    assert 10 * built[1].suffixes.count() < built[0].suffixes.count()
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
