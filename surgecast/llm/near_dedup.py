@@ -23,7 +23,7 @@ from surgecast.llm.components import connected_components
 from surgecast.llm.groups import one_row_per_key, with_group_values
 from surgecast.llm.minhash import band_keys, shingle_sets
 from surgecast.llm.ragged import Ragged
-from surgecast.llm.tasks import map_texts
+from surgecast.llm.tasks import map_texts, release_shuffles
 
 _KEY = "key struct<doc_id: long, text_hash: long>"
 _COMPONENT_RANGE = {"lowest": (F.min, "component"), "highest": (F.max, "component")}
@@ -131,6 +131,7 @@ def _stars_around_outsiders(members: DataFrame) -> DataFrame:
 def _components(stars: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     components = connected_components(_confirmed(stars, sets, similarity))
     for next_stars in (_stars_around_most_typical, _stars_around_outsiders):
+        release_shuffles(stars.sparkSession)
         members = _unsettled(stars, components, sets, similarity)
         if members.isEmpty():
             break
@@ -145,10 +146,12 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = _sketches(texts, similarity)
     nodes = sketches.where((F.col("number") == F.col("node")) & (F.col("n_shingles") > 0))
     with staged(_shared_buckets(nodes), "stars") as stars:
+        release_shuffles(docs.sparkSession)
         # Full sets are as large as texts, so they are built only for the nodes that share a bucket.
         candidates = texts.join(nodes.join(stars, "node", "left_semi").select("key", "node"), "key").dropDuplicates(["key"])
         built = map_texts(candidates, partial(_set_batch, similarity=similarity), "node long, shingles array<long>")
         with staged(built, "shingles") as sets:
+            release_shuffles(docs.sparkSession)
             components = _components(stars, sets, similarity)
     rows = _with_component(sketches.drop("buckets"), components)
     first = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
