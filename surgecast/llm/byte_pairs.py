@@ -1,7 +1,6 @@
 """Byte-level BPE: encoding by a file of merge ranks, and decoding back to the exact bytes. Neither shuffles."""
 
 import base64
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -47,7 +46,9 @@ class _Codec:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.strip().splitlines())}
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
-        self._cache = PieceCache(lambda pieces: (array("I", merge_pairs(piece, ranks)).tobytes() for piece in pieces))
+        self._cache = PieceCache(
+            lambda pieces: Ragged.of_rows([merge_pairs(piece, ranks) for piece in pieces.to_pylist()], np.uint32)
+        )
 
     def encode(self, column: pa.Array) -> Ragged:
         texts = Ragged.of_bytes(column)

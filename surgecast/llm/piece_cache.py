@@ -1,41 +1,80 @@
 """Encoding texts piece by piece, so that a piece seen before costs only a lookup."""
 
-from collections.abc import Callable, Iterable
-from itertools import islice
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 
-from surgecast.llm.ragged import Ragged
+from surgecast.llm.hashing import GOLDEN, mix
+from surgecast.llm.ragged import Ragged, offsets_of
 
-# With both bounds, a full cache takes about 100 MB.
-CAPACITY = 690_000
-_LONGEST_CACHED_BYTES = 48
+# A full cache takes about 100 MB: 32 bytes for each slot, and 16 for its share of the ids.
+SLOTS = 1 << 21
+_IDS_PER_SLOT = 4
+_KEY_BYTES = 24
+_SLOT = np.dtype([("key", np.uint64, 3), ("place", np.uint32), ("count", np.uint16), ("length", np.uint16)])
+# Row n keeps the first n bytes of a key.
+_KEY_MASKS = (0xFF * np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8)).view(np.uint64)
+
+
+def _keys(pieces: Ragged) -> np.ndarray:
+    """The first bytes of each piece as three numbers, with zeros beyond its end."""
+    padded = np.concatenate([pieces.values, np.zeros(_KEY_BYTES, np.uint8)])
+    from_each_byte = np.ndarray(len(pieces.values), f"V{_KEY_BYTES}", padded, strides=(1,))
+    keys = from_each_byte[pieces.offsets[:-1]].view(np.uint64).reshape(-1, 3)
+    return keys & _KEY_MASKS.take(pieces.lengths, axis=0, mode="clip")
 
 
 class PieceCache:
-    """Remembers what ``encode_new`` returns: for each piece, the bytes of its unsigned 32-bit token ids."""
+    """Remembers what ``encode_new`` returns for a binary column of pieces: the unsigned 32-bit ids of each.
 
-    def __init__(self, encode_new: Callable[[list[bytes]], Iterable[bytes]], capacity: int = CAPACITY):
+    The cache is a table of arrays, so a whole batch is looked up without a Python object per piece.
+    A piece has one slot, which a later piece may take over. Slots hold the very bytes of their piece,
+    so a collision costs time but never gives wrong ids. Pieces too long for that are encoded once a batch.
+    """
+
+    def __init__(self, encode_new: Callable[[pa.Array], Ragged], slots: int = SLOTS):
         self._encode_new = encode_new
-        self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
-
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > self._capacity:
-            # Frequent pieces turn up early, so it is the latest arrivals that make room.
-            self._known = dict(islice(self._known.items(), self._capacity * 3 // 4))
-        for place, ids in zip(missing, self._encode_new([pieces[place] for place in missing]), strict=True):
-            found[place] = ids
-            if len(pieces[place]) <= _LONGEST_CACHED_BYTES:
-                self._known[pieces[place]] = ids
-        return found
+        self._table = np.zeros(slots, _SLOT)
+        self._ids = np.empty(slots * _IDS_PER_SLOT, np.uint32)
+        self._used = 0
+
+    def _store(self, ids: np.ndarray) -> int:
+        """Append ids to the pool and tell where they start."""
+        start, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._ids):
+            self._ids = np.concatenate([self._ids[:start], ids])
+        else:
+            self._ids[start : self._used] = ids
+        return start
+
+    def _look_up(self, pieces: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each piece lie in the pool, and how many they are."""
+        if self._used >= len(self._table) * _IDS_PER_SLOT:
+            self._table["length"] = self._used = 0
+        keys, lengths = _keys(pieces), pieces.lengths
+        slots = (mix((keys[:, 2] * GOLDEN + keys[:, 1]) * GOLDEN + keys[:, 0]) % len(self._table)).view(np.int64)
+        held = self._table.take(slots)
+        places, counts = held["place"].astype(np.int64), held["count"].astype(np.int64)
+        differs = held["length"] != lengths
+        for word in range(3):
+            differs |= held["key"][:, word] != keys[:, word]
+
+        missing = np.flatnonzero(differs)
+        distinct = pieces.to_binary().take(missing).dictionary_encode()
+        new, which = self._encode_new(distinct.dictionary), distinct.indices.to_numpy()
+        places[missing], counts[missing] = self._store(new.values) + new.offsets[which], new.lengths[which]
+
+        short = missing[lengths[missing] <= _KEY_BYTES]
+        entries = np.empty(len(short), _SLOT)
+        for field, values in zip(_SLOT.names, (keys, places, counts, lengths), strict=True):
+            entries[field] = values[short]
+        self._table.put(slots[short], entries)
+        return places, counts
 
     def encode(self, texts: Ragged, starts: np.ndarray) -> Ragged:
         """The ids of each text. ``starts`` are the byte offsets of all pieces; each text that has bytes starts one."""
-        pieces = Ragged(texts.values, np.append(starts, len(texts.values))).to_binary().dictionary_encode()
-        distinct = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        by_piece = Ragged.of_bytes(pa.array(distinct, pa.large_binary()).take(pieces.indices), np.uint32)
-        return Ragged(by_piece.values, by_piece.offsets[np.searchsorted(starts, texts.offsets)])
+        places, counts = self._look_up(Ragged(texts.values, np.append(starts, len(texts.values))))
+        offsets = offsets_of(counts)
+        ids = self._ids[np.repeat(places - offsets[:-1], counts) + np.arange(offsets[-1])]
+        return Ragged(ids, offsets[np.searchsorted(starts, texts.offsets)])

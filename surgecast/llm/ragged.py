@@ -1,8 +1,8 @@
 """Rows of different lengths in one flat NumPy array, which is also how Arrow holds them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,11 @@ class Ragged:
         """A column of lists of numbers; a null list counts as empty."""
         return cls(column.flatten().to_numpy(), offsets_of(column.value_lengths().fill_null(0).to_numpy()))
 
+    @classmethod
+    def of_rows(cls, rows: Sequence[Sequence[int]], dtype) -> "Ragged":
+        """Python lists of numbers."""
+        return cls(np.fromiter(chain.from_iterable(rows), dtype), offsets_of(list(map(len, rows))))
+
     @property
     def lengths(self) -> np.ndarray:
         """The number of values in each row."""

@@ -1,21 +1,29 @@
-"""Token ids from the ``tokenizers`` library, which is asked about each distinct word only once."""
+"""Token ids from the ``tokenizers`` library, which is asked only about words that are not cached."""
 
 import json
-from array import array
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
 from surgecast.llm.piece_cache import PieceCache
 from surgecast.llm.ragged import Ragged
 
-# How a byte-level vocabulary spells a space. ASCII letters stand for themselves.
-_SPACE_SYMBOL = "Ġ"
+# Byte-level splitting leaves such a piece whole: Latin, Greek and Cyrillic letters after at most one space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+$"
+_WORDS_PER_CALL = 32
+
+
+def _byte_symbols() -> np.ndarray:
+    """How a byte-level vocabulary spells each byte: visible Latin-1 as itself, the others in order from U+0100."""
+    hidden = np.array([not chr(byte).isprintable() or chr(byte) == " " for byte in range(256)])
+    return np.where(hidden, 255 + np.cumsum(hidden), np.arange(256)).astype("<u4")
 
 
 def _word_boundaries(content: np.ndarray) -> np.ndarray:
@@ -46,22 +54,39 @@ class _Encoder:
             and not splitter.add_prefix_space
             and all(token.special for token in self._library.get_added_tokens_decoder().values())
         )
-        self._cache = PieceCache(self._encode_words if self._splits_at_words else self._ask_library)
-
-    def _encode_words(self, pieces: list[bytes]) -> Iterator[bytes]:
-        """A run of ASCII letters needs no splitting, so it goes straight to the library's model at a third of the cost."""
-        is_plain = [piece.removeprefix(b" ").isalpha() for piece in pieces]
-        others = self._ask_library([piece for piece, plain in zip(pieces, is_plain, strict=True) if not plain])
-        tokenize = self._library.model.tokenize
-        for piece, plain in zip(pieces, is_plain, strict=True):
-            if plain:
-                yield array("I", [token.id for token in tokenize(piece.decode().replace(" ", _SPACE_SYMBOL))]).tobytes()
-            else:
-                yield next(others)
-
-    def _ask_library(self, pieces: list[bytes]) -> Iterator[bytes]:
-        encodings = self._library.encode_batch_fast(list(map(bytes.decode, pieces)), add_special_tokens=False)
-        return (array("I", encoding.ids).tobytes() for encoding in encodings)
+        self._symbols = _byte_symbols()
+        self._separator = self._separator_id() if self._splits_at_words else None
+        self._cache = PieceCache(self._ask_library if self._separator is None else self._encode_words)
+
+    def _separator_id(self) -> int | None:
+        """The id of the zero byte, if the model merges nothing across it and has no special rule for a word's ends."""
+        model, zero = self._library.model, chr(self._symbols[0])
+        is_plain = isinstance(model, tokenizers.models.BPE) and not (
+            model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix
+        )
+        stands_alone = [token for token in self._library.get_vocab() if zero in token] == [zero]
+        return model.token_to_id(zero) if is_plain and stands_alone else None
+
+    def _encode_words(self, pieces: pa.Array) -> Ragged:
+        is_plain = pc.match_substring_regex(pieces.cast(pa.large_string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = self._ask_model(pieces.filter(is_plain)), self._ask_library(pieces.filter(~is_plain))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return Ragged.of_bytes(pa.concat_arrays([plain.to_binary(), others.to_binary()]).take(places), np.uint32)
+
+    def _ask_model(self, plain: pa.Array) -> Ragged:
+        """Plain words need no splitting, so the library's model gets many at once, each followed by a zero byte."""
+        words = Ragged.of_bytes(plain)
+        spelled = self._symbols[np.insert(words.values, words.offsets[1:], 0)].tobytes().decode("utf-32-le")
+        cuts = (words.offsets[:-1] + np.arange(len(words)))[::_WORDS_PER_CALL].tolist()
+        calls = (self._library.model.tokenize(spelled[start:end]) for start, end in pairwise([*cuts, len(spelled)]))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(calls)), np.uint32)
+        ends = np.flatnonzero(ids == self._separator)
+        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _ask_library(self, pieces: pa.Array) -> Ragged:
+        texts = pieces.cast(pa.large_string()).to_pylist()
+        encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
+        return Ragged.of_rows([encoding.ids for encoding in encodings], np.uint32)
 
     def encode(self, texts: Ragged) -> Ragged:
         starts = np.zeros(len(texts.values) + 1, bool)

@@ -36,13 +36,41 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
     assert ids.tolist() == [*tokenizers.Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 7]
 
 
-def test_a_full_cache_forgets_late_pieces_and_keeps_early_ones():
-    asked = []
-    cache = PieceCache(lambda pieces: asked.extend(pieces) or [packed(list(piece)) for piece in pieces], capacity=4)
-    for text in ("abab", "cd", "ef", "ad"):
-        ids = cache.encode(Ragged.of_bytes(pa.array([text])), np.arange(len(text)))
-        assert ids.values.tolist() == list(text.encode())
-    assert b"".join(asked) == b"abcdefd"
+def test_words_of_every_alphabet_get_the_ids_that_the_library_gives(tokenizer, library_ids):
+    texts = [f"a{chr(point)}b c{chr(point) * 2}d {chr(point)}" for point in range(0x530)]
+    assert [ids.tolist() for ids in tokenizer.encode(pa.array(texts))] == [[*library_ids(text), tokenizer.end_id] for text in texts]
+
+
+def spelling_cache(slots: int, asked: list):
+    """Looks up whole texts in a cache whose ids are the bytes of a piece."""
+
+    def spell(pieces: pa.Array) -> Ragged:
+        asked.extend(pieces.to_pylist())
+        return Ragged.of_rows(pieces.to_pylist(), np.uint32)
+
+    cache = PieceCache(spell, slots)
+
+    def look_up(pieces: list[bytes]) -> list[bytes]:
+        texts = Ragged.of_bytes(pa.array(pieces, pa.binary()))
+        return [bytes(ids.tolist()) for ids in cache.encode(texts, texts.offsets[:-1])]
+
+    return look_up
+
+
+def test_a_piece_is_encoded_once_until_the_cache_is_full():
+    asked, filling = [], b"x" * 5000
+    look_up = spelling_cache(1024, asked)
+    for pieces in ([b"a", b"b", b"a"], [b"b", b"c"], [filling, b"c", filling], [b"a"]):
+        assert look_up(pieces) == pieces
+    assert asked == [b"a", b"b", b"c", filling, b"a"]
+
+
+ALIKE_PIECES = [b"a" * length + end for length in (0, 7, 8, 15, 16, 22, 23, 24) for end in (b"a", b"b", b"\0", b"\0\0")]
+
+
+@given(st.lists(st.lists(st.sampled_from(ALIKE_PIECES), max_size=6), max_size=8), st.sampled_from([1, 7, 64]))
+def test_pieces_that_share_a_slot_or_a_prefix_keep_their_own_ids(batches, slots):
+    assert list(map(spelling_cache(slots, []), batches)) == batches
 
 
 def test_the_query_matches_the_library(spark, corpus_dir, corpus, library_ids):
