@@ -21,7 +21,7 @@ from surgecast.lake.folders import scratch_folder, write_file
 from surgecast.llm.columns import whole_text
 
 # Array code needs some tens of bytes per element, so it works on about this many at a time.
-CHUNK_ELEMENTS = 1 << 21
+CHUNK_ELEMENTS = 1 << 19
 
 
 @cache
