@@ -1,9 +1,11 @@
 """The approximate queries stay within their error bounds of the exact values."""
 
 import numpy as np
+import pytest
 
 from surgecast.operators.quality import weekly_intake
 from surgecast.operators.storm_effects import feature_quantiles
+from surgecast.plans.insights.queries import feature_quantiles_approx
 from surgecast.plans.quality.queries import weekly_storm_count_approx
 from surgecast.plans.statements import over_inputs, statement
 from surgecast.schemas import FEATURES
@@ -31,13 +33,17 @@ def test_weekly_counts_beyond_the_size_of_the_sketch(spark):
     assert_close_counts(tuples(weekly_intake(many)), [(utc("2026-08-03"), 120_000, 60_000, 60_000)])
 
 
-def test_feature_quantiles(spark, duck):
+@pytest.mark.parametrize("from_bronze", [False, True])
+def test_feature_quantiles(spark, data_dir, duck, from_bronze):
     exact = duck.sql(statement("training_rows")).to_arrow_table()
     rows = exact.to_pandas()
-    quantiles = tuples(feature_quantiles(spark.createDataFrame(exact).repartition(8)))
+    spread = spark.createDataFrame(exact).repartition(8)
+    quantiles = tuples(feature_quantiles_approx(spark, data_dir) if from_bronze else feature_quantiles(spread))
     assert len(quantiles) == 2 * len(FEATURES) * 5
+    # Features that Spark computes itself may differ from DuckDB's in their last bits.
+    noise = 1e-9 if from_bronze else 0
     for label, feature, percent, count, value in quantiles:
         values = rows[rows.label == label][feature].to_numpy()
-        assert count == len(values) and value in values
-        assert (values < value).sum() <= (percent / 100 + 0.005) * count + 1
-        assert (values <= value).sum() >= (percent / 100 - 0.005) * count - 1
+        assert count == len(values) and np.abs(values - value).min() <= noise
+        assert (values < value - noise).sum() <= (percent / 100 + 0.005) * count + 1
+        assert (values <= value + noise).sum() >= (percent / 100 - 0.005) * count - 1

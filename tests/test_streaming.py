@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from surgecast.lake.table import Table
 from surgecast.plans.statements import over_inputs, statement
+from surgecast.plans.streams.queries import stream_advisory_dedup
 from surgecast.plans.workspace import Workspace
 from surgecast.sources.inputs import Inputs
 from surgecast.streaming import prices, storms
@@ -79,6 +80,12 @@ def test_each_advisory_is_passed_on_once_as_one_of_its_copies(lake, duck, run_wi
     assert set(passed) <= set(copies)
 
 
+def test_the_advisory_query_passes_on_every_dated_advisory_once(spark, data_dir, duck):
+    sql = "SELECT DISTINCT storm_id, pub_date FROM decoded_advisories WHERE pub_date IS NOT NULL"
+    passed = stream_advisory_dedup(spark, data_dir).select("storm_id", "pub_date")
+    assert_same_table(passed, duck.sql(over_inputs(sql)).to_arrow_table())
+
+
 def test_current_storms(lake, duck, run_with_stops):
     run_with_stops("bronze_storms", lambda rows: storms.maintain_storms(lake, rows), lake.storms)
     assert_same_table(lake.storms.read(), duck.sql(statement("stream_storm_upsert")).to_arrow_table())
