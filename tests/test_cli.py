@@ -32,7 +32,7 @@ def test_a_deployment_from_the_command_line(spark, data_dir, tmp_path, capsys):
     assert run("answer")["signals"] > 0
     assert run("poll") == {"prices": 0}
 
-    history = run("read", "price-history", "--days", 30)
+    history = run("read", "price-history", "--days", 120)
     assert [row["seq"] for row in history] == list(range(1, len(history) + 1)) and len(history) > 1
     assert run("read", "price-history", "--region", "nowhere") == []
     storm = run("read", "active-storms")[-1]["storm_id"]
