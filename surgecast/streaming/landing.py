@@ -7,20 +7,24 @@ The logs are JSON Lines that say what the documents do not. A fetcher logs a doc
 moves the finished file into place, under a name that it never uses again. Files may stay for good.
 """
 
+import math
+import uuid
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from surgecast.lake.folders import staged
 from surgecast.lake.lakehouse import Lakehouse
 from surgecast.lake.table import Table
-from surgecast.operators.keyed import keep_greatest
+from surgecast.operators.keyed import keep_greatest, without_keys_of
 from surgecast.session import run_together
+from surgecast.sources.plain_files import file_names, with_bodies
 from surgecast.sources.price_service import response_prices
 from surgecast.sources.storm_feed import STORM_NAMESPACE, feed_advisories
-from surgecast.streaming.runner import drain
+
+_FILES_PER_TASK = 10_000
 
 
 class DocumentKind(NamedTuple):
@@ -38,19 +42,23 @@ PRICES = DocumentKind("prices", "json", "response_id bigint, series string, sour
 def _append_new_files(
     lake: Lakehouse, landing: str, kind: DocumentKind, bronze: Table, parse: Callable[[DataFrame], DataFrame]
 ) -> int:
-    folder = f"{landing.rstrip('/')}/{kind.folder}"
-    # Spark would otherwise ignore a late file that is a week older than the newest one seen.
-    files = lake.spark.readStream.option("maxFileAge", "36500d").text(f"{folder}/*.{kind.extension}", wholetext=True)
-    documents = files.select(F.col("_metadata.file_name").alias("file"), F.make_valid_utf8("value").alias("body"))
-    written = []
-
-    def write(rows: DataFrame, batch: str) -> None:
-        log = lake.spark.read.schema(f"file string, {kind.logged}").json(f"{folder}-log")
-        described = rows.join(keep_greatest(log, ["file"], ["fetched_at"]), "file", "left")
-        written.append(bronze.append(parse(described), batch))
-
-    drain(lake, f"landed_{kind.folder}", documents, write)
-    return sum(written)
+    """New files are first noted as a named batch, which bronze then takes at most once under the same name."""
+    spark, folder = lake.spark, f"{landing.rstrip('/')}/{kind.folder}"
+    noted = Table(spark, f"{lake.stream_checkpoints}/landed_{kind.folder}/files", "file string")
+    with staged(file_names(spark, folder, kind.extension), "landed") as landed:
+        new = without_keys_of(landed, noted.read_or_empty(), ["file"])
+        if not new.isEmpty():
+            noted.append(new, f"landed_{kind.folder}-{uuid.uuid4().hex}")
+
+    def append(batch: str) -> int:
+        files = noted.read_batch(batch)
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(files.count() / _FILES_PER_TASK))
+        log = spark.read.schema(f"file string, {kind.logged}").json(f"{folder}-log")
+        described = files.join(keep_greatest(log, ["file"], ["fetched_at"]), "file", "left")
+        return bronze.append(parse(with_bodies(described.repartition(tasks), folder)), batch)
+
+    appended = set(bronze.batches())
+    return sum(append(batch) for batch in noted.batches() if batch not in appended)
 
 
 def ingest_landing_folder(
