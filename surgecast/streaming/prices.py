@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from surgecast.lake.lakehouse import Lakehouse
+from surgecast.lake.task_size import small_tasks
 from surgecast.operators.cleaning import PRICE_KEY, first_prices
 from surgecast.sources.price_service import response_prices
 from surgecast.streaming.runner import drain, over_all_cores
@@ -24,6 +25,8 @@ def serve_first_prices(lake: Lakehouse, bronze: DataFrame) -> None:
     """
 
     def write(rows: DataFrame, batch: str) -> None:
-        lake.prices.insert_missing(first_prices(rows), PRICE_KEY, batch=batch)
+        # A micro-batch does not tell its files, so its splits size the shuffles.
+        with small_tasks(rows.sparkSession, rows.rdd.getNumPartitions()):
+            lake.prices.insert_missing(first_prices(rows), PRICE_KEY, batch=batch)
 
     drain(lake, "first_prices", bronze.drop("source_url"), write)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from surgecast.lake.lakehouse import Lakehouse
+from surgecast.lake.task_size import small_tasks
 
 
 def drain(
@@ -21,17 +22,18 @@ def drain(
         query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         write(rows, f"{name}-{query_id}-{number}")
 
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{lake.stream_checkpoints}/{name}")
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with small_tasks(stream.sparkSession):
+        query = (
+            stream.writeStream.outputMode(mode)
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", f"{lake.stream_checkpoints}/{name}")
+            .trigger(availableNow=True)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def over_all_cores(documents: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from surgecast.lake.folders import stream_files
 from surgecast.lake.table import Table
 from surgecast.lake.task_size import small_tasks
+from surgecast.streaming.runner import drain
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -34,3 +36,9 @@ def test_smaller_settings_hold_and_all_come_back_after_a_failure(spark, settings
             assert (spark.conf.get(SPLIT), spark.conf.get(PARTITIONS)) == ("65536", "500")
         raise InterruptedError
     assert (spark.conf.get(SPLIT), spark.conf.get(PARTITIONS, None)) == ("64k", None)
+
+
+def test_a_stream_reads_dense_files_in_small_splits(spark, lake, files):
+    stream, splits = stream_files(spark, files, "id long"), []
+    drain(lake, "dense", stream, lambda rows, _: splits.append(rows.rdd.getNumPartitions()))
+    assert splits == [6]
