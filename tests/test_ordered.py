@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from surgecast.operators import ordered
 from surgecast.operators.keyed import keep_greatest
 from surgecast.operators.ordered import Ordering, with_global_index, with_look_back, with_row_number, with_running
 from surgecast.session import small_frame
@@ -78,3 +79,15 @@ def test_the_greatest_row_is_kept_whole_with_null_least_and_nan_greatest(spark):
     records += [("a", None, "z"), ("a", NAN, "b"), ("a", NAN, "é"), ("a", 9.0, "z")]
     kept = keep_greatest(small_frame(spark, records, "key string, rank double, note string"), ["key"], ["rank"])
     assert tuples(kept, "key", "note") == [(None, None), ("a", "é")]
+
+
+@pytest.mark.parametrize(("whole_group_rows", "is_sliced"), [(50, True), (200, True), (1000, False)])
+def test_stored_rows_are_sliced_only_where_groups_are_crowded(rows, monkeypatch, capsys, whole_group_rows, is_sliced):
+    def columns(window):
+        return {"far": F.lag("id", 6).over(window)}
+
+    monkeypatch.setattr(ordered, "_WHOLE_GROUP_ROWS", whole_group_rows)
+    result = with_look_back(rows, ordering(None), 6, columns, stored=True)
+    result.explain()
+    assert (capsys.readouterr().out.count("Exchange") > 1) == is_sliced
+    assert_same_table(result, rows.withColumns(columns(whole_group())))
