@@ -8,6 +8,7 @@ import pytest
 
 from surgecast import schemas
 from surgecast.jobs.gold import build_gold, refresh_gold
+from surgecast.jobs.publish import publish_tables
 from surgecast.jobs.silver import stamped
 from surgecast.lake.layout import Layout, years_of_weeks
 from surgecast.lake.table import Table
@@ -97,3 +98,15 @@ def test_one_new_price_rewrites_only_the_years_that_it_changes_and_equals_a_rebu
     merged = tuples(lake.gold_features.read())
     build_gold(lake)
     assert merged == tuples(lake.gold_features.read())
+
+
+def test_building_gold_and_publishing_do_not_shuffle_prices_by_year_again(spark, lake, monkeypatch):
+    rows = [(1, str(day), "s", "coast", "regular", 2.0, "url", NOON) for day in (EARLY, LATE)]
+    lake.silver_storms.replace(lake.silver_storms.read_or_empty())
+    lake.silver_prices.replace(stamped(valid_prices(small_frame(spark, rows, schemas.BRONZE_PRICES))))
+    shuffled_by = []
+    monkeypatch.setattr(Layout, "dealt", lambda layout, rows: shuffled_by.append(layout.time) or rows)
+    build_gold(lake)
+    publish_tables(lake, NOON)
+    assert "period" not in shuffled_by
+    assert years(files(lake.gold_features)) == years(files(lake.prices)) == {2001, 2026}
