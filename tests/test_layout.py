@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from surgecast import schemas
+from surgecast.jobs import gold as gold_jobs
 from surgecast.jobs.gold import build_gold, refresh_gold
 from surgecast.jobs.publish import publish_tables
 from surgecast.jobs.silver import stamped
@@ -110,3 +111,23 @@ def test_building_gold_and_publishing_do_not_shuffle_prices_by_year_again(spark,
     publish_tables(lake, NOON)
     assert "period" not in shuffled_by
     assert years(files(lake.gold_features)) == years(files(lake.prices)) == {2001, 2026}
+
+
+def test_a_refresh_recomputes_only_the_ends_of_markets_even_if_a_price_changes_market(spark, lake, monkeypatch):
+    def prices(rows: list[tuple], at):
+        bronze = [(1, f"2026-01-{day:02d}", name, region, "regular", usd, "url", at) for name, region, day, usd in rows]
+        return small_frame(spark, bronze, schemas.BRONZE_PRICES)
+
+    history = [(name, name, day, float(day)) for name in ("east", "west") for day in range(1, 31)]
+    lake.silver_storms.replace(lake.silver_storms.read_or_empty())
+    lake.silver_prices.replace(stamped(valid_prices(prices(history, utc("2026-02-01")))))
+    build_gold(lake)
+    counts, trends = [], gold_jobs.price_trends
+    monkeypatch.setattr(gold_jobs, "price_trends", lambda rows, **how: counts.append(rows.count()) or trends(rows, **how))
+
+    changes = refresh_gold(lake, lake.bronze_storms.read_or_empty(), prices([("east", "west", 29, 64.0)], NOON), NOON)
+    assert counts == [2 * (6 + 2)]
+    assert tuples(changes, "series", "price_usd", "label", "old_label") == [("east", 64.0, 1, 1), ("west", 29.0, 0, 1)]
+    merged = tuples(lake.gold_features.read())
+    build_gold(lake)
+    assert merged == tuples(lake.gold_features.read())
