@@ -19,7 +19,7 @@ def labelled_rows(gold: DataFrame, horizon: int = 0) -> DataFrame:
     spikes instead of predicting them. A horizon of 1 or more makes it a true forecast.
     """
     if horizon:
-        gold = with_future_label(gold, horizon).withColumn("label", F.col("next_label"))
+        gold = with_future_label(gold, horizon, stored=True).withColumn("label", F.col("next_label"))
     return complete_rows(gold)
 
 

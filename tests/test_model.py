@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from surgecast.jobs import scheduled, signals, training
 from surgecast.lake.lakehouse import Lakehouse
 from surgecast.model import splits
-from surgecast.model.backtest import mean_quality, walk_forward
+from surgecast.model.backtest import labelled_rows, mean_quality, walk_forward
 from surgecast.model.classifier import Boosting, fit_classifier, metrics_by_tree_count, with_probability, with_signal
 from surgecast.model.metrics import classification_metrics
 from surgecast.operators.features import complete_rows
@@ -246,3 +246,8 @@ def test_the_forecast_improves_as_trees_are_added(spark, data_root):
     curve = dict(tuples(queries.next_week_round_curve(spark, str(data_root / "sf0.01")), "trees", "auc"))
     assert list(curve) == list(range(1, 201))
     assert curve[1] < curve[200] and 0.75 <= curve[200] <= 0.98
+
+
+def test_labelling_by_the_next_period_shuffles_gold_once(deployed, capsys):
+    labelled_rows(deployed.gold_features.read(), horizon=1).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
