@@ -3,8 +3,9 @@
 Documents with the same shingle set become one node. Each bucket then compares its members with one
 centre, so candidates grow with the number of members and not with its square. A star can miss a link
 between two other members, so buckets that still span several components are taken up again: members
-that provably cannot link any more leave, and new centres are chosen among the rest. In the end, any two
-similar documents that share a bucket are in one component.
+that provably cannot link any more leave, and new centres are chosen among the rest. Those that still remain
+are paired by their rarest shingles. In the end, any two similar documents that share a bucket are in one
+component.
 """
 
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgecast.functions.once import computed_once
@@ -94,6 +95,11 @@ def _across_components(rows: DataFrame, key: str, **values: tuple) -> DataFrame:
     return with_group_values(rows, key, "node", _COMPONENT_RANGE | values, having=spans).drop(*_COMPONENT_RANGE)
 
 
+def _shingle_rows(members: DataFrame, sets: DataFrame) -> DataFrame:
+    nodes = sets.join(members.select("node", "component").distinct(), "node")
+    return nodes.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+
+
 def _unsettled(stars: DataFrame, components: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The members, other than centres, that might still link their bucket's components.
 
@@ -103,8 +109,7 @@ def _unsettled(stars: DataFrame, components: DataFrame, sets: DataFrame, similar
     """
     others = _with_component(stars.where(F.col("node") != F.col("centre")).select("bucket", "node"), components)
     with staged(_across_components(others, "bucket"), "members") as members:
-        nodes = sets.join(members.select("node", "component").distinct(), "node")
-        shingles = nodes.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        shingles = _shingle_rows(members, sets)
         overlaps = _across_components(shingles, "shingle").groupBy("node", "size").agg(F.count("*").alias("shared"))
         size, shared = F.col("size"), F.col("shared")
         with staged(overlaps.where(similarity.allows(shared, size, shared)), "overlaps") as hopeful:
@@ -119,18 +124,39 @@ def _stars_around_most_typical(members: DataFrame) -> DataFrame:
     return ranked.select("bucket", "node", F.col("typical.node").alias("centre"))
 
 
-def _stars_around_outsiders(members: DataFrame) -> DataFrame:
-    """Every member outside its bucket's main component is a centre, which leaves no pair undecided."""
-    sizes = members.groupBy("bucket", "component").count()
-    main = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).component.alias("component"))
-    outsiders = members.join(main, ["bucket", "component"], "left_anti").select("bucket", "node", "component")
-    met = members.join(outsiders.toDF("bucket", "centre", "own"), "bucket").where(F.col("component") != F.col("own"))
-    return met.select(F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre"))
+def _rarest_shingles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles of each member that can be the rarest one it shares with a similar set of another component.
+
+    Two sets whose rarest common shingle is a given one have at most its ``reach`` in common: that
+    shingle and the more frequent ones. So the text that many near copies share drops out, except
+    in those copies that are complete enough to be similar by it alone.
+    """
+    shared = _across_components(_shingle_rows(members, sets), "shingle", holders=(F.sum, F.lit(1)))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    ranked = shared.withColumn("reach", F.row_number().over(commonest_first).cast("long"))
+    size, reach = F.col("size"), F.col("reach")
+    with staged(ranked.where(similarity.allows(reach, size, reach)), "prefixes") as prefixes:
+        left = _across_components(prefixes, "shingle", smallest=(F.min, "size"))
+        able = left.where(similarity.allows(reach, size, F.col("smallest")))
+        return materialize(able.select("shingle", "node", "component", "size", "reach"), "rarest")
+
+
+def _pairs_by_rarest_shingles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every holder of a rare shingle outside its main component meets the others, which leaves no pair undecided."""
+    holders = _rarest_shingles(members, sets, similarity)
+    sizes = holders.groupBy("shingle", "component").count()
+    main = sizes.groupBy("shingle").agg(F.max(F.struct("count", "component")).component.alias("component"))
+    outsiders = holders.join(main, ["shingle", "component"], "left_anti").select(holders.columns)
+    met = holders.join(outsiders.toDF("shingle", "centre", "own", "centre_size", "centre_reach"), "shingle")
+    may_link = similarity.allows(F.least("reach", "centre_reach"), F.col("size"), F.col("centre_size"))
+    pairs = met.where((F.col("component") != F.col("own")) & may_link)
+    return pairs.select(F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre"))
 
 
 def _components(stars: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     components = connected_components(_confirmed(stars, sets, similarity))
-    for next_stars in (_stars_around_most_typical, _stars_around_outsiders):
+    remaining_pairs = partial(_pairs_by_rarest_shingles, sets=sets, similarity=similarity)
+    for next_stars in (_stars_around_most_typical, remaining_pairs):
         release_shuffles(stars.sparkSession)
         members = _unsettled(stars, components, sets, similarity)
         if members.isEmpty():

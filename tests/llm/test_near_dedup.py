@@ -84,6 +84,29 @@ def test_candidates_stay_linear_for_many_near_copies_and_a_common_passage(spark,
     assert sum(counts) < 12 * len(texts)
 
 
+def test_copies_that_just_miss_the_threshold_are_not_compared_with_the_whole_group(spark, monkeypatch):
+    chance, original = random.Random(6), [f"w{place}" for place in range(90)]
+
+    def edited(new_words: list[str]) -> str:
+        return " ".join([*chance.sample(original, len(original) - len(new_words)), *new_words])
+
+    close = [edited([f"c{copy}"]) for copy in range(200)]
+    # Each shares its new words with others, so counting the words that occur elsewhere rules none out.
+    far = [edited([f"f{chance.randrange(600)}" for _ in range(12)]) for _ in range(200)]
+    texts = dict(enumerate([*close, *far]))
+    counts, confirm = [], near_dedup._confirmed
+
+    def counting(candidates, *others):
+        counts.append(candidates.select("node", "centre").distinct().count())
+        return confirm(candidates, *others)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    found = find_near_copies(documents(spark, list(texts.items())), Similarity(shingle_words=1))
+    assert listed(found) == brute_force(texts, 1)
+    # The two steps before the last compare a member with one centre per bucket.
+    assert len(counts) == 3 and counts[-1] < 10 * len(texts)
+
+
 def test_the_threshold_is_inclusive_and_odd_rows_have_their_stated_results(spark):
     words = prose(5, 104).split()
     rows = [(None, " ".join(words)), (1, " ".join(words[:84])), (2, " ".join(words[21:])), (3, None), (4, " "), (5, "Hi  there")]
