@@ -60,7 +60,9 @@ class DigestIndex:
     def unseen(self, digests: DataFrame, entries: DataFrame) -> DataFrame:
         """One row for each digest that ``entries`` lack, with its largest ``doc_id`` as ``keep_id``."""
         distinct = digests.groupBy("digest").agg(F.max("doc_id").cast("long").alias("keep_id"))
-        return distinct.repartition(self.buckets, "digest").join(entries, "digest", "left_anti")
+        # Spark would move the join below a bare repartition and shuffle the index. It stays above an aggregate.
+        bucketed = distinct.repartition(self.buckets, "digest").groupBy("digest").agg(F.max("keep_id").alias("keep_id"))
+        return bucketed.join(entries, "digest", "left_anti")
 
     def add(self, digests: DataFrame) -> None:
         """Append what is new among rows of ``doc_id`` and ``digest``, as one segment."""
