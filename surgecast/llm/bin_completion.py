@@ -4,6 +4,8 @@ from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
+import numpy as np
+
 Bin = tuple[int, ...]
 
 
@@ -21,7 +23,7 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[Bin]:
     return list(map(tuple, bins))
 
 
-def lower_bound(lengths: Sequence[int], capacity: int) -> int:
+def _bound_by_waste(lengths: Sequence[int], capacity: int) -> int:
     """Bins needed even if short lengths could be split: the room beside a long one that none fit into is waste."""
     short = sorted((length for length in lengths if 2 * length <= capacity), reverse=True)
     waste = spare = 0
@@ -33,6 +35,22 @@ def lower_bound(lengths: Sequence[int], capacity: int) -> int:
     return -(-(sum(lengths) + waste) // capacity)
 
 
+def _bound_by_slots(lengths: Sequence[int], capacity: int) -> int:
+    """Bins needed when room is counted in slots of one short length. A long one takes all that it leaves no room for."""
+    distinct, counts = np.unique(np.array(lengths, np.int64), return_counts=True)
+    is_long, bound = 2 * distinct > capacity, 0
+    for slot in distinct[~is_long].tolist():
+        slots = capacity // slot
+        taken = np.where(is_long, slots - (capacity - distinct) // slot, distinct // slot)
+        bound = max(bound, -(-int(taken @ counts) // slots))
+    return bound
+
+
+def lower_bound(lengths: Sequence[int], capacity: int) -> int:
+    """A number of bins that no packing can do without."""
+    return max(_bound_by_waste(lengths, capacity), _bound_by_slots(lengths, capacity))
+
+
 class _Stock:
     """The lengths that are not packed yet."""
 
