@@ -109,6 +109,20 @@ def test_the_holdout_is_exact_even_when_its_search_takes_several_passes(spark, m
     assert held_out == sorted(by_digest[: (count + 4) // 5])
 
 
+def test_the_holdout_of_many_rows_reads_them_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1_000_000).selectExpr("string(id) AS series", "date'2026-08-03' AS period")
+    split = splits.holdout(rows.mapInArrow(counted, rows.schema))
+    assert reads.value == split.rows == 1_000_000
+    assert rows.where(split.is_test).count() == split.test_rows == 200_000
+
+
 def test_a_fit_does_not_depend_on_how_its_rows_are_stored_and_can_be_cut_short(spark):
     rows = made_up_rows(spark, [0, 0, 1] * 100)
     model = fit_classifier(rows, FEW_TREES)
