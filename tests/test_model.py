@@ -2,6 +2,7 @@
 
 import hashlib
 import shutil
+import threading
 from datetime import date, timedelta
 from urllib.parse import urlparse
 
@@ -216,6 +217,21 @@ def test_the_saved_model_outlives_a_failed_save_and_a_retraining_without_data(sp
     assert lake.model.load().uid == model.uid
 
 
+def test_a_storm_response_publishes_while_it_trains(spark, lake, data_dir, monkeypatch):
+    both = threading.Barrier(2, timeout=30)
+
+    def meet(*_):
+        both.wait()
+        return training.TrainingReport(10, 2, 1.0, 1.0)
+
+    monkeypatch.setattr(scheduled, "watch_slots", lambda _: small_frame(spark, [(True,)], "triggered boolean"))
+    for step in ("ingest_landed", "rebuild_features", "record_market_signals"):
+        monkeypatch.setattr(scheduled, step, lambda *_, **__: 3)
+    for step in ("publish_tables", "train_model"):
+        monkeypatch.setattr(scheduled, step, meet)
+    assert scheduled.respond_to_storm(lake, Inputs(spark, data_dir), utc("2026-08-04 06:00")) == (True, 10, 1.0, 3)
+
+
 def test_the_backtest_skips_one_class_folds_and_never_trains_on_the_future(spark):
     calm, mixed = [0] * 10, [0, 1] * 5
     folds = walk_forward(made_up_rows(spark, calm + mixed + calm + mixed + [1, 1]), folds=3, boosting=FEW_TREES).cache()
