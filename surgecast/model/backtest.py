@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from surgecast.model.classifier import BACKTEST, Boosting, fit_classifier, with_probability
 from surgecast.model.metrics import classification_metrics
-from surgecast.model.splits import FOLDS, time_folds
+from surgecast.model.splits import FOLDS, time_blocks
 from surgecast.operators.features import complete_rows, with_future_label
 from surgecast.session import run_together, small_frame
 
@@ -26,24 +26,26 @@ def labelled_rows(gold: DataFrame, horizon: int = 0) -> DataFrame:
 def walk_forward(rows: DataFrame, folds: int = FOLDS, boosting: Boosting = BACKTEST) -> DataFrame:
     """One row of counts and metrics per fold, skipping folds whose test rows lack a class.
 
-    The folds are independent of each other and are fitted at the same time.
+    The folds are independent of each other and are fitted at the same time. Each reads the rows again,
+    so they should come from a stored table.
     """
     spark = rows.sparkSession
-    assigned = time_folds(rows, folds).withColumnRenamed("test_fold", "fold")
+    assigned, size = time_blocks(rows, folds)
+    block = F.col("block")
     usable = (
-        assigned.where("fold IS NOT NULL")
-        .groupBy("fold", "train_rows")
+        assigned.where(block.between(1, folds))
+        .groupBy("block")
         .agg((F.min("label") < F.max("label")).alias("has_both_classes"))
         .where("has_both_classes")
         .collect()
     )
 
-    def score_fold(fold: int, train_rows: int) -> DataFrame:
-        model = fit_classifier(assigned.where(F.col("row_index") < train_rows), boosting)
-        scored = with_probability(assigned.where(F.col("fold") == fold), model)
-        return scored.select("fold", "train_rows", "label", "probability")
+    def score_fold(tested: int) -> DataFrame:
+        model = fit_classifier(assigned.where(block < tested), boosting)
+        scored = with_probability(assigned.where(block == tested), model)
+        return scored.select(block - 1, F.lit(tested * size).cast("bigint"), "label", "probability")
 
-    by_fold = run_together(spark, {row.fold: partial(score_fold, row.fold, row.train_rows) for row in usable})
+    by_fold = run_together(spark, {row.block: partial(score_fold, row.block) for row in usable})
     nothing = small_frame(spark, [], "fold int, train_rows bigint, label int, probability double")
     metrics = classification_metrics(reduce(DataFrame.union, by_fold.values(), nothing), ["fold", "train_rows"])
     return metrics.withColumnsRenamed({"rows": "test_rows", "positives": "test_positives"}).drop("f1")

@@ -239,6 +239,18 @@ def test_the_backtest_skips_one_class_folds_and_never_trains_on_the_future(spark
     assert tuples(folds.where("fold = 0"), "buys", "auc", "precision", "recall") == [(0, 0.5, 0, 0)]
 
 
+@pytest.mark.parametrize(("count", "per_week", "most_sorted"), [(203, 5, 30), (36, 6, 30), (40, 25, 40), (11, 1, 6)])
+def test_blocks_are_those_of_a_whole_sort_though_few_weeks_are_sorted(spark, monkeypatch, count, per_week, most_sorted):
+    weeks = [None, *(utc("1969-12-01") + timedelta(weeks=n) for n in range(count))]
+    records = [(weeks[n // per_week], "r", "g", None, f"{n:03d}") for n in reversed(range(count))]
+    rows = small_frame(spark, records, "week timestamp, region string, grade string, period date, series string")
+    counts, index = [], splits.with_global_index
+    monkeypatch.setattr(splits, "with_global_index", lambda some, *how: counts.append(some.count()) or index(some, *how))
+    assigned, size = splits.time_blocks(rows)
+    assert size == count // 6 and sum(counts) <= most_sorted
+    assert tuples(assigned, "series", "block") == [(f"{n:03d}", min(n // size, 6)) for n in range(count)]
+
+
 def test_too_few_rows_give_no_folds_and_no_summary(spark):
     assert mean_quality(walk_forward(made_up_rows(spark, [0, 1, 0, 1, 0]))).isEmpty()
 
