@@ -293,3 +293,11 @@ def test_the_forecast_improves_as_trees_are_added(spark, data_root):
 def test_labelling_by_the_next_period_shuffles_gold_once(deployed, capsys):
     labelled_rows(deployed.gold_features.read(), horizon=1).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_the_folds_of_a_forecast_read_its_labels_without_a_shuffle(deployed, monkeypatch, capsys):
+    monkeypatch.setattr(training, "walk_forward", lambda rows, *_: rows)
+    rows = training.backtest(deployed, horizon=1)
+    rows.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_same_table(rows, labelled_rows(deployed.gold_features.read(), horizon=1))
