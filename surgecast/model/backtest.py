@@ -42,7 +42,7 @@ def walk_forward(rows: DataFrame, folds: int = FOLDS, boosting: Boosting = BACKT
 
     def score_fold(tested: int) -> DataFrame:
         model = fit_classifier(assigned.where(block < tested), boosting)
-        scored = with_probability(assigned.where(block == tested), model)
+        scored = with_probability(assigned.where(block == tested), model, stored=True)
         return scored.select(block - 1, F.lit(tested * size).cast("bigint"), "label", "probability")
 
     by_fold = run_together(spark, {row.block: partial(score_fold, row.block) for row in usable})

@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 
 from surgecast.jobs import scheduled, signals, training
 from surgecast.lake.lakehouse import Lakehouse
-from surgecast.model import splits
+from surgecast.model import classifier, splits
 from surgecast.model.backtest import labelled_rows, mean_quality, walk_forward
 from surgecast.model.classifier import Boosting, fit_classifier, metrics_by_tree_count, with_probability, with_signal
 from surgecast.model.metrics import classification_metrics
@@ -152,6 +152,15 @@ def test_the_reloaded_model_gives_the_same_probabilities(trained):
     assert tuples(with_probability(held_out, model), *scores.columns) == tuples(scores)
 
 
+@pytest.mark.parametrize("broadcast_scores", [0, 1_000_000])
+def test_stored_rows_look_up_the_scores_that_the_trees_would_give_them(trained, monkeypatch, broadcast_scores):
+    monkeypatch.setattr(classifier, "_BROADCAST_SCORES", broadcast_scores)
+    lake, _ = trained
+    rows, model = complete_rows(lake.gold_features.read()), lake.model.load()
+    twice, columns = rows.union(rows), ("series", "period", "probability")
+    assert tuples(with_probability(twice, model, stored=True), *columns) == tuples(with_probability(twice, model), *columns)
+
+
 def test_training_again_replaces_the_model_and_ends_the_curve(spark, data_dir, deployed):
     scores = queries.train_spike_model(spark, data_dir, FEW_TREES)
     ((auc,),) = tuples(scores.select("auc").distinct())
