@@ -134,6 +134,14 @@ def test_a_fit_does_not_depend_on_how_its_rows_are_stored_and_can_be_cut_short(s
     assert curve[4] == pytest.approx(pairwise_auc(with_probability(rows, model)))
 
 
+def test_the_curve_routes_rows_with_equal_bins_as_one_and_counts_them_all(spark, monkeypatch):
+    rows = made_up_rows(spark, [0, 0, 1] * 10)
+    counts, spread = [], classifier._spread
+    monkeypatch.setattr(classifier, "_spread", lambda cells: counts.append(cells.count()) or spread(cells))
+    curve = metrics_by_tree_count(rows.crossJoin(spark.range(7)), fit_classifier(rows, FEW_TREES))
+    assert counts == [30] and tuples(curve, "rows", "positives") == [(210, 70)] * FEW_TREES.trees
+
+
 def test_the_production_model_is_accurate_on_held_out_rows(trained, duck):
     lake, report = trained
     scores = lake.holdout_scores.read()
