@@ -11,6 +11,7 @@ from surgecast.jobs import gold as gold_jobs
 from surgecast.jobs.gold import build_gold, refresh_gold
 from surgecast.jobs.publish import publish_tables
 from surgecast.jobs.silver import stamped
+from surgecast.lake import table as tables
 from surgecast.lake.layout import Layout, years_of_weeks
 from surgecast.lake.table import Table
 from surgecast.operators.cleaning import valid_prices
@@ -57,6 +58,17 @@ def test_keys_without_the_time_are_matched_across_years(table, frame):
     assert tuples(table.read()) == [("a", LATE, 3)]
 
 
+@pytest.mark.parametrize(("nulls_equal", "values"), [(False, [1, 2, 4, 5]), (True, [1, 2, 5])])
+def test_many_new_rows_meet_the_stored_keys_in_one_merge(table, frame, monkeypatch, capsys, nulls_equal, values):
+    table.replace(frame(("a", LATE, 1), ("a", None, 2)))
+    append = table.append
+    monkeypatch.setattr(tables, "_BROADCAST_KEYS", 2)
+    monkeypatch.setattr(table, "append", lambda rows, batch: rows.explain() or append(rows, batch))
+    table.insert_missing(frame(("a", LATE, 3), ("a", None, 4), ("b", LATE, 5)), KEYS, nulls_equal=nulls_equal)
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == ["SortMergeJoin"]
+    assert tuples(table.read(), "value") == [(value,) for value in values]
+
+
 def test_a_year_can_be_emptied_and_an_unfinished_rewrite_is_not_seen(table, frame):
     assert table.append(frame(), batch="none") == 0 and table.read().isEmpty() and table.read_batch("none").isEmpty()
     table.append(frame(("a", EARLY, 1), ("a", LATE, 2)))
