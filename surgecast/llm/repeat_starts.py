@@ -23,9 +23,14 @@ from surgecast.llm.tasks import chunk_bounds, map_partitions, release_shuffles
 # How many stretches compete for the minimizer of a window, pass by pass. A run is about half as long.
 SPANS = (128, 12, 1)
 
+# A suspect run is one number, its start above so many bits for its windows. Structs are far slower to collect.
+WINDOW_BITS = 32
+
 _RUNS = "minimizer long, context long, doc long, start int, windows int"
 # The hashes of so many bytes fit the processor's cache.
 _HASHED_AT_ONCE = 1 << 16
+# The bitmap of wanted minimizers has at most so many 64-bit words, whatever the size of the corpus.
+_BITMAP_WORDS = 1 << 19
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -61,7 +66,7 @@ def _runs(regions: Ragged, length: int, span: int) -> tuple[np.ndarray, ...]:
 def _suspect_regions(suspects: pa.Array, last_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, first window and end of each stretch of adjoining suspect runs that lies within its text."""
     rows = suspects.value_parent_indices().to_numpy()
-    starts, windows = (field.to_numpy() for field in suspects.flatten().flatten())
+    starts, windows = np.divmod(suspects.flatten().to_numpy(), 1 << WINDOW_BITS)
     ends = np.minimum(starts + windows, last_starts[rows] + 1)
     rows, starts, ends = (values[starts < ends] for values in (rows, starts, ends))
     is_apart = np.ones(len(rows) + 1, bool)
@@ -85,22 +90,35 @@ def _run_rows(batches: Iterator[pa.RecordBatch], length: int, span: int) -> Iter
 
 def every_window() -> Column:
     """The ``suspects`` of a text that has not been sieved yet."""
-    return F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("windows")))
+    return F.array(F.octet_length("text").cast("long"))
+
+
+def _screened(runs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All runs with a ``wanted`` minimizer, and the few others that share its bit in a broadcast bitmap."""
+    slot = F.xxhash64("minimizer")
+    word = F.pmod(F.shiftright(slot, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return runs.join(F.broadcast(bitmap), (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
 
 
 def sieve(texts: DataFrame, length: int, span: int) -> DataFrame:
     """For rows of ``doc, text, suspects``: the ``doc`` and ``suspects``, runs of ``start, windows``, that remain.
 
-    Only hashes are shuffled. A common minimizer is combined before its shuffle, and Spark splits its
-    side of the semi-join. A null context stands for the start of a text, which equals no other context.
+    Only hashes are shuffled, and most runs are screened out before the semi-join. A common minimizer is
+    combined before its shuffle, and Spark splits its side of that join. A null context stands for the
+    start of a text, which equals no other context.
     """
     hashed = map_partitions(texts.select("doc", "text", "suspects"), partial(_run_rows, length=length, span=min(span, length)), _RUNS)
     varies = (F.count("context") < F.count("*")) | (F.min("context") < F.max("context"))
     with staged(hashed, "runs") as runs:
+        release_shuffles(texts.sparkSession)
         tested = runs.groupBy("minimizer").agg(((F.count("*") > 1) & varies).alias("is_diverse"))
         with staged(tested.where("is_diverse").select("minimizer"), "minimizers") as diverse:
             release_shuffles(texts.sparkSession)
-            suspects = F.sort_array(F.collect_set(F.struct("start", "windows"))).alias("suspects")
-            remaining = materialize(runs.join(diverse, "minimizer", "left_semi").groupBy("doc").agg(suspects), "suspects")
+            run = F.shiftleft(F.col("start").cast("long"), WINDOW_BITS) + F.col("windows")
+            suspects = F.sort_array(F.collect_set(run)).alias("suspects")
+            kept = _screened(runs, diverse).join(diverse, "minimizer", "left_semi")
+            remaining = materialize(kept.groupBy("doc").agg(suspects), "suspects")
     release_shuffles(texts.sparkSession)
     return remaining

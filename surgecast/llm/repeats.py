@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from surgecast.lake.folders import materialize, staged
 from surgecast.llm.columns import row_key, whole_text
-from surgecast.llm.repeat_starts import SPANS, every_window, sieve
-from surgecast.llm.suffix_array import Level, build_level
+from surgecast.llm.repeat_starts import SPANS, WINDOW_BITS, every_window, sieve
+from surgecast.llm.suffix_array import TEXT_CODEC, Level, build_level
 from surgecast.llm.tasks import release_shuffles
 
 MIN_REPEAT_BYTES = 200
@@ -34,14 +34,14 @@ def _starts(suspects: DataFrame, relay_bytes: int) -> DataFrame:
     within that tail. The window there is part of the repeat, so every occurrence has that start too.
     It ``takes_over`` by counting as left-diverse, and only the last of such a chain is followed to its end.
     """
+    start = F.shiftright("run", WINDOW_BITS)
 
-    def described(run: Column, place: Column) -> Column:
-        def is_near(step: int) -> Column:
-            return F.coalesce(F.abs(F.get("suspects", place + step).start - run.start) <= relay_bytes, F.lit(False))
+    def is_near(step: int) -> Column:
+        other = F.shiftright(F.get("suspects", F.col("place") + step), WINDOW_BITS)
+        return F.coalesce(F.abs(other - start) <= relay_bytes, F.lit(False))
 
-        return F.struct(run.start.alias("start"), is_near(-1).alias("takes_over"), is_near(1).alias("hands_over"))
-
-    return suspects.select("doc", F.inline(F.transform("suspects", described)))
+    runs = suspects.select("doc", "suspects", F.posexplode("suspects").alias("place", "run"))
+    return runs.select("doc", start.alias("start"), is_near(-1).alias("takes_over"), is_near(1).alias("hands_over"))
 
 
 def _levels(docs: DataFrame, min_bytes: int, *, relay: bool) -> tuple[Sequence[Level], DataFrame]:
@@ -51,7 +51,8 @@ def _levels(docs: DataFrame, min_bytes: int, *, relay: bool) -> tuple[Sequence[L
     corpus = docs.select(row_key().alias("key"), whole_text().alias("text")).withColumn("doc", F.xxhash64("key"))
     suspects = sieve(corpus.withColumn("suspects", every_window()), min_bytes, SPANS[0])
     # Only the texts that the first pass leaves are read again. Their numbers tell even repeated rows apart.
-    with staged(corpus.join(suspects, "doc").withColumn("doc", F.monotonically_increasing_id()), "texts") as sieved:
+    numbered = corpus.join(suspects, "doc").withColumn("doc", F.monotonically_increasing_id())
+    with staged(numbered, "texts", TEXT_CODEC) as sieved:
         release_shuffles(docs.sparkSession)
         texts = sieved.drop("suspects")
         for span in SPANS[1:]:
@@ -61,7 +62,7 @@ def _levels(docs: DataFrame, min_bytes: int, *, relay: bool) -> tuple[Sequence[L
         known = _starts(suspects, first_tail if relay else 0).withColumn("length", F.lit(min_bytes))
         levels: list[Level] = []
         while not levels or not known.isEmpty():
-            levels.append(build_level(texts, known, first_tail * _TAIL_GROWTH ** len(levels)))
+            levels.append(build_level(texts, known, first_tail * _TAIL_GROWTH ** len(levels), not relay))
             known = levels[-1].suffixes.where("is_open AND NOT hands_over")
         return levels, materialize(texts.select("doc", "key"), "keys")
 
@@ -85,9 +86,9 @@ def _merged_spans(covered: DataFrame) -> DataFrame:
     """Per ``doc``, the ordered ``spans`` into which its overlapping or adjoining ranges merge."""
     in_order = Window.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = covered.withColumn("after_gap", F.col("start") > reached)
-    numbered = marked.withColumn("span", F.count_if("after_gap").over(in_order))
-    spans = numbered.groupBy("doc", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    last = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    openers = covered.withColumns({"reached": reached, "last": last}).where("reached IS NULL OR start > reached")
+    spans = openers.select("doc", "start", F.coalesce(F.lead("reached").over(in_order), "last").alias("end"))
     return spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
@@ -110,6 +111,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFr
     final = longest.where("NOT is_open OR (is_open AND hands_over)")
     covered = final.select("doc", "start", (F.col("start") + F.col("length")).alias("end"))
     spans = materialize(_merged_spans(covered).join(keys, "doc").select("key", "spans").distinct(), "spans")
+    release_shuffles(docs.sparkSession)
     contents = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("content"))
     marked = contents.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
     kept = _without(F.col("content"), F.col("spans"))

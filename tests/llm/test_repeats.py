@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from surgecast.llm import queries, repeats
+from surgecast.llm import queries, repeat_starts, repeats
 from surgecast.llm.interval_tree import DIVERSE, Group, Suffix, read_suffixes, scan
 from surgecast.llm.repeats import maximal_repeats, remove_repeats
 from tests.llm.corpora import documents, listed, prose
@@ -107,5 +108,21 @@ def test_near_copies_are_cut_exactly_though_few_of_their_repeats_are_followed_to
     assert 10 * built[1].suffixes.count() < built[0].suffixes.count()
 
 
+@pytest.mark.parametrize(("words", "most"), [(1 << 19, 210), (1, 20_000)])
+def test_screening_keeps_every_wanted_run_even_if_the_bitmap_is_full(spark, monkeypatch, words, most):
+    monkeypatch.setattr(repeat_starts, "_BITMAP_WORDS", words)
+    runs = spark.range(-10_000, 10_000).toDF("minimizer")
+    kept = [minimizer for (minimizer,) in listed(repeat_starts._screened(runs, runs.where("minimizer % 100 = 0")))]
+    assert set(range(-10_000, 10_000, 100)) <= set(kept) and len(kept) <= most
+
+
+def test_texts_are_kept_tightly_compressed_while_their_suffixes_are_sorted(spark, monkeypatch):
+    files, build = [], repeats.build_level
+    monkeypatch.setattr(repeats, "build_level", lambda texts, *rest: files.extend(texts.inputFiles()) or build(texts, *rest))
+    passage = prose(9, 60)[:210]
+    assert listed(remove_repeats(documents(spark, [(1, f"a{passage}"), (2, f"b{passage}")])), "kept") == [(b"a",), (b"b",)]
+    assert files and all(".zstd." in name for name in files)
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
