@@ -112,8 +112,9 @@ def _unsettled(stars: DataFrame, components: DataFrame, sets: DataFrame, similar
         shingles = _shingle_rows(members, sets)
         overlaps = _across_components(shingles, "shingle").groupBy("node", "size").agg(F.count("*").alias("shared"))
         size, shared = F.col("size"), F.col("shared")
-        with staged(overlaps.where(similarity.allows(shared, size, shared)), "overlaps") as hopeful:
-            left = _across_components(members.join(hopeful, "node"), "bucket", smallest=(F.min, "size"))
+        # The join gives a row per node and band, and is staged because the next step reads its rows twice.
+        with staged(members.join(overlaps.where(similarity.allows(shared, size, shared)), "node"), "overlaps") as hopeful:
+            left = _across_components(hopeful, "bucket", smallest=(F.min, "size"))
             able = left.where(similarity.allows(shared, size, F.col("smallest")))
             return materialize(able.select("bucket", "node", "component", (size - shared).alias("private")), "unsettled")
 

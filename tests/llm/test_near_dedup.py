@@ -107,6 +107,17 @@ def test_copies_that_just_miss_the_threshold_are_not_compared_with_the_whole_gro
     assert len(counts) == 3 and counts[-1] < 10 * len(texts)
 
 
+def test_bucket_members_are_not_joined_to_their_overlaps_again_for_each_read(spark, monkeypatch, capsys):
+    stars = small_frame(spark, [(7, node, 0) for node in range(4)], "bucket long, node long, centre long")
+    sets = small_frame(spark, [(0, [9]), (1, [1, 2, 3, 4]), (2, [1, 2, 3, 4, 5]), (3, [1, 8])], "node long, shingles array<long>")
+    write = near_dedup.materialize
+    monkeypatch.setattr(near_dedup, "materialize", lambda rows, purpose: rows.explain() or write(rows, purpose))
+    members = near_dedup._unsettled(stars, small_frame(spark, [], "node long, component long"), sets, Similarity())
+    assert listed(members, "node", "private") == [(1, 0), (2, 1)]
+    plan = capsys.readouterr().out
+    assert "Join [bucket" in plan and "Join [node" not in plan
+
+
 def test_the_threshold_is_inclusive_and_odd_rows_have_their_stated_results(spark):
     words = prose(5, 104).split()
     rows = [(None, " ".join(words)), (1, " ".join(words[:84])), (2, " ".join(words[21:])), (3, None), (4, " "), (5, "Hi  there")]
