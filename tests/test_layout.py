@@ -86,6 +86,14 @@ def test_a_base_is_laid_out_by_the_first_rewrite(spark, tmp_path, frame):
     assert tuples(table.read(), "value") == [(1,), (4,), (5,)] and years(files(table)) == {2001, 2026}
 
 
+@pytest.mark.parametrize(("name", "order"), [("silver_prices", "bca"), ("gold_features", "bca"), ("prices", "cab")])
+def test_prices_are_sorted_within_a_year_only_where_keys_are_looked_up(spark, lake, name, order):
+    table = getattr(lake, name)
+    keys = small_frame(spark, [("b", LATE), ("c", date(2026, 1, 5)), ("a", LATE)], "series string, period date")
+    table.replace(keys.to(table.read_or_empty().schema).coalesce(1), rebalance=False)
+    assert "".join(row.series for row in table.read_years([2026]).collect()) == order
+
+
 def test_years_are_those_of_utc_and_a_week_may_have_two(spark):
     instants = small_frame(spark, [(utc("2024-01-01 00:00"),), (utc("2025-12-29 00:00"),)], "week timestamp")
     assert Layout("week", "week").years_of(instants) == [2024, 2025]

@@ -169,6 +169,15 @@ def test_stored_rows_look_up_the_scores_that_the_trees_would_give_them(trained,
     assert tuples(with_probability(twice, model, stored=True), *columns) == tuples(with_probability(twice, model), *columns)
 
 
+def test_held_out_rows_with_equal_bins_walk_the_trees_once(deployed, monkeypatch):
+    counts, spread = [], classifier._spread
+    monkeypatch.setattr(classifier, "_spread", lambda cells: counts.append(cells.count()) or spread(cells))
+    report = training.train_model(deployed, FEW_TREES)
+    binning, rows = deployed.model.load().stages[0], complete_rows(deployed.gold_features.read())
+    assert counts == [binning.transform(rows).select(binning.getOutputCols()).distinct().count()]
+    assert deployed.holdout_scores.read().where("probability IS NOT NULL").count() == report.test_rows
+
+
 def test_training_again_replaces_the_model_and_ends_the_curve(spark, data_dir, deployed):
     scores = queries.train_spike_model(spark, data_dir, FEW_TREES)
     ((auc,),) = tuples(scores.select("auc").distinct())
