@@ -14,14 +14,10 @@ WHOLE_NUMBERS = ("active_storm_count",)
 REQUEST = f"struct<{', '.join(f'{name}: variant' for name in FEATURES)}>"
 
 
-def _feature(name: str) -> Column:
+def _text(name: str) -> Column:
     sent = F.col(f"document.{name}")
-    value = to_number(F.try_variant_get(sent, "$", "string"))
-    if name in WHOLE_NUMBERS:
-        value = F.when(value % 1 == 0, value)
-    if name in DEFAULTS:
-        value = F.when(sent.isNull(), DEFAULTS[name]).otherwise(value)
-    return value.alias(name)
+    text = F.try_variant_get(sent, "$", "string")
+    return F.when(sent.isNull(), str(DEFAULTS[name])).otherwise(text) if name in DEFAULTS else text
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -29,9 +25,13 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
     A feature must be a finite number, quoted or not. A body that is no JSON object is itself at fault.
     """
+    # Each check uses its input several times, so as one expression they would decode a member again for each use.
     decoded = (
         with_document(requests, REQUEST)
-        .select("request_id", "received_at", F.isnotnull("document").alias("is_object"), *map(_feature, FEATURES))
+        .withColumns({name: _text(name) for name in FEATURES})
+        .withColumns({name: to_number(F.col(name)) for name in FEATURES})
+        .withColumns({name: F.when(F.col(name) % 1 == 0, F.col(name)) for name in WHOLE_NUMBERS})
+        .select("request_id", "received_at", F.isnotnull("document").alias("is_object"), *FEATURES)
         .dropDuplicates(["request_id"])
     )
     at_fault = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in FEATURES))

@@ -7,6 +7,7 @@ import pytest
 
 from surgecast.plans.catalog import all_queries
 from surgecast.plans.workspace import Workspace
+from surgecast.schemas import FEATURES
 from surgecast.sources.price_service import response_prices
 
 
@@ -40,6 +41,12 @@ def test_a_document_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
 
 
+def test_each_feature_of_a_request_is_decoded_and_checked_once(plan_of):
+    plan = plan_of("validate_signal_requests")
+    assert re.findall(r"try_variant_get\(document#\d+\.(\w+)", plan) == list(FEATURES)
+    assert plan.count("RLIKE") == len(FEATURES)
+
+
 def test_only_the_weeks_are_broadcast_regardless_of_size(plan_of, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of("training_rows")
